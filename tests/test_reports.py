@@ -1,0 +1,98 @@
+"""Reports over the edge dataset and against their reference SQL."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+import duckdb
+import edge
+import pytest
+
+from tillroll import jobs
+from tillroll.plans import reference_sql, reports
+from tillroll.schemas import DAILY_SALES_SUMMARY, TABLES
+
+D = dt.date
+
+PREFILTERED = [
+    ("South", "Kit Poe", D(2024, 9, 2), 1, 1, 2, Decimal("16.00")),
+    ("North", "Sam Roe", D(2024, 8, 30), 4, 3, 8, Decimal("134.50")),
+    ("North", "Kit Poe", D(2024, 8, 29), 1, 1, 3, Decimal("21.00")),
+    ("South", "Kit Poe", D(2024, 8, 5), 1, 1, 1, Decimal("6.00")),
+    ("South", "Kit Poe", D(2024, 2, 29), 1, 1, 1, Decimal("2.00")),
+]
+
+
+def test_prefiltered_report_on_edge_cases(spark):
+    df = reports.report_prefiltered(
+        edge.sales_orders(spark), edge.order_items(spark), edge.sales_reps(spark), edge.branches(spark), edge.AS_OF
+    )
+    assert [tuple(r) for r in df.collect()] == PREFILTERED
+    assert df.columns == ["branch_name", "rep_name", "report_date", "order_item_rows",
+                          "total_orders", "total_items", "gross_sales"]
+
+
+def test_raw_report_is_prefiltered_without_line_count(spark):
+    df = reports.report_raw(
+        edge.sales_orders(spark), edge.order_items(spark), edge.sales_reps(spark), edge.branches(spark), edge.AS_OF
+    )
+    assert [tuple(r) for r in df.collect()] == [r[:3] + r[4:] for r in PREFILTERED]
+    types = dict(df.dtypes)
+    assert types["total_orders"] == "bigint" and types["gross_sales"] == "decimal(38,2)"
+
+
+def test_summary_report_is_empty_without_summary_rows(spark):
+    empty = spark.createDataFrame([], DAILY_SALES_SUMMARY)
+    df = reports.report_summary(empty, edge.sales_reps(spark), edge.branches(spark), edge.AS_OF)
+    assert df.count() == 0
+
+
+def test_summary_report_keeps_namesakes_apart_and_cuts_at_a_date(spark):
+    stamp = dt.datetime(2024, 9, 1)
+    rows = [
+        (1, D(2024, 2, 29), 2, 3, 2, 2, Decimal("3.00"), stamp),
+        (2, D(2024, 2, 28), 2, 3, 1, 1, Decimal("4.00"), stamp),
+        (3, D(2024, 8, 30), 1, 1, 2, 7, Decimal("34.50"), stamp),
+        (4, D(2024, 8, 30), 1, 2, 1, 1, Decimal("100.00"), stamp),
+        (5, D(2024, 8, 30), 9, 9, 1, 1, Decimal("1.00"), stamp),
+    ]
+    summary = spark.createDataFrame(rows, DAILY_SALES_SUMMARY)
+    got = [tuple(r)[:6] for r in reports.report_summary(
+        summary, edge.sales_reps(spark), edge.branches(spark), edge.AS_OF).collect()]
+    assert got == [
+        ("North", "Sam Roe", D(2024, 8, 30), 1, 1, Decimal("100.00")),
+        ("North", "Sam Roe", D(2024, 8, 30), 2, 7, Decimal("34.50")),
+        ("South", "Kit Poe", D(2024, 2, 29), 2, 2, Decimal("3.00")),
+    ]
+
+
+def test_summary_aggregate_adjacent_ranges_equal_their_union(spark):
+    orders, items = edge.sales_orders(spark), edge.order_items(spark)
+    whole = reports.summary_aggregate(orders, items, "2024-02-01", "2024-09-30")
+    left = reports.summary_aggregate(orders, items, "2024-02-01", "2024-08-29")
+    right = reports.summary_aggregate(orders, items, "2024-08-30", "2024-09-30")
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, left.union(right).collect()))
+    assert whole.count() == 7
+
+
+def _duck(data_dir: str, sql: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con.execute(sql).fetchall()
+
+
+def _key(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
+@pytest.mark.parametrize("name", ["report_raw", "report_prefiltered", "summary_aggregate",
+                                  "report_summary", "report_summary_range"])
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_report_matches_reference_sql(spark, request, name, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = sorted((tuple(r) for r in getattr(jobs, name)(spark, data_dir).collect()), key=_key)
+    want = sorted((tuple(r) for r in _duck(data_dir, reference_sql(name))), key=_key)
+    assert got == want
+    assert len(got) > 0

@@ -22,8 +22,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import reports
+from tillroll.plans import reports, summary
+from tillroll.plans.summary import SummaryTable
 from tillroll.sources.tables import SalesTables
+from tillroll.sources.workspace import Workspace
 
 RANGE_MONTHS = 6
 SUMMARY_RANGE_MONTHS = 3
@@ -102,3 +104,53 @@ def report_summary_range(spark: SparkSession, data_dir: str, start_date=None, en
     if start_date is None or end_date is None:
         start_date, end_date = recent_months(latest_summary_day(t), SUMMARY_RANGE_MONTHS)
     return reports.report_summary_range(t.daily_sales_summary, start_date, end_date)
+
+
+# Stored summary --------------------------------------------------------------
+
+
+def stored_summary(spark: SparkSession, tables: SalesTables, workspace: Workspace | None = None) -> SummaryTable:
+    """A writable copy of the folder's stored summary, in a fresh workspace."""
+    workspace = workspace or Workspace.create(spark)
+    table = SummaryTable(spark, workspace.table("daily_sales_summary"))
+    table.load(tables.daily_sales_summary)
+    return table
+
+
+def summary_refresh(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Range refresh of a copy of the stored summary; returns the whole summary after it."""
+    t = SalesTables(spark, data_dir)
+    if start_date is None or end_date is None:
+        start_date, end_date = order_range(t)
+    summary.check_bounds(start_date, end_date)
+    table = stored_summary(spark, t)
+    summary.refresh_summary(table, t.sales_orders, t.order_items, t.branches, t.sales_reps, start_date, end_date)
+    return table.read()
+
+
+def summary_create_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create-if-missing over a copy of the stored summary: the table exists, so its rows are returned."""
+    t = SalesTables(spark, data_dir)
+    table = stored_summary(spark, t)
+    if table.create_if_absent():
+        return table.read().limit(0)
+    return table.read()
+
+
+def summary_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a copy of the stored summary over every order date; returns the new summary."""
+    t = SalesTables(spark, data_dir)
+    table = stored_summary(spark, t)
+    summary.rebuild_summary(table, t.sales_orders, t.order_items, t.branches, t.sales_reps)
+    return table.read()
+
+
+def summary_refresh_trailing(spark: SparkSession, data_dir: str, as_of=None, days: int = 31) -> DataFrame:
+    """Refresh the most recent `days` days up to `as_of` (default: the newest order time)."""
+    t = SalesTables(spark, data_dir)
+    if as_of is None:
+        as_of = _scalar(t.sales_orders.agg(F.max("order_date")))
+    summary.trailing_range(as_of, days)
+    table = stored_summary(spark, t)
+    summary.refresh_trailing(table, t.sales_orders, t.order_items, t.branches, t.sales_reps, days, as_of)
+    return table.read()
