@@ -10,7 +10,7 @@ import edge
 import pytest
 
 from tillroll import jobs
-from tillroll.plans import reference_sql, reports
+from tillroll.plans import reference_sql, reference_sql_names, reports
 from tillroll.schemas import DAILY_SALES_SUMMARY, TABLES
 
 D = dt.date
@@ -87,12 +87,11 @@ def _key(row):
     return tuple((v is None, str(v)) for v in row)
 
 
-@pytest.mark.parametrize("name", ["report_raw", "report_prefiltered", "summary_aggregate",
-                                  "report_summary", "report_summary_range"])
+@pytest.mark.parametrize("name", reference_sql_names())
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_report_matches_reference_sql(spark, request, name, folder):
+def test_job_matches_reference_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    got = sorted((tuple(r) for r in getattr(jobs, name)(spark, data_dir).collect()), key=_key)
+    df = getattr(jobs, name)(spark, data_dir)
+    got = sorted((tuple(r) for r in df.collect()), key=_key)
     want = sorted((tuple(r) for r in _duck(data_dir, reference_sql(name))), key=_key)
     assert got == want
-    assert len(got) > 0

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import reports, summary
+from tillroll.plans import audits, checks, reports, summary
 from tillroll.plans.summary import SummaryTable
 from tillroll.sources.tables import SalesTables
 from tillroll.sources.workspace import Workspace
@@ -154,3 +154,72 @@ def summary_refresh_trailing(spark: SparkSession, data_dir: str, as_of=None, day
     table = stored_summary(spark, t)
     summary.refresh_trailing(table, t.sales_orders, t.order_items, t.branches, t.sales_reps, days, as_of)
     return table.read()
+
+
+# Checks ----------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required columns holding nulls, across the six tables."""
+    return checks.check_not_null(SalesTables(spark, data_dir))
+
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated or null key values of each table."""
+    return checks.check_primary_key(SalesTables(spark, data_dir))
+
+
+def check_unique_summary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored summary keys held by more than one row."""
+    return checks.check_unique_summary_key(SalesTables(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child values without a parent, for the seven references."""
+    return checks.check_foreign_keys(SalesTables(spark, data_dir))
+
+
+def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values longer than their declared length."""
+    return checks.check_type_bounds(SalesTables(spark, data_dir))
+
+
+# Audits ----------------------------------------------------------------------
+
+
+def dedupe_orders_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order feed reduced to one current row per order."""
+    return audits.dedupe_orders_latest(SalesTables(spark, data_dir).sales_orders)
+
+
+def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders that have no order lines."""
+    t = SalesTables(spark, data_dir)
+    return audits.orders_without_items(t.sales_orders, t.order_items)
+
+
+def order_total_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose header total disagrees with their lines."""
+    t = SalesTables(spark, data_dir)
+    return audits.order_total_reconcile(t.sales_orders, t.order_items)
+
+
+def status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows per raw status value and whether reports count it."""
+    return audits.status_audit(SalesTables(spark, data_dir).sales_orders)
+
+
+def summary_staleness_audit(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Missing, extra and stale summary rows of a date range."""
+    t = SalesTables(spark, data_dir)
+    if start_date is None or end_date is None:
+        start_date, end_date = order_range(t)
+    return audits.summary_staleness_audit(
+        t.daily_sales_summary, t.sales_orders, t.order_items, t.branches, t.sales_reps, start_date, end_date
+    )
+
+
+def late_load_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary dates with rows loaded after their last refresh."""
+    t = SalesTables(spark, data_dir)
+    return audits.late_load_dates(t.daily_sales_summary, t.sales_orders, t.order_items)
