@@ -22,8 +22,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import audits, checks, reports, summary
+from tillroll.plans import audits, checks, loads, reports, summary
 from tillroll.plans.summary import SummaryTable
+from tillroll.sources import catalog
 from tillroll.sources.tables import SalesTables
 from tillroll.sources.workspace import Workspace
 
@@ -223,3 +224,74 @@ def late_load_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary dates with rows loaded after their last refresh."""
     t = SalesTables(spark, data_dir)
     return audits.late_load_dates(t.daily_sales_summary, t.sales_orders, t.order_items)
+
+
+# Loads -----------------------------------------------------------------------
+
+
+def _load_now(tables: SalesTables) -> dt.datetime:
+    """Load time for a folder's batch: just after its newest row was delivered."""
+    return latest_order_load(tables) + dt.timedelta(seconds=1)
+
+
+def _stored_table(spark: SparkSession, workspace: Workspace, table: str) -> str:
+    schema, partition_by = loads.STORED_TABLES[table]
+    name = workspace.table(table)
+    catalog.create_table(spark, name, schema, partition_by=partition_by)
+    return name
+
+
+def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated load of the folder's branches, sales reps and customers into a fresh workspace."""
+    t = SalesTables(spark, data_dir)
+    ws = Workspace.create(spark)
+    names = {name: ws.table(name) for name in ("branches", "sales_reps", "customers")}
+    return loads.load_dimensions(spark, names, t.branches, t.sales_reps, t.customers, _load_now(t))
+
+
+def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated all-or-nothing load of the folder's order feed into an empty orders table."""
+    t = SalesTables(spark, data_dir)
+    target = _stored_table(spark, Workspace.create(spark), "orders")
+    return loads.load_orders(spark, target, t.sales_orders, t.customers, t.sales_reps, t.branches, _load_now(t))
+
+
+def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated all-or-nothing load of the folder's line feed into an empty lines table."""
+    t = SalesTables(spark, data_dir)
+    target = _stored_table(spark, Workspace.create(spark), "order_items")
+    return loads.load_order_items(spark, target, t.order_items, t.sales_orders, _load_now(t))
+
+
+def load_orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine load of the folder's order feed; returns the accepted orders."""
+    t = SalesTables(spark, data_dir)
+    ws = Workspace.create(spark)
+    target = _stored_table(spark, ws, "orders")
+    return loads.load_orders_quarantine(
+        spark, target, ws.table("orders_quarantine"), t.sales_orders, t.customers, t.sales_reps, t.branches,
+        batch_id="sales_orders",
+    )
+
+
+def load_order_items_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine load of the folder's line feed against the orders a quarantine load accepts."""
+    t = SalesTables(spark, data_dir)
+    ws = Workspace.create(spark)
+    target = _stored_table(spark, ws, "order_items")
+    accepted_orders, _ = loads.screen_orders(t.sales_orders, t.customers, t.sales_reps, t.branches)
+    return loads.load_order_items_quarantine(
+        spark, target, ws.table("order_items_quarantine"), t.order_items, accepted_orders, batch_id="order_items"
+    )
+
+
+def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the folder's six tables into a workspace, then reset them to empty typed tables."""
+    t = SalesTables(spark, data_dir)
+    ws = Workspace.create(spark)
+    names = {name: ws.table(name) for name in loads.STORED_TABLES}
+    for name, source in (("customers", "customers"), ("branches", "branches"), ("sales_reps", "sales_reps"),
+                         ("orders", "sales_orders"), ("order_items", "order_items")):
+        t.table(source).write.format("parquet").saveAsTable(names[name])
+    stored_summary(spark, t, ws)
+    return loads.reset_tables(spark, names, summary.HIGH_WATER_MARK)

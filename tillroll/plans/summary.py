@@ -31,7 +31,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +49,7 @@ from tillroll.operators.identity import assign_identity
 from tillroll.operators.merge import merge_in_scope
 from tillroll.plans.reports import AGGREGATE_COLUMNS, counted_order_sales, daily_measures
 from tillroll.schemas import DAILY_SALES_SUMMARY, SUMMARY_KEY, SUMMARY_MEASURES
+from tillroll.sources.catalog import session_conf
 
 SUMMARY_COLUMNS = DAILY_SALES_SUMMARY.fieldNames()
 # Column order of the stored table: the partition column comes last.
@@ -180,19 +180,6 @@ class DateScope:
         return cls(tuple((dt.date.fromisoformat(a), dt.date.fromisoformat(b)) for a, b in pairs))
 
 
-@contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
 class SummaryTable:
     """The stored daily summary as a managed table of the catalog.
 
@@ -295,7 +282,7 @@ class SummaryTable:
             self.set_property(HIGH_WATER_MARK, str(max(int(mark_text), self.high_water_mark())))
         staged = self.spark.table(self.staging_name).select(*SUMMARY_COLUMNS, "report_month")
         mode = "static" if scope.everything else "dynamic"
-        with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", mode):
+        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", mode):
             staged.write.insertInto(self.name, overwrite=True)
         staged_months = set(self.stored_months(self.staging_name))
         for month in self.stored_months():
