@@ -22,8 +22,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import audits, checks, loads, reports, summary
+from tillroll.plans import audits, checks, layouts, loads, reports, summary
 from tillroll.plans.summary import SummaryTable
+from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS, SALES_REPS
 from tillroll.sources import catalog
 from tillroll.sources.tables import SalesTables
 from tillroll.sources.workspace import Workspace
@@ -295,3 +296,45 @@ def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         t.table(source).write.format("parquet").saveAsTable(names[name])
     stored_summary(spark, t, ws)
     return loads.reset_tables(spark, names, summary.HIGH_WATER_MARK)
+
+
+# Layouts ---------------------------------------------------------------------
+
+
+def layout_orders_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order feed laid out by order month with a stored order day; returns the laid-out rows."""
+    t = SalesTables(spark, data_dir)
+    name = Workspace.create(spark).table("orders_by_date")
+    layouts.layout_orders_by_date(spark, name, t.sales_orders)
+    return spark.table(name).select(*SALES_ORDERS.fieldNames(), "order_day")
+
+
+def layout_items_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line feed bucketed by order_id with stored line totals; returns the laid-out rows."""
+    t = SalesTables(spark, data_dir)
+    name = Workspace.create(spark).table("items_by_order")
+    layouts.layout_items_by_order(spark, name, t.order_items)
+    return spark.table(name).select(*ORDER_ITEMS.fieldNames(), "line_total")
+
+
+def layout_items_by_order_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line feed partitioned by its order's month; returns the laid-out rows."""
+    t = SalesTables(spark, data_dir)
+    name = Workspace.create(spark).table("items_by_order_month")
+    layouts.layout_items_by_order_month(spark, name, t.order_items, t.sales_orders)
+    return spark.table(name).select(*ORDER_ITEMS.fieldNames(), "order_month")
+
+
+def layout_reps_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales reps ordered by home branch; returns the laid-out rows."""
+    t = SalesTables(spark, data_dir)
+    name = Workspace.create(spark).table("reps_by_branch")
+    layouts.layout_reps_by_branch(spark, name, t.sales_reps)
+    return spark.table(name).select(*SALES_REPS.fieldNames())
+
+
+def layout_summary_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored summary laid out by report month; returns the laid-out rows."""
+    t = SalesTables(spark, data_dir)
+    name = Workspace.create(spark).table("summary_by_date")
+    return layouts.layout_summary_by_date(spark, name, t.daily_sales_summary).read()
