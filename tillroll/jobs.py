@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import audits, checks, layouts, loads, reports, summary
+from tillroll.plans import audits, checks, generate, layouts, loads, reports, runs, summary
 from tillroll.plans.summary import SummaryTable
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS, SALES_REPS
 from tillroll.sources import catalog
@@ -338,3 +338,35 @@ def layout_summary_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     t = SalesTables(spark, data_dir)
     name = Workspace.create(spark).table("summary_by_date")
     return layouts.layout_summary_by_date(spark, name, t.daily_sales_summary).read()
+
+
+# Seed data and end-to-end runs ------------------------------------------------
+
+
+def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed customers, as many as the folder has, stamped with its newest customer load time."""
+    t = SalesTables(spark, data_dir)
+    n, now = t.customers.agg(F.count(F.lit(1)), F.max("created_at")).first()
+    return generate.generate_customers(spark, n, now)
+
+
+def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed orders, as many as the folder's order rows, seeded at its newest order load time."""
+    t = SalesTables(spark, data_dir)
+    n, as_of = t.sales_orders.agg(F.count(F.lit(1)), F.max("created_at")).first()
+    return generate.generate_orders(spark, n, as_of)
+
+
+def generate_order_items(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Three seed lines for each order of ``generate_orders``."""
+    t = SalesTables(spark, data_dir)
+    n, as_of = t.sales_orders.agg(F.count(F.lit(1)), F.max("created_at")).first()
+    return generate.generate_order_items(generate.generate_orders(spark, n, as_of), seed, as_of)
+
+
+def seed_and_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seed-refresh-report walk-through, seeding at least 20,000 orders and as many
+    as the folder's order rows (the row counts are the same for any such size)."""
+    t = SalesTables(spark, data_dir)
+    n = max(20000, t.sales_orders.count())
+    return runs.seed_and_report_run(spark, Workspace.create(spark), orders=n)
