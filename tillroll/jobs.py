@@ -370,3 +370,22 @@ def seed_and_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     t = SalesTables(spark, data_dir)
     n = max(20000, t.sales_orders.count())
     return runs.seed_and_report_run(spark, Workspace.create(spark), orders=n)
+
+
+def summary_refresh_changed_dates(spark: SparkSession, data_dir: str, watermark=None) -> DataFrame:
+    """Refresh a copy of the stored summary on the days touched since the last refresh."""
+    t = SalesTables(spark, data_dir)
+    table = stored_summary(spark, t)
+    summary.refresh_changed_days(table, t.sales_orders, t.order_items, t.branches, t.sales_reps, watermark)
+    return table.read()
+
+
+def summary_backfill_resumable(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Backfill a copy of the stored summary month by month over a date range."""
+    t = SalesTables(spark, data_dir)
+    if start_date is None or end_date is None:
+        start_date, end_date = order_range(t)
+    summary.check_bounds(start_date, end_date)
+    table = stored_summary(spark, t)
+    summary.backfill_summary(table, t.sales_orders, t.order_items, t.branches, t.sales_reps, start_date, end_date)
+    return table.read()

@@ -42,6 +42,7 @@ from tillroll.functions.expressions import (
     date_value,
     month_start,
     narrow_or_fail,
+    order_day,
     timestamp_value,
 )
 from tillroll.operators.dimensions import keep_known_keys
@@ -330,6 +331,43 @@ def narrow_measures(rows: DataFrame) -> DataFrame:
     )
 
 
+# Largest set of order ids that narrows a scoped source by a broadcast semi-join.
+SCOPE_ORDER_ID_LIMIT = 5_000_000
+
+
+def orders_in_scope(
+    sales_orders: DataFrame, order_items: DataFrame, scope: DateScope, max_ids: int = SCOPE_ORDER_ID_LIMIT
+) -> tuple[DataFrame, DataFrame]:
+    """The order and line rows that can matter for the scope's days.
+
+    An order whose current version falls in the scope has at least one row
+    dated there, so every version and line of such orders is kept, and nothing
+    else. When those order ids are provably few (at most `max_ids`), both
+    feeds are narrowed by a broadcast semi-join before any shuffle; otherwise
+    they are returned whole and the shuffles carry everything.
+    """
+    if scope.everything:
+        return sales_orders, order_items
+    ids = sales_orders.where(scope.timestamp_predicate(F.col("order_date"))).select("order_id").distinct()
+    ids = ids.checkpoint()
+    if ids.limit(max_ids + 1).count() > max_ids:
+        return sales_orders, order_items
+    ids = F.broadcast(ids)
+    return sales_orders.join(ids, "order_id", "left_semi"), order_items.join(ids, "order_id", "left_semi")
+
+
+def order_sales_facts(sales_orders: DataFrame, order_items: DataFrame, scope: DateScope) -> DataFrame:
+    """Counted current orders dated in the scope, one row each with its line totals."""
+    orders, items = orders_in_scope(sales_orders, order_items, scope)
+    return counted_order_sales(orders, items, scope.timestamp_predicate(F.col("order_date")))
+
+
+def measures_from_facts(facts: DataFrame, branches: DataFrame, sales_reps: DataFrame) -> DataFrame:
+    """Summary measures per day, branch and rep from per-order facts, for known branches and reps."""
+    fresh = daily_measures(facts, "report_date", "branch_id", "sales_rep_id").select(*AGGREGATE_COLUMNS)
+    return keep_known_keys(fresh, branches, sales_reps)
+
+
 def fresh_summary_rows(
     sales_orders: DataFrame,
     order_items: DataFrame,
@@ -338,10 +376,7 @@ def fresh_summary_rows(
     scope: DateScope,
 ) -> DataFrame:
     """Fresh measures for the scope's days, for keys whose branch and rep exist."""
-    keep = scope.timestamp_predicate(F.col("order_date"))
-    sales = counted_order_sales(sales_orders, order_items, keep)
-    fresh = daily_measures(sales, "report_date", "branch_id", "sales_rep_id").select(*AGGREGATE_COLUMNS)
-    return keep_known_keys(fresh, branches, sales_reps)
+    return measures_from_facts(order_sales_facts(sales_orders, order_items, scope), branches, sales_reps)
 
 
 def refresh_summary(
@@ -434,3 +469,119 @@ def refresh_trailing(
     run_time = run_start_time()
     start, end = trailing_range(as_of or run_time, days)
     refresh_summary(table, sales_orders, order_items, branches, sales_reps, start, end, run_time)
+
+
+def load_watermark(table: SummaryTable) -> dt.datetime | None:
+    """The recorded load watermark, or, before the first run, the newest refresh time."""
+    text = table.get_property(LOAD_WATERMARK)
+    if text:
+        return dt.datetime.fromisoformat(text)
+    return table.read().agg(F.max("refreshed_at")).first()[0]
+
+
+def changed_days(
+    sales_orders: DataFrame, order_items: DataFrame, watermark: TimeLike, max_ids: int = SCOPE_ORDER_ID_LIMIT
+) -> list[dt.date]:
+    """Order dates touched by rows loaded after `watermark`.
+
+    Changed orders are those with an order or line row created after the
+    watermark; every version of a changed order touches its calendar date.
+    Lines of unknown orders touch nothing. The result has one entry per
+    calendar day, so it is collected.
+    """
+    mark = timestamp_value(watermark)
+    changed = (
+        sales_orders.where(F.col("created_at") > mark).select("order_id")
+        .union(order_items.where(F.col("created_at") > mark).select("order_id"))
+        .distinct()
+        .checkpoint()
+    )
+    if changed.limit(max_ids + 1).count() <= max_ids:
+        changed = F.broadcast(changed)
+    days = sales_orders.join(changed, "order_id", "left_semi").select(order_day("order_date").alias("d")).distinct()
+    return sorted(r.d for r in days.collect() if r.d is not None)
+
+
+def refresh_changed_days(
+    table: SummaryTable,
+    sales_orders: DataFrame,
+    order_items: DataFrame,
+    branches: DataFrame,
+    sales_reps: DataFrame,
+    watermark: TimeLike | None = None,
+    run_time: TimeLike | None = None,
+) -> list[dt.date]:
+    """Refresh only the days touched by rows loaded since the watermark.
+
+    The default watermark is the one the previous run recorded. After the
+    summary is published, the newest created_at read becomes the new
+    watermark; a failed run leaves the old one. Returns the refreshed days.
+    """
+    run_time = run_time or run_start_time()
+    table.create_if_absent()
+    table.finish_pending()
+    if watermark is None:
+        watermark = load_watermark(table) or dt.datetime.min
+    newest = (
+        sales_orders.select("created_at").union(order_items.select("created_at")).agg(F.max("created_at")).first()[0]
+    )
+    days = changed_days(sales_orders, order_items, watermark)
+    refresh_days(table, sales_orders, order_items, branches, sales_reps, days, run_time)
+    if newest is not None:
+        table.set_property(LOAD_WATERMARK, newest.isoformat(sep=" "))
+    return days
+
+
+def month_pieces(start: dt.date, end: dt.date) -> list[tuple[dt.date, dt.date]]:
+    """Calendar months of [start, end], clipped to the bounds, in date order."""
+    pieces = []
+    first = start
+    while first <= end:
+        following = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+        pieces.append((first, min(end, following - dt.timedelta(days=1))))
+        first = following
+    return pieces
+
+
+def backfill_key(start: dt.date, end: dt.date) -> str:
+    return f"tillroll.backfill.{start}..{end}.done"
+
+
+def backfill_summary(
+    table: SummaryTable,
+    sales_orders: DataFrame,
+    order_items: DataFrame,
+    branches: DataFrame,
+    sales_reps: DataFrame,
+    start_date: DateLike | None,
+    end_date: DateLike | None,
+    max_months: int | None = None,
+) -> list[dt.date]:
+    """Refresh [start_date, end_date] one calendar month at a time, resumably.
+
+    Each finished month is recorded as a table property right after it is
+    published, so a run stopped part-way and started again with the same
+    bounds skips finished months. Per-order facts for the whole range are
+    computed once and checkpointed; each month then aggregates its own slice.
+    `max_months` bounds the months done by one call. Returns the months done.
+    """
+    start, end = check_bounds(start_date, end_date)
+    table.create_if_absent()
+    table.finish_pending()
+    key = backfill_key(start, end)
+    done = set(filter(None, (table.get_property(key) or "").split(",")))
+    todo = [(a, b) for a, b in month_pieces(start, end) if str(a) not in done]
+    if max_months is not None:
+        todo = todo[:max_months]
+    if not todo:
+        return []
+    facts = order_sales_facts(sales_orders, order_items, DateScope.between(start, end)).checkpoint()
+    finished = []
+    for a, b in todo:
+        piece = DateScope.between(a, b)
+        source = measures_from_facts(facts.where(piece.day_predicate(F.col("report_date"))), branches, sales_reps)
+        table.refresh_scope(source, piece, run_start_time())
+        done.add(str(a))
+        table.set_property(key, ",".join(sorted(done)))
+        finished.append(a)
+    return finished
