@@ -26,8 +26,9 @@ from tillroll.plans import audits, checks, generate, layouts, loads, reports, ru
 from tillroll.plans.summary import SummaryTable
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS, SALES_REPS
 from tillroll.sources import catalog
-from tillroll.sources.tables import SalesTables
+from tillroll.sources.tables import SalesTables, table_path
 from tillroll.sources.workspace import Workspace
+from tillroll.streaming.summary_stream import StreamState, start_summary_stream
 
 RANGE_MONTHS = 6
 SUMMARY_RANGE_MONTHS = 3
@@ -389,3 +390,22 @@ def summary_backfill_resumable(spark: SparkSession, data_dir: str, start_date=No
     table = stored_summary(spark, t)
     summary.backfill_summary(table, t.sales_orders, t.order_items, t.branches, t.sales_reps, start_date, end_date)
     return table.read()
+
+
+def summary_refresh_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the folder's order and line feeds into a copy of the stored summary.
+
+    The feeds are read as file streams over the folder's two tables; the run
+    processes what is there and stops. Returns the whole summary at the end.
+    """
+    t = SalesTables(spark, data_dir)
+    ws = Workspace.create(spark)
+    table = stored_summary(spark, t, ws)
+    state = StreamState(ws.table("streamed_orders"), ws.table("streamed_items"), ws.path("summary_stream"))
+    query = start_summary_stream(
+        spark, table, state,
+        f"{table_path(data_dir, 'sales_orders')}*", f"{table_path(data_dir, 'order_items')}*",
+        t.branches, t.sales_reps,
+    )
+    query.awaitTermination()
+    return table.read()
