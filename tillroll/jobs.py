@@ -409,3 +409,20 @@ def summary_refresh_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return table.read()
+
+
+def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A nightly close over the folder's feeds as one batch, into fresh order and line tables
+    and a copy of the stored summary; returns the summary report as of the newest load."""
+    t = SalesTables(spark, data_dir)
+    ws = Workspace.create(spark)
+    table = stored_summary(spark, t, ws)
+    as_of = latest_order_load(t)
+    names = runs.CloseTables(
+        ws.table("orders"), ws.table("order_items"), ws.table("orders_quarantine"),
+        ws.table("items_quarantine"), table.name,
+    )
+    return runs.daily_close(
+        spark, names, t.sales_orders, t.order_items, t.customers, t.sales_reps, t.branches,
+        close_id=as_of.date().isoformat(), as_of=as_of,
+    )

@@ -9,6 +9,7 @@ touch, and serve the summary report.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +69,64 @@ def seed_and_report_run(
         .unionByName(step("summary_rows", table.read()))
         .unionByName(step("report_summary", from_summary))
     )
+
+
+@dataclass(frozen=True)
+class CloseTables:
+    """Tables a nightly close writes."""
+
+    orders: str
+    order_items: str
+    orders_quarantine: str
+    items_quarantine: str
+    summary: str
+
+
+def daily_close(
+    spark: SparkSession,
+    tables: CloseTables,
+    batch_orders: DataFrame,
+    batch_items: DataFrame,
+    customers: DataFrame,
+    sales_reps: DataFrame,
+    branches: DataFrame,
+    close_id: str,
+    as_of: dt.datetime,
+) -> DataFrame:
+    """Nightly run: quarantine-load the day's batches, refresh every day they touch,
+    and return the summary report as of `as_of`.
+
+    Touched days are the order days of the accepted orders, of the stored
+    versions they replace, and of the orders of the accepted lines. Loading
+    the same batches again changes nothing but the refresh time.
+    """
+    for name in (tables.orders, tables.order_items):
+        if not catalog.table_exists(spark, name):
+            table_key = "orders" if name == tables.orders else "order_items"
+            schema, partition_by = loads.STORED_TABLES[table_key]
+            catalog.create_table(spark, name, schema, partition_by=partition_by)
+    summary_table = SummaryTable(spark, tables.summary)
+    summary_table.create_if_absent()
+
+    batch_ids = batch_orders.select("order_id").distinct()
+    replaced_days = (
+        spark.table(tables.orders).join(batch_ids, "order_id", "left_semi")
+        .select(order_day("order_date").alias("d")).distinct().collect()
+    )
+    accepted_orders = loads.load_orders_quarantine(
+        spark, tables.orders, tables.orders_quarantine, batch_orders, customers, sales_reps, branches, close_id
+    )
+    stored_orders = spark.table(tables.orders).drop("order_month")
+    accepted_lines = loads.load_order_items_quarantine(
+        spark, tables.order_items, tables.items_quarantine, batch_items, stored_orders, close_id
+    )
+    line_orders = accepted_lines.select("order_id").distinct()
+    touched = (
+        accepted_orders.select(order_day("order_date").alias("d"))
+        .union(stored_orders.join(line_orders, "order_id", "left_semi").select(order_day("order_date").alias("d")))
+        .distinct()
+        .collect()
+    )
+    days = {r.d for r in touched + replaced_days if r.d is not None}
+    summary.refresh_days(summary_table, stored_orders, spark.table(tables.order_items), branches, sales_reps, days)
+    return reports.report_summary(summary_table.read(), sales_reps, branches, as_of)
