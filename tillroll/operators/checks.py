@@ -55,22 +55,6 @@ def repeated_combinations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
 
 
-def orphan_rows(
-    child: DataFrame, column: str, parent: DataFrame, parent_key: str, key: str | None = None
-) -> DataFrame:
-    """Child rows whose non-null `column` matches no parent row.
-
-    Returns (missing_value, key_value) per offending row, key_value taken from
-    `key` when given. Parent keys are de-duplicated first.
-    """
-    parents = parent.select(F.col(parent_key).cast("bigint").alias("missing_value")).distinct()
-    cols = [F.col(column).cast("bigint").alias("missing_value")]
-    if key is not None:
-        cols.append(F.col(key).cast("bigint").alias("key_value"))
-    candidates = child.where(F.col(column).isNotNull()).select(*cols)
-    return candidates.join(parents, "missing_value", "left_anti")
-
-
 def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """(missing_value, child_rows): child values with no parent, counting child rows.
 
@@ -86,18 +70,20 @@ def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_key:
     return per_value.join(parents, "missing_value", "left_anti")
 
 
-def orphan_violations(
-    child: DataFrame, column: str, parent: DataFrame, parent_key: str, key: str, small_parent: bool = False
-) -> DataFrame:
-    """(column_name, key_value, row_count): child rows per key whose `column` has no parent."""
-    parents = parent.select(F.col(parent_key).cast("bigint").alias("_ref")).distinct()
-    if small_parent:
-        parents = bounded_broadcast(parents)
+def orphan_violations(child: DataFrame, column: str, parent: DataFrame, parent_key: str, key: str) -> DataFrame:
+    """(column_name, key_value, row_count): child rows per key whose `column` has no parent.
+
+    Missing values are found from de-duplicated values first; the child rows
+    are then matched against that set, broadcast when it is provably small,
+    so the child is not shuffled by a possibly skewed reference column.
+    """
+    missing = orphan_counts(child, column, parent, parent_key).select(F.col("missing_value").alias("_ref"))
+    missing = bounded_broadcast(missing)
     candidates = child.where(F.col(column).isNotNull()).select(
         F.col(column).cast("bigint").alias("_ref"), F.col(key).cast("bigint").alias("key_value")
     )
     return (
-        candidates.join(parents, "_ref", "left_anti")
+        candidates.join(missing, "_ref", "left_semi")
         .groupBy("key_value")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(column).alias("column_name"), "key_value", "row_count")

@@ -111,8 +111,8 @@ def dimension_violations(branches: DataFrame, sales_reps: DataFrame, customers:
             for col, limit in limits
         ]
         if table == "sales_reps":
-            parts.append(_rule(checks.orphan_violations(rows, "branch_id", branches, "branch_id", key,
-                                                        small_parent=True), "foreign_key"))
+            parts.append(_rule(checks.orphan_violations(rows, "branch_id", branches, "branch_id", key),
+                               "foreign_key"))
         frames.append(checks.union_all(parts).select(F.lit(table).alias("table_name"), *VIOLATION_COLUMNS))
     return checks.union_all(frames)
 
@@ -146,15 +146,14 @@ def order_violations(
     batch: DataFrame, customers: DataFrame, sales_reps: DataFrame, branches: DataFrame, stored: DataFrame | None
 ) -> DataFrame:
     """(rule, column_name, order_id, row_count) for an order batch."""
-    parents = {"customer_id": (customers, False), "sales_rep_id": (sales_reps, True), "branch_id": (branches, True)}
+    parents = {"customer_id": customers, "sales_rep_id": sales_reps, "branch_id": branches}
     parts = [
         _rule(checks.null_violations(batch, ORDER_REQUIRED, "order_id"), "not_null"),
         _rule(_repeated(batch, "order_id", stored), "duplicate_key"),
         _rule(checks.length_violations(batch, "status", STATUS_LIMIT, "order_id").drop("max_length"), "too_long"),
     ]
     for column, parent_key in ORDER_REFERENCES:
-        parent, small = parents[column]
-        parts.append(_rule(checks.orphan_violations(batch, column, parent, parent_key, "order_id", small),
+        parts.append(_rule(checks.orphan_violations(batch, column, parents[column], parent_key, "order_id"),
                            "foreign_key"))
     return checks.union_all(parts).withColumnRenamed("key_value", "order_id")
 
@@ -209,12 +208,20 @@ def _reasons(*flags: tuple[Column, str]) -> Column:
     return F.filter(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in flags]), lambda r: r.isNotNull())
 
 
-def _exists_flag(rows: DataFrame, column: str, parent: DataFrame, parent_key: str, small: bool) -> DataFrame:
-    """`rows` with a boolean ``_has_<column>``: the value matches a parent row."""
-    keys = parent.select(F.col(parent_key).alias(f"_p_{column}"), F.lit(True).alias(f"_has_{column}")).distinct()
-    if small:
-        keys = bounded_broadcast(keys)
-    return rows.join(keys, rows[column] == keys[f"_p_{column}"], "left").drop(f"_p_{column}")
+def _missing_flag(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """`rows` with ``_missing_<column>``: true when a non-null value matches no parent row.
+
+    The values that have no parent are found first, from de-duplicated values
+    on both sides, so a hot value travels once per partition. That set is
+    broadcast when it is provably small, so the batch itself is never
+    shuffled by a possibly skewed reference column.
+    """
+    values = rows.where(F.col(column).isNotNull()).select(F.col(column).alias("_v")).distinct()
+    known = parent.select(F.col(parent_key).alias("_v")).distinct()
+    missing = values.join(known, "_v", "left_anti").select(
+        F.col("_v").alias(f"_m_{column}"), F.lit(True).alias(f"_missing_{column}"))
+    missing = bounded_broadcast(missing)
+    return rows.join(missing, rows[column] == missing[f"_m_{column}"], "left").drop(f"_m_{column}")
 
 
 def screen_orders(
@@ -230,16 +237,16 @@ def screen_orders(
     """
     cols = SALES_ORDERS.fieldNames()
     flagged = batch.select(*cols)
-    for column, parent, key, small in (
-        ("customer_id", customers, "customer_id", False),
-        ("sales_rep_id", sales_reps, "sales_rep_id", True),
-        ("branch_id", branches, "branch_id", True),
+    for column, parent, key in (
+        ("customer_id", customers, "customer_id"),
+        ("sales_rep_id", sales_reps, "sales_rep_id"),
+        ("branch_id", branches, "branch_id"),
     ):
-        flagged = _exists_flag(flagged, column, parent, key, small)
+        flagged = _missing_flag(flagged, column, parent, key)
     reasons = _reasons(
         *[(F.col(c).isNull(), f"not_null:{c}") for c in ORDER_REQUIRED],
         (F.char_length("status") > STATUS_LIMIT, "too_long:status"),
-        *[(F.col(c).isNotNull() & F.col(f"_has_{c}").isNull(), f"foreign_key:{c}") for c, _ in ORDER_REFERENCES],
+        *[(F.col(f"_missing_{c}").isNotNull(), f"foreign_key:{c}") for c, _ in ORDER_REFERENCES],
     )
     screened = flagged.select(*cols, reasons.alias("reasons"))
     bad = screened.where(F.size("reasons") > 0)
