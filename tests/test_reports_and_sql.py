@@ -8,6 +8,7 @@ from decimal import Decimal
 import duckdb
 import edge
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll import jobs
 from tillroll.plans import reference_sql, reference_sql_names, reports
@@ -95,3 +96,16 @@ def test_job_matches_reference_sql(spark, request, name, folder):
     got = sorted((tuple(r) for r in df.collect()), key=_key)
     want = sorted((tuple(r) for r in _duck(data_dir, reference_sql(name))), key=_key)
     assert got == want
+
+
+def test_collated_report_merges_spellings_of_one_name(spark):
+    # A fourth rep whose name differs from "Sam Roe" only by case and a trailing space, made up for the test.
+    reps = edge.sales_reps(spark).unionByName(
+        spark.createDataFrame([(4, "sam roe ", None, 1, edge.LOADED)], edge.sales_reps(spark).schema))
+    orders = edge.sales_orders(spark, {3: "Completed"}).withColumn(
+        "sales_rep_id", F.when(F.col("order_id") == 3, F.lit(4)).otherwise(F.col("sales_rep_id")))
+    args = (orders, edge.order_items(spark), reps, edge.branches(spark), edge.AS_OF)
+    exact = {(r.rep_name, r.report_date): r.total_orders for r in reports.report_raw(*args).collect()}
+    merged = {(r.rep_name, r.report_date): r.total_orders for r in reports.report_raw_collated(*args).collect()}
+    assert exact[("Sam Roe", D(2024, 8, 30))] == 2 and exact[("sam roe ", D(2024, 8, 30))] == 1
+    assert merged[("Sam Roe", D(2024, 8, 30))] == 3 and ("sam roe ", D(2024, 8, 30)) not in merged

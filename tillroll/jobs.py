@@ -426,3 +426,10 @@ def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, names, t.sales_orders, t.order_items, t.customers, t.sales_reps, t.branches,
         close_id=as_of.date().isoformat(), as_of=as_of,
     )
+
+
+def report_raw_collated(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Raw six-month report with names grouped ignoring case and trailing spaces."""
+    t = SalesTables(spark, data_dir)
+    as_of = as_of or latest_order_load(t)
+    return reports.report_raw_collated(t.sales_orders, t.order_items, t.sales_reps, t.branches, as_of)

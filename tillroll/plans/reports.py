@@ -100,6 +100,7 @@ def _named_report(
     as_of: TimeLike,
     months: int,
     with_line_rows: bool,
+    collation: str | None = None,
 ) -> DataFrame:
     keep = F.col("order_date") >= trailing_timestamp_cutoff(as_of, months)
     sales = counted_order_sales(sales_orders, order_items, keep)
@@ -112,12 +113,19 @@ def _named_report(
     columns = list(REPORT_COLUMNS)
     if with_line_rows:
         columns.insert(3, "order_item_rows")
-    return (
-        named.groupBy("branch_name", "rep_name", "report_date")
-        .agg(*sums)
-        .select(*columns)
-        .orderBy(*report_order("branch_name", "rep_name"))
-    )
+    if collation is None:
+        grouped = named.groupBy("branch_name", "rep_name", "report_date").agg(*sums)
+    else:
+        # Names equal under the collation form one group, shown by their smallest exact spelling.
+        grouped = named.groupBy(
+            F.collate("branch_name", collation).alias("_branch"), F.collate("rep_name", collation).alias("_rep"),
+            "report_date",
+        ).agg(
+            F.min(F.collate("branch_name", "UTF8_BINARY")).alias("branch_name"),
+            F.min(F.collate("rep_name", "UTF8_BINARY")).alias("rep_name"),
+            *sums,
+        )
+    return grouped.select(*columns).orderBy(*report_order("branch_name", "rep_name"))
 
 
 def report_raw(
@@ -152,6 +160,20 @@ def report_prefiltered(
     return _named_report(sales_orders, order_items, sales_reps, branches, as_of, months, with_line_rows=True)
 
 
+def report_raw_collated(
+    sales_orders: DataFrame,
+    order_items: DataFrame,
+    sales_reps: DataFrame,
+    branches: DataFrame,
+    as_of: TimeLike,
+    months: int = REPORT_MONTHS,
+    collation: str = "UTF8_LCASE_RTRIM",
+) -> DataFrame:
+    """``report_raw`` with names compared under `collation` (by default ignoring
+    case and trailing spaces), so spellings of one name form one row."""
+    return _named_report(sales_orders, order_items, sales_reps, branches, as_of, months, False, collation)
+
+
 def report_summary(
     summary: DataFrame,
     sales_reps: DataFrame,
