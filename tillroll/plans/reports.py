@@ -52,13 +52,41 @@ def report_order(*extra: str) -> list[Column]:
     return [F.desc_nulls_last("report_date"), F.desc_nulls_last("gross_sales")] + [F.asc(c) for c in extra]
 
 
-def counted_order_sales(sales_orders: DataFrame, order_items: DataFrame, keep: Column) -> DataFrame:
+# Largest set of order ids that narrows the feeds by a broadcast semi-join.
+NARROW_ORDER_ID_LIMIT = 5_000_000
+
+
+def orders_touching(
+    sales_orders: DataFrame, order_items: DataFrame, keep: Column, max_ids: int = NARROW_ORDER_ID_LIMIT
+) -> tuple[DataFrame, DataFrame]:
+    """The order and line rows that can matter for orders whose current version satisfies `keep`.
+
+    Such an order has at least one row satisfying `keep`, so every version and
+    line of the orders with a matching row is kept, and nothing else. When
+    those ids are provably few (at most `max_ids`), both feeds are narrowed by
+    a broadcast semi-join before any shuffle; otherwise they are returned
+    whole. The test on raw rows reaches the Parquet scan as a pushed filter.
+    """
+    ids = sales_orders.where(keep).select("order_id").distinct().checkpoint()
+    if ids.limit(max_ids + 1).count() > max_ids:
+        return sales_orders, order_items
+    ids = F.broadcast(ids)
+    return sales_orders.join(ids, "order_id", "left_semi"), order_items.join(ids, "order_id", "left_semi")
+
+
+def counted_order_sales(
+    sales_orders: DataFrame, order_items: DataFrame, keep: Column, narrow: bool = True
+) -> DataFrame:
     """Counted current orders that satisfy `keep`, each with its line totals.
 
     One row per order that has at least one line: order_id, branch_id,
     sales_rep_id, report_date, line_rows, total_items, gross_sales. The
-    status and `keep` tests apply to the current version of each order.
+    status and `keep` tests apply to the current version of each order. With
+    `narrow`, the feeds are first cut down to orders with a row satisfying
+    `keep` (see ``orders_touching``).
     """
+    if narrow:
+        sales_orders, order_items = orders_touching(sales_orders, order_items, keep)
     orders = (
         current_orders(sales_orders)
         .where(is_counted("status") & keep)

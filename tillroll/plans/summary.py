@@ -48,7 +48,12 @@ from tillroll.functions.expressions import (
 from tillroll.operators.dimensions import keep_known_keys
 from tillroll.operators.identity import assign_identity
 from tillroll.operators.merge import merge_in_scope
-from tillroll.plans.reports import AGGREGATE_COLUMNS, counted_order_sales, daily_measures
+from tillroll.plans.reports import (
+    AGGREGATE_COLUMNS,
+    NARROW_ORDER_ID_LIMIT,
+    counted_order_sales,
+    daily_measures,
+)
 from tillroll.schemas import DAILY_SALES_SUMMARY, SUMMARY_KEY, SUMMARY_MEASURES
 from tillroll.sources.catalog import session_conf
 
@@ -331,35 +336,10 @@ def narrow_measures(rows: DataFrame) -> DataFrame:
     )
 
 
-# Largest set of order ids that narrows a scoped source by a broadcast semi-join.
-SCOPE_ORDER_ID_LIMIT = 5_000_000
-
-
-def orders_in_scope(
-    sales_orders: DataFrame, order_items: DataFrame, scope: DateScope, max_ids: int = SCOPE_ORDER_ID_LIMIT
-) -> tuple[DataFrame, DataFrame]:
-    """The order and line rows that can matter for the scope's days.
-
-    An order whose current version falls in the scope has at least one row
-    dated there, so every version and line of such orders is kept, and nothing
-    else. When those order ids are provably few (at most `max_ids`), both
-    feeds are narrowed by a broadcast semi-join before any shuffle; otherwise
-    they are returned whole and the shuffles carry everything.
-    """
-    if scope.everything:
-        return sales_orders, order_items
-    ids = sales_orders.where(scope.timestamp_predicate(F.col("order_date"))).select("order_id").distinct()
-    ids = ids.checkpoint()
-    if ids.limit(max_ids + 1).count() > max_ids:
-        return sales_orders, order_items
-    ids = F.broadcast(ids)
-    return sales_orders.join(ids, "order_id", "left_semi"), order_items.join(ids, "order_id", "left_semi")
-
-
 def order_sales_facts(sales_orders: DataFrame, order_items: DataFrame, scope: DateScope) -> DataFrame:
     """Counted current orders dated in the scope, one row each with its line totals."""
-    orders, items = orders_in_scope(sales_orders, order_items, scope)
-    return counted_order_sales(orders, items, scope.timestamp_predicate(F.col("order_date")))
+    keep = scope.timestamp_predicate(F.col("order_date"))
+    return counted_order_sales(sales_orders, order_items, keep, narrow=not scope.everything)
 
 
 def measures_from_facts(facts: DataFrame, branches: DataFrame, sales_reps: DataFrame) -> DataFrame:
@@ -480,7 +460,7 @@ def load_watermark(table: SummaryTable) -> dt.datetime | None:
 
 
 def changed_days(
-    sales_orders: DataFrame, order_items: DataFrame, watermark: TimeLike, max_ids: int = SCOPE_ORDER_ID_LIMIT
+    sales_orders: DataFrame, order_items: DataFrame, watermark: TimeLike, max_ids: int = NARROW_ORDER_ID_LIMIT
 ) -> list[dt.date]:
     """Order dates touched by rows loaded after `watermark`.
 
