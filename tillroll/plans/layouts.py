@@ -40,8 +40,10 @@ def layout_orders_by_date(spark: SparkSession, name: str, sales_orders: DataFram
         order_day("order_date").alias("order_day"),
         month_start(order_day("order_date")).alias("order_month"),
     )
+    # Range partitioning on (month, order time) splits a large month over many
+    # tasks and gives each file a narrow, disjoint date range.
     (
-        rows.repartition("order_month")
+        rows.repartitionByRange("order_month", "order_date")
         .sortWithinPartitions("order_month", *ORDER_LAYOUT_SORT)
         .write.format("parquet")
         .partitionBy("order_month")
@@ -89,7 +91,7 @@ def layout_items_by_order_month(
         *ORDER_ITEMS.fieldNames(), "order_month"
     )
     (
-        rows.repartition("order_month")
+        rows.repartitionByRange("order_month", "order_id")
         .sortWithinPartitions("order_month", "order_id")
         .write.format("parquet")
         .partitionBy("order_month")

@@ -251,10 +251,15 @@ def screen_orders(
     screened = flagged.select(*cols, reasons.alias("reasons"))
     bad = screened.where(F.size("reasons") > 0)
     valid = screened.where(F.size("reasons") == 0).select(*cols).distinct()
-    w = Window.partitionBy("order_id")
-    ranked = valid.withColumn("_latest", F.max("created_at").over(w)).withColumn(
-        "_at_latest", F.sum(F.when(F.col("created_at") == F.col("_latest"), 1).otherwise(0)).over(w)
+    # Per order: the latest time and how many distinct rows carry it. An
+    # aggregation with a partial step, joined back, so that adaptive execution
+    # can split an order with very many versions.
+    latest = valid.groupBy("order_id").agg(F.max("created_at").alias("_latest"))
+    at_latest = (
+        valid.join(latest, "order_id").where(F.col("created_at") == F.col("_latest"))
+        .groupBy("order_id").agg(F.count(F.lit(1)).alias("_at_latest"))
     )
+    ranked = valid.join(latest, "order_id").join(at_latest, "order_id")
     is_latest = F.col("created_at") == F.col("_latest")
     accepted = ranked.where(is_latest & (F.col("_at_latest") == 1)).select(*cols)
     displaced = ranked.where(~is_latest | (F.col("_at_latest") > 1)).select(
@@ -295,7 +300,7 @@ def quarantine(spark: SparkSession, name: str, rejected: DataFrame, batch_id: st
     rows = rejected.withColumn("batch_id", F.lit(batch_id))
     if not catalog.table_exists(spark, name):
         catalog.create_table(spark, name, rows.schema, partition_by="batch_id")
-    catalog.replace_partitions(spark, name, rows, "batch_id", [batch_id])
+    catalog.replace_partitions(spark, name, rows, "batch_id", [batch_id], spread_key=rows.columns[0])
 
 
 def upsert_orders(spark: SparkSession, target: str, accepted: DataFrame) -> None:
@@ -316,7 +321,7 @@ def upsert_orders(spark: SparkSession, target: str, accepted: DataFrame) -> None
     kept = in_months.join(ids, "order_id", "left_anti")
     catalog.replace_partitions(
         spark, target, kept.unionByName(incoming.select(*kept.columns)).checkpoint(), "order_month",
-        [str(m) for m in months], sort_by=("order_date", "status", "branch_id", "sales_rep_id"),
+        [str(m) for m in months], spread_key="order_id", sort_by=("order_date", "status", "branch_id", "sales_rep_id"),
     )
 
 

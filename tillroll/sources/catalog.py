@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -65,24 +66,37 @@ def staging_name(name: str) -> str:
     return f"{name[:-1]}__staging`" if name.endswith("`") else f"{name}__staging"
 
 
+# Each partition value is spread over at most this many write tasks, so one
+# large month or batch never lands in a single task.
+WRITE_SPREAD = 16
+
+
+def spread_for_write(rows: DataFrame, partition_by: str, spread_key: str, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Hash-distribute rows by (partition value, bucket of `spread_key`) and sort each task's rows."""
+    bucket = F.pmod(F.xxhash64(F.col(spread_key)), F.lit(WRITE_SPREAD))
+    return rows.repartition(F.col(partition_by), bucket).sortWithinPartitions(partition_by, *sort_by)
+
+
 def replace_partitions(
     spark: SparkSession,
     name: str,
     rows: DataFrame,
     partition_by: str,
     touched: Iterable[str],
+    spread_key: str,
     sort_by: Sequence[str] = (),
 ) -> None:
     """Make the touched partitions of `name` hold exactly `rows`.
 
     `rows` must only hold values of `partition_by` listed in `touched`.
-    Partitions not touched keep their files.
+    Partitions not touched keep their files. Each partition value is written
+    by up to ``WRITE_SPREAD`` tasks, chosen by a hash of `spread_key`.
     """
     touched = set(touched)
     staging = staging_name(name)
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
     columns = table_columns(spark, name)
-    laid_out = rows.select(*columns).repartition(partition_by).sortWithinPartitions(partition_by, *sort_by)
+    laid_out = spread_for_write(rows.select(*columns), partition_by, spread_key, sort_by)
     try:
         laid_out.write.format("parquet").partitionBy(partition_by).saveAsTable(staging)
     except Exception:
