@@ -55,7 +55,7 @@ from tillroll.plans.reports import (
     daily_measures,
 )
 from tillroll.schemas import DAILY_SALES_SUMMARY, SUMMARY_KEY, SUMMARY_MEASURES
-from tillroll.sources.catalog import session_conf
+from tillroll.sources import catalog
 
 SUMMARY_COLUMNS = DAILY_SALES_SUMMARY.fieldNames()
 # Column order of the stored table: the partition column comes last.
@@ -196,7 +196,7 @@ class SummaryTable:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
-        self.staging_name = f"{name[:-1]}__staging`" if name.endswith("`") else f"{name}__staging"
+        self.staging_name = catalog.staging_name(name)
 
     # Table management ----------------------------------------------------
 
@@ -257,23 +257,19 @@ class SummaryTable:
         self.finish_pending()
 
     def _stage(self, rows: DataFrame, scope: DateScope, new_high_water_mark: int) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.staging_name}")
+        # One file per month: a month holds at most days x branches x reps rows.
         laid_out = (
             rows.select(*SUMMARY_COLUMNS, month_start(F.col("report_date")).alias("report_month"))
             .repartition("report_month")
             .sortWithinPartitions("report_month", *SUMMARY_KEY)
         )
-        try:
-            laid_out.write.format("parquet").partitionBy("report_month").saveAsTable(self.staging_name)
-        except Exception:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.staging_name}")
-            raise
+        catalog.stage_partitions(self.spark, self.name, laid_out, "report_month")
         self.set_property(STAGED_SCOPE, scope.encode(), self.staging_name)
         self.set_property(STAGED_HIGH_WATER_MARK, str(new_high_water_mark), self.staging_name)
 
     def finish_pending(self) -> bool:
         """Publish a staged refresh, if one is waiting. Returns True if one was."""
-        if not self.spark.catalog.tableExists(self.staging_name.replace("`", "")):
+        if not catalog.table_exists(self.spark, self.staging_name):
             return False
         scope_text = self.get_property(STAGED_SCOPE, self.staging_name)
         mark_text = self.get_property(STAGED_HIGH_WATER_MARK, self.staging_name)
@@ -286,15 +282,10 @@ class SummaryTable:
             self.set_property(HIGH_WATER_MARK, mark_text)
         else:
             self.set_property(HIGH_WATER_MARK, str(max(int(mark_text), self.high_water_mark())))
-        staged = self.spark.table(self.staging_name).select(*SUMMARY_COLUMNS, "report_month")
-        mode = "static" if scope.everything else "dynamic"
-        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", mode):
-            staged.write.insertInto(self.name, overwrite=True)
-        staged_months = set(self.stored_months(self.staging_name))
-        for month in self.stored_months():
-            if scope.touches_month(month) and month not in staged_months:
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (report_month = '{month}')")
-        self.spark.sql(f"DROP TABLE {self.staging_name}")
+        catalog.publish_staged(
+            self.spark, self.name, "report_month",
+            lambda value: scope.touches_month(dt.date.fromisoformat(value)), everything=scope.everything,
+        )
         return True
 
     def refresh_scope(self, source: DataFrame, scope: DateScope, run_time: TimeLike) -> None:

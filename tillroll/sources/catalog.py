@@ -77,6 +77,44 @@ def spread_for_write(rows: DataFrame, partition_by: str, spread_key: str, sort_b
     return rows.repartition(F.col(partition_by), bucket).sortWithinPartitions(partition_by, *sort_by)
 
 
+def stage_partitions(spark: SparkSession, name: str, rows: DataFrame, partition_by: str) -> str:
+    """Write `rows`, distributed as given, to the staging table of `name`; returns its name.
+
+    A failed write drops the staging table, so the target is never touched.
+    """
+    staging = staging_name(name)
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    try:
+        rows.select(*table_columns(spark, name)).write.format("parquet").partitionBy(partition_by).saveAsTable(
+            staging)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        raise
+    return staging
+
+
+def publish_staged(
+    spark: SparkSession, name: str, partition_by: str, touched, everything: bool = False
+) -> None:
+    """Swap the staged partitions into `name` and drop the staging table.
+
+    Staged partition values overwrite theirs (all partitions when
+    `everything`); partitions for which `touched(value)` holds that have no
+    staged rows are dropped. Every step is idempotent, so a stopped publish can
+    simply be run again.
+    """
+    staging = staging_name(name)
+    columns = table_columns(spark, name)
+    mode = "static" if everything else "dynamic"
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", mode):
+        spark.table(staging).select(*columns).write.insertInto(name, overwrite=True)
+    staged = set(partition_values(spark, staging))
+    for value in partition_values(spark, name):
+        if (everything or touched(value)) and value not in staged:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{partition_by}` = '{value}')")
+    spark.sql(f"DROP TABLE {staging}")
+
+
 def replace_partitions(
     spark: SparkSession,
     name: str,
@@ -92,23 +130,9 @@ def replace_partitions(
     Partitions not touched keep their files. Each partition value is written
     by up to ``WRITE_SPREAD`` tasks, chosen by a hash of `spread_key`.
     """
-    touched = set(touched)
-    staging = staging_name(name)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    columns = table_columns(spark, name)
-    laid_out = spread_for_write(rows.select(*columns), partition_by, spread_key, sort_by)
-    try:
-        laid_out.write.format("parquet").partitionBy(partition_by).saveAsTable(staging)
-    except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        raise
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        spark.table(staging).select(*columns).write.insertInto(name, overwrite=True)
-    staged = set(partition_values(spark, staging))
-    for value in partition_values(spark, name):
-        if value in touched and value not in staged:
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{partition_by}` = '{value}')")
-    spark.sql(f"DROP TABLE {staging}")
+    touched = {str(v) for v in touched}
+    stage_partitions(spark, name, spread_for_write(rows, partition_by, spread_key, sort_by), partition_by)
+    publish_staged(spark, name, partition_by, touched.__contains__)
 
 
 def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
