@@ -1,4 +1,7 @@
-"""Core operators: current versions, ids, line totals, cutoffs, merge classification."""
+"""Core operators: current versions, ids, line totals, cutoffs, merge classification.
+
+All rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 
