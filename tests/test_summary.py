@@ -185,3 +185,13 @@ def test_summary_reads_prune_months(spark, table):
     assert "PartitionFilters" in plan and "report_month" in plan
     assert df.count() == 4
     assert df.where(F.col("report_date") < D(2024, 8, 1)).count() == 0
+
+
+def test_read_from_prunes_months(spark, table):
+    from tillroll.functions.expressions import trailing_date_cutoff
+
+    refresh(spark, table, "2024-02-01", "2024-09-30", T1)
+    df = table.read_from(trailing_date_cutoff("2024-09-01 00:00:00", 1))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "report_month" in plan and "PartitionFilters" in plan
+    assert sorted(r.summary_id for r in df.collect()) == [3, 4, 5, 6, 7]

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.expressions import month_start, order_day
+from tillroll.functions.expressions import month_start, order_day, trailing_date_cutoff
 from tillroll.plans import generate, loads, reports, summary
 from tillroll.plans.summary import SummaryTable
 from tillroll.sources import catalog
@@ -58,7 +58,8 @@ def seed_and_report_run(
                             run_time=SEED_TIME)
     raw = reports.report_raw(stored_orders, stored_items, reps, branches, SEED_REPORT_TIME)
     prefiltered = reports.report_prefiltered(stored_orders, stored_items, reps, branches, SEED_REPORT_TIME)
-    from_summary = reports.report_summary(table.read(), reps, branches, SEED_REPORT_TIME)
+    from_summary = reports.report_summary(
+        table.read_from(trailing_date_cutoff(SEED_REPORT_TIME)), reps, branches, SEED_REPORT_TIME)
 
     def step(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("step"), "row_count")
@@ -129,4 +130,4 @@ def daily_close(
     )
     days = {r.d for r in touched + replaced_days if r.d is not None}
     summary.refresh_days(summary_table, stored_orders, spark.table(tables.order_items), branches, sales_reps, days)
-    return reports.report_summary(summary_table.read(), sales_reps, branches, as_of)
+    return reports.report_summary(summary_table.read_from(trailing_date_cutoff(as_of)), sales_reps, branches, as_of)

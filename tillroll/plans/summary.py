@@ -230,6 +230,13 @@ class SummaryTable:
         return stored.where(scope.month_predicate(F.col("report_month")) & scope.day_predicate(
             F.col("report_date"))).select(*SUMMARY_COLUMNS)
 
+    def read_from(self, first_day: Column) -> DataFrame:
+        """Stored rows dated on or after `first_day`, reading only the months from its month on."""
+        stored = self.spark.table(self.name)
+        return stored.where(
+            (F.col("report_month") >= F.trunc(first_day, "month")) & (F.col("report_date") >= first_day)
+        ).select(*SUMMARY_COLUMNS)
+
     def get_property(self, key: str, table: str | None = None) -> str | None:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {table or self.name}").where(F.col("key") == key).collect()
         return rows[0]["value"] if rows else None
