@@ -103,3 +103,11 @@ def test_command_line_rejects_bad_bounds_before_reading():
 
     with pytest.raises(RefreshBoundsError, match="start after end"):
         main(["refresh", "2024-02-02", "2024-02-01", "--data", "/nonexistent", "--table", "x.y"])
+
+
+def test_scale_settings_size_shuffles_from_input(spark, small_dir):
+    from tillroll.sources.settings import input_bytes, scale_settings
+
+    assert scale_settings(1)["spark.sql.shuffle.partitions"] == "200"
+    assert scale_settings(10 * 2**40)["spark.sql.shuffle.partitions"] == str(10 * 2**40 // (256 * 2**20))
+    assert input_bytes(spark, [small_dir + "/order_items.parquet"]) > 0

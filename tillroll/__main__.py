@@ -20,11 +20,15 @@ from pyspark.sql import SparkSession
 
 from tillroll import jobs
 from tillroll.plans import summary
-from tillroll.sources.tables import SalesTables
+from tillroll.schemas import TABLES
+from tillroll.sources.settings import apply_scale_settings
+from tillroll.sources.tables import SalesTables, table_path
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("tillroll").getOrCreate()
+def _session(data_dir: str) -> SparkSession:
+    spark = SparkSession.builder.appName("tillroll").getOrCreate()
+    apply_scale_settings(spark, [table_path(data_dir, t) for t in TABLES])
+    return spark
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -44,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command in ("refresh", "backfill"):
         summary.check_bounds(args.start_date, args.end_date)
-        spark = _session()
+        spark = _session(args.data)
         t = SalesTables(spark, args.data)
         table = summary.SummaryTable(spark, args.table)
         table.create_if_absent()
@@ -59,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     job = getattr(jobs, args.job, None)
     if job is None or args.job.startswith("_"):
         parser.error(f"unknown job {args.job}")
-    job(_session(), args.data).show(args.show, truncate=False)
+    job(_session(args.data), args.data).show(args.show, truncate=False)
     return 0
 
 
