@@ -86,6 +86,13 @@ def report_prefiltered(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     return reports.report_prefiltered(t.sales_orders, t.order_items, t.sales_reps, t.branches, as_of)
 
 
+def report_raw_collated(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Raw six-month report with names grouped ignoring case and trailing spaces."""
+    t = SalesTables(spark, data_dir)
+    as_of = as_of or latest_order_load(t)
+    return reports.report_raw_collated(t.sales_orders, t.order_items, t.sales_reps, t.branches, as_of)
+
+
 def summary_aggregate(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Daily measures per branch id and rep id for a date range."""
     t = SalesTables(spark, data_dir)
@@ -373,6 +380,9 @@ def seed_and_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.seed_and_report_run(spark, Workspace.create(spark), orders=n)
 
 
+# Incremental, resumable and continuous refresh --------------------------------
+
+
 def summary_refresh_changed_dates(spark: SparkSession, data_dir: str, watermark=None) -> DataFrame:
     """Refresh a copy of the stored summary on the days touched since the last refresh."""
     t = SalesTables(spark, data_dir)
@@ -411,6 +421,9 @@ def summary_refresh_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+# Nightly close -----------------------------------------------------------------
+
+
 def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """A nightly close over the folder's feeds as one batch, into fresh order and line tables
     and a copy of the stored summary; returns the summary report as of the newest load."""
@@ -427,9 +440,3 @@ def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
         close_id=as_of.date().isoformat(), as_of=as_of,
     )
 
-
-def report_raw_collated(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Raw six-month report with names grouped ignoring case and trailing spaces."""
-    t = SalesTables(spark, data_dir)
-    as_of = as_of or latest_order_load(t)
-    return reports.report_raw_collated(t.sales_orders, t.order_items, t.sales_reps, t.branches, as_of)
