@@ -73,3 +73,14 @@ def test_changed_dates_refresh_only_touched_days(spark, workspace):
     assert keys_and_measures(table) == keys_and_measures(expected)
     assert summary.load_watermark(table) == late
     assert summary.refresh_changed_days(table, new_orders, new_items, *dims(spark)) == []
+
+
+def test_trailing_refresh_equals_refresh_of_its_range(spark, workspace):
+    orders, items = edge.sales_orders(spark), edge.order_items(spark)
+    trailing = make(spark, workspace, "trailing")
+    summary.refresh_trailing(trailing, orders, items, *dims(spark), days=3, as_of=dt.datetime(2024, 8, 31, 7))
+    plain = make(spark, workspace, "plain")
+    summary.refresh_summary(plain, orders, items, *dims(spark), "2024-08-29", "2024-08-31")
+    assert keys_and_measures(trailing) == keys_and_measures(plain) != []
+    with pytest.raises(ValueError):
+        summary.refresh_trailing(trailing, orders, items, *dims(spark), days=0)
