@@ -129,5 +129,9 @@ def daily_close(
         .collect()
     )
     days = {r.d for r in touched + replaced_days if r.d is not None}
-    summary.refresh_days(summary_table, stored_orders, spark.table(tables.order_items), branches, sales_reps, days)
+    # The orders table holds one current row per order, partitioned by month,
+    # so only the months of the touched days need to be read.
+    months = sorted({d.replace(day=1) for d in days})
+    in_months = spark.table(tables.orders).where(F.col("order_month").isin(months)).drop("order_month")
+    summary.refresh_days(summary_table, in_months, spark.table(tables.order_items), branches, sales_reps, days)
     return reports.report_summary(summary_table.read_from(trailing_date_cutoff(as_of)), sales_reps, branches, as_of)
