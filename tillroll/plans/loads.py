@@ -35,6 +35,7 @@ from tillroll.schemas import (
     STORED_ORDER_ITEMS,
 )
 from tillroll.sources import catalog
+from tillroll.sources.workspace import materialize
 
 VIOLATION_COLUMNS = ["rule", "column_name", "key_value", "row_count"]
 
@@ -134,11 +135,12 @@ def load_dimensions(
     branches = with_load_time(branches, BRANCHES, now)
     sales_reps = with_load_time(sales_reps, SALES_REPS, now)
     customers = with_load_time(customers, CUSTOMERS, now)
-    violations = dimension_violations(branches, sales_reps, customers).checkpoint()
+    violations = materialize(dimension_violations(branches, sales_reps, customers))
     if violations.isEmpty():
         catalog.replace_tables(spark, {
             names["branches"]: branches, names["sales_reps"]: sales_reps, names["customers"]: customers,
         })
+        return spark.createDataFrame([], violations.schema)
     return violations
 
 
@@ -170,9 +172,11 @@ def load_orders(
     """Append an order batch to `target` only if it breaks no constraint; return the violations."""
     batch = with_load_time(batch, SALES_ORDERS, now or dt.datetime.now())
     stored = spark.table(target).select("order_id")
-    violations = order_violations(batch, customers, sales_reps, branches, stored).checkpoint()
+    violations = materialize(order_violations(batch, customers, sales_reps, branches, stored))
     if violations.isEmpty():
         catalog.append(spark, target, batch.withColumn("order_month", month_start(F.col("order_date").cast("date"))))
+        # Nothing was violated; the empty result must not be re-read against the grown table.
+        return spark.createDataFrame([], violations.schema)
     return violations
 
 
@@ -194,9 +198,11 @@ def load_order_items(
     """Append an order-line batch with line totals only if it breaks no constraint; return the violations."""
     batch = with_load_time(batch, ORDER_ITEMS, now or dt.datetime.now())
     stored = spark.table(target).select("order_item_id")
-    violations = item_violations(batch, orders, stored).checkpoint()
+    violations = materialize(item_violations(batch, orders, stored))
     if violations.isEmpty():
         catalog.append(spark, target, batch.withColumn("line_total", line_total()))
+        # Nothing was violated; the empty result must not be re-read against the grown table.
+        return spark.createDataFrame([], violations.schema)
     return violations
 
 
@@ -320,7 +326,7 @@ def upsert_orders(spark: SparkSession, target: str, accepted: DataFrame) -> None
     in_months = stored.where(F.col("order_month").isin(months))
     kept = in_months.join(ids, "order_id", "left_anti")
     catalog.replace_partitions(
-        spark, target, kept.unionByName(incoming.select(*kept.columns)).checkpoint(), "order_month",
+        spark, target, materialize(kept.unionByName(incoming.select(*kept.columns))), "order_month",
         [str(m) for m in months], spread_key="order_id", sort_by=("order_date", "status", "branch_id", "sales_rep_id"),
     )
 
@@ -344,7 +350,7 @@ def load_orders_quarantine(
 ) -> DataFrame:
     """Load an order batch with quarantine; returns the accepted rows."""
     accepted, rejected = screen_orders(batch, customers, sales_reps, branches)
-    accepted = accepted.checkpoint()
+    accepted = materialize(accepted)
     upsert_orders(spark, orders_table, accepted)
     quarantine(spark, quarantine_table, rejected, batch_id)
     return accepted
@@ -360,7 +366,7 @@ def load_order_items_quarantine(
 ) -> DataFrame:
     """Load an order-line batch with quarantine; returns the accepted lines."""
     accepted, rejected = screen_order_items(batch, accepted_orders)
-    accepted = accepted.checkpoint()
+    accepted = materialize(accepted)
     append_new_lines(spark, items_table, accepted)
     quarantine(spark, quarantine_table, rejected, batch_id)
     return accepted

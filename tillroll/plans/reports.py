@@ -41,6 +41,7 @@ from tillroll.functions.expressions import (
 from tillroll.operators.dimensions import attach_names
 from tillroll.operators.lines import order_line_totals
 from tillroll.operators.versions import current_orders
+from tillroll.sources.workspace import materialize
 
 REPORT_COLUMNS = ["branch_name", "rep_name", "report_date", "total_orders", "total_items", "gross_sales"]
 AGGREGATE_COLUMNS = ["report_date", "branch_id", "sales_rep_id", "total_orders", "total_items", "gross_sales"]
@@ -67,7 +68,7 @@ def orders_touching(
     a broadcast semi-join before any shuffle; otherwise they are returned
     whole. The test on raw rows reaches the Parquet scan as a pushed filter.
     """
-    ids = sales_orders.where(keep).select("order_id").distinct().checkpoint()
+    ids = materialize(sales_orders.where(keep).select("order_id").distinct())
     if ids.limit(max_ids + 1).count() > max_ids:
         return sales_orders, order_items
     ids = F.broadcast(ids)

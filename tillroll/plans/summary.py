@@ -56,6 +56,7 @@ from tillroll.plans.reports import (
 )
 from tillroll.schemas import DAILY_SALES_SUMMARY, SUMMARY_KEY, SUMMARY_MEASURES
 from tillroll.sources import catalog
+from tillroll.sources.workspace import materialize
 
 SUMMARY_COLUMNS = DAILY_SALES_SUMMARY.fieldNames()
 # Column order of the stored table: the partition column comes last.
@@ -310,7 +311,8 @@ class SummaryTable:
         merged = merge_in_scope(
             stored, source, SUMMARY_KEY, "summary_id", SUMMARY_MEASURES,
             timestamp_value(run_time), "refreshed_at",
-        ).checkpoint()
+        )
+        merged = materialize(merged)
         mark = self.high_water_mark()
         kept = merged.where(F.col("summary_id").isNotNull())
         new = assign_identity(
@@ -417,7 +419,8 @@ def rebuild_summary(
     fresh = fresh_summary_rows(sales_orders, order_items, branches, sales_reps, DateScope.all_days())
     stamped = fresh.withColumn("refreshed_at", timestamp_value(run_time)).withColumn(
         "summary_id", F.lit(None).cast("bigint")
-    ).checkpoint()
+    )
+    stamped = materialize(stamped)
     rows = narrow_measures(assign_identity(stamped, "summary_id", SUMMARY_KEY, ("report_date", "branch_id"), 0))
     n = stamped.count()
     table._stage(rows, DateScope.all_days(), n)
@@ -472,8 +475,8 @@ def changed_days(
         sales_orders.where(F.col("created_at") > mark).select("order_id")
         .union(order_items.where(F.col("created_at") > mark).select("order_id"))
         .distinct()
-        .checkpoint()
     )
+    changed = materialize(changed)
     if changed.limit(max_ids + 1).count() <= max_ids:
         changed = F.broadcast(changed)
     days = sales_orders.join(changed, "order_id", "left_semi").select(order_day("order_date").alias("d")).distinct()
@@ -553,7 +556,7 @@ def backfill_summary(
         todo = todo[:max_months]
     if not todo:
         return []
-    facts = order_sales_facts(sales_orders, order_items, DateScope.between(start, end)).checkpoint()
+    facts = materialize(order_sales_facts(sales_orders, order_items, DateScope.between(start, end)))
     finished = []
     for a, b in todo:
         piece = DateScope.between(a, b)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,3 +46,17 @@ class Workspace:
     def path(self, name: str) -> str:
         """Folder for files of `name` that are not a catalog table."""
         return f"{self.location}/_files/{name}"
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a folder for reliable checkpoints."""
+    return bool(spark.sparkContext.getCheckpointDir())
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of `df` with a reliable checkpoint in the session's checkpoint folder.
+
+    Without such a folder `df` is returned as it is; callers only use this
+    where recomputing the same plan gives the same rows.
+    """
+    return df.checkpoint() if has_checkpoint_dir(df.sparkSession) else df
