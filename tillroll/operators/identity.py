@@ -3,9 +3,11 @@
 ``row_number()`` over a global order runs in a single task. Here rows are
 numbered within buckets (a prefix of the order, chosen so that each bucket is
 small), and each bucket's offset is the count of rows in the buckets before it.
-Only the per-bucket counts, one row per bucket, are ordered as a whole. The ids
-depend only on the data and the order, never on partitioning, so a retried
-task computes the same ids.
+Offsets are built level by level along the bucket columns: the running sum at
+the first level orders one row per value of the first column (for the summary,
+one row per day) in a single task; every deeper level is a running sum within
+its parent, computed in parallel. The ids depend only on the data and the
+order, never on partitioning, so a retried task computes the same ids.
 """
 
 from __future__ import annotations
@@ -30,17 +32,28 @@ def assign_identity(
 ) -> DataFrame:
     """Number `rows` last_id + 1, last_id + 2, ... in `order_by` order, into `id_column`.
 
-    `bucket_by` must be a prefix of `order_by`, and `order_by` must be unique
-    over `rows` for the ids to be reproducible. The id column comes first.
+    `bucket_by` must be a prefix of `order_by` whose columns hold no nulls, and
+    `order_by` must be unique over `rows` for the ids to be reproducible. The
+    id column comes first.
     """
     order_by, bucket_by = list(order_by), list(bucket_by)
     if order_by[: len(bucket_by)] != bucket_by:
         raise ValueError("bucket_by must be a prefix of order_by")
     rest = order_by[len(bucket_by):]
     counts = rows.groupBy(*bucket_by).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    before = Window.orderBy(*bucket_by).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *bucket_by, F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset")
+    offsets = counts.select(*bucket_by)
+    for level in range(1, len(bucket_by) + 1):
+        prefix, parent, column = bucket_by[:level], bucket_by[: level - 1], bucket_by[level - 1]
+        level_rows = counts.groupBy(*prefix).agg(F.sum("_bucket_rows").alias("_level_rows"))
+        window = (Window.partitionBy(*parent) if parent else Window).orderBy(column)
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        level_offsets = level_rows.select(
+            *prefix, F.coalesce(F.sum("_level_rows").over(before), F.lit(0)).alias(f"_offset_{level}")
+        )
+        offsets = offsets.join(level_offsets, prefix, "inner")
+    offsets = offsets.select(
+        *bucket_by, sum((F.col(f"_offset_{level}") for level in range(2, len(bucket_by) + 1)),
+                        F.col("_offset_1")).alias("_offset")
     )
     within = Window.partitionBy(*bucket_by).orderBy(*rest) if rest else Window.partitionBy(*bucket_by).orderBy(
         *bucket_by
