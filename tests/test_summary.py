@@ -59,8 +59,8 @@ def table(spark, workspace):
     return t
 
 
-def files_of(table: SummaryTable, workspace, month: str) -> list[str]:
-    folder = os.path.join(workspace.location.replace("file:", ""), "daily_sales_summary", f"report_month={month}")
+def files_of(workspace, table_dir: str, partition: str) -> list[str]:
+    folder = os.path.join(workspace.location.replace("file:", ""), table_dir, partition)
     return sorted(os.listdir(folder)) if os.path.isdir(folder) else []
 
 
@@ -68,18 +68,40 @@ def test_three_refreshes(spark, table, workspace):
     refresh(spark, table, "2024-02-01", "2024-09-30", T1)
     assert [r[:7] for r in rows(table)] == AFTER_FIRST
     assert {r[7] for r in rows(table)} == {T1}
-    february = files_of(table, workspace, "2024-02-01")
+    february = files_of(workspace, "daily_sales_summary", "report_month=2024-02-01")
 
     changed = edge.sales_orders(spark, CHANGES)
     refresh(spark, table, "2024-08-29", "2024-08-30", T2, orders=changed)
     assert rows(table) == sorted(AFTER_SECOND)
-    assert files_of(table, workspace, "2024-02-01") == february
+    assert files_of(workspace, "daily_sales_summary", "report_month=2024-02-01") == february
     assert table.high_water_mark() == 8
 
     refresh(spark, table, "2024-09-02", "2024-09-02", T3, orders=changed)
     assert [r[0] for r in rows(table)] == [1, 2, 3, 5, 6, 8]
-    assert D(2024, 9, 1) not in table.stored_months()
-    assert files_of(table, workspace, "2024-09-01") == []
+    assert D(2024, 9, 1) not in table.stored_partitions()
+    assert files_of(workspace, "daily_sales_summary", "report_month=2024-09-01") == []
+
+
+def test_three_refreshes_by_day_touch_only_their_days(spark, workspace):
+    table = SummaryTable(spark, workspace.table("by_day"), partition_by_day=True)
+    table.create_if_absent()
+    refresh(spark, table, "2024-02-01", "2024-09-30", T1)
+    assert [r[:7] for r in rows(table)] == AFTER_FIRST
+    august_fifth = files_of(workspace, "by_day", "report_date=2024-08-05")
+    assert august_fifth
+
+    changed = edge.sales_orders(spark, CHANGES)
+    refresh(spark, table, "2024-08-29", "2024-08-30", T2, orders=changed)
+    assert rows(table) == sorted(AFTER_SECOND)
+    assert files_of(workspace, "by_day", "report_date=2024-08-05") == august_fifth
+    assert D(2024, 8, 29) not in table.stored_partitions()
+
+    refresh(spark, table, "2024-09-02", "2024-09-02", T3, orders=changed)
+    assert [r[0] for r in rows(table)] == [1, 2, 3, 5, 6, 8]
+    assert D(2024, 9, 2) not in table.stored_partitions()
+    assert files_of(workspace, "by_day", "report_date=2024-09-02") == []
+    reopened = SummaryTable(spark, workspace.table("by_day"))
+    assert reopened.by_day and reopened.read_from(F.lit("2024-08-01").cast("date")).count() == 4
 
 
 def test_rerun_changes_only_refresh_time(spark, table):

@@ -119,21 +119,28 @@ def report_summary_range(spark: SparkSession, data_dir: str, start_date=None, en
 # Stored summary --------------------------------------------------------------
 
 
-def stored_summary(spark: SparkSession, tables: SalesTables, workspace: Workspace | None = None) -> SummaryTable:
+def stored_summary(
+    spark: SparkSession, tables: SalesTables, workspace: Workspace | None = None, by_day: bool = False
+) -> SummaryTable:
     """A writable copy of the folder's stored summary, in a fresh workspace."""
     workspace = workspace or Workspace.create(spark)
-    table = SummaryTable(spark, workspace.table("daily_sales_summary"))
+    table = SummaryTable(spark, workspace.table("daily_sales_summary"), partition_by_day=by_day)
     table.load(tables.daily_sales_summary)
     return table
 
 
 def summary_refresh(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
-    """Range refresh of a copy of the stored summary; returns the whole summary after it."""
+    """Range refresh of a copy of the stored summary; returns the whole summary after it.
+
+    The copy is partitioned by day, so the refresh rewrites exactly the days of
+    its range, every other day keeps its files, and days left without rows
+    lose their partitions.
+    """
     t = SalesTables(spark, data_dir)
     if start_date is None or end_date is None:
         start_date, end_date = order_range(t)
     summary.check_bounds(start_date, end_date)
-    table = stored_summary(spark, t)
+    table = stored_summary(spark, t, by_day=True)
     summary.refresh_summary(table, t.sales_orders, t.order_items, t.branches, t.sales_reps, start_date, end_date)
     return table.read()
 

@@ -190,19 +190,48 @@ class DateScope:
 class SummaryTable:
     """The stored daily summary as a managed table of the catalog.
 
-    Stored columns are the summary's plus ``report_month`` (first day of the
-    report date's month), the partition column.
+    The table is partitioned by month by default: stored columns are the
+    summary's plus ``report_month`` (first day of the report date's month).
+    With ``partition_by_day`` it is partitioned by ``report_date`` itself, so
+    a refresh rewrites exactly the days of its range and every other day keeps
+    its files, at the cost of one small file and one directory per day. An
+    existing table keeps the layout it was created with.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, partition_by_day: bool = False):
         self.spark = spark
         self.name = name
         self.staging_name = catalog.staging_name(name)
+        self._requested_by_day = partition_by_day
+        self._by_day: bool | None = None
 
     # Table management ----------------------------------------------------
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name.replace("`", ""))
+        return catalog.table_exists(self.spark, self.name)
+
+    @property
+    def by_day(self) -> bool:
+        """Whether the table is partitioned by day (else by month)."""
+        if self._by_day is None:
+            if not self.exists():
+                return self._requested_by_day
+            columns = self.spark.catalog.listColumns(self.name.replace("`", ""))
+            self._by_day = [c.name for c in columns if c.isPartition] == ["report_date"]
+        return self._by_day
+
+    @property
+    def partition_column(self) -> str:
+        return "report_date" if self.by_day else "report_month"
+
+    def _partition_predicate(self, scope: DateScope) -> Column:
+        if self.by_day:
+            return scope.day_predicate(F.col("report_date"))
+        return scope.month_predicate(F.col("report_month"))
+
+    def _touches(self, scope: DateScope, value: str) -> bool:
+        day = dt.date.fromisoformat(value)
+        return scope.contains(day) if self.by_day else scope.touches_month(day)
 
     def create_if_absent(self) -> bool:
         """Create the empty table with its schema and layout when missing.
@@ -211,14 +240,21 @@ class SummaryTable:
         """
         if self.exists():
             return False
+        if self._requested_by_day:
+            columns, partition = "report_date DATE", "report_date"
+            leading = "summary_id BIGINT, branch_id BIGINT, sales_rep_id BIGINT"
+        else:
+            columns, partition = "report_month DATE", "report_month"
+            leading = "summary_id BIGINT, report_date DATE, branch_id BIGINT, sales_rep_id BIGINT"
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} (
-                summary_id BIGINT, report_date DATE, branch_id BIGINT, sales_rep_id BIGINT,
+                {leading},
                 total_orders INT, total_items INT, gross_sales DECIMAL(18,2),
-                refreshed_at TIMESTAMP_NTZ, report_month DATE)
-            USING parquet PARTITIONED BY (report_month)
+                refreshed_at TIMESTAMP_NTZ, {columns})
+            USING parquet PARTITIONED BY ({partition})
             TBLPROPERTIES ('{HIGH_WATER_MARK}' = '0')"""
         )
+        self._by_day = self._requested_by_day
         return True
 
     def read(self) -> DataFrame:
@@ -226,17 +262,18 @@ class SummaryTable:
         return self.spark.table(self.name).select(*SUMMARY_COLUMNS)
 
     def read_scope(self, scope: DateScope) -> DataFrame:
-        """Stored rows of the scope's days, reading only the months it overlaps."""
+        """Stored rows of the scope's days, reading only the partitions it overlaps."""
         stored = self.spark.table(self.name)
-        return stored.where(scope.month_predicate(F.col("report_month")) & scope.day_predicate(
+        return stored.where(self._partition_predicate(scope) & scope.day_predicate(
             F.col("report_date"))).select(*SUMMARY_COLUMNS)
 
     def read_from(self, first_day: Column) -> DataFrame:
-        """Stored rows dated on or after `first_day`, reading only the months from its month on."""
+        """Stored rows dated on or after `first_day`, reading only partitions from there on."""
         stored = self.spark.table(self.name)
-        return stored.where(
-            (F.col("report_month") >= F.trunc(first_day, "month")) & (F.col("report_date") >= first_day)
-        ).select(*SUMMARY_COLUMNS)
+        keep = F.col("report_date") >= first_day
+        if not self.by_day:
+            keep = keep & (F.col("report_month") >= F.trunc(first_day, "month"))
+        return stored.where(keep).select(*SUMMARY_COLUMNS)
 
     def get_property(self, key: str, table: str | None = None) -> str | None:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {table or self.name}").where(F.col("key") == key).collect()
@@ -249,8 +286,8 @@ class SummaryTable:
         """The largest summary_id the table has ever handed out."""
         return int(self.get_property(HIGH_WATER_MARK) or 0)
 
-    def stored_months(self, table: str | None = None) -> list[dt.date]:
-        """Months that have a partition (catalog metadata, one entry per month)."""
+    def stored_partitions(self, table: str | None = None) -> list[dt.date]:
+        """Days or months that have a partition (catalog metadata, one entry per partition)."""
         rows = self.spark.sql(f"SHOW PARTITIONS {table or self.name}").collect()
         return [dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in rows]
 
@@ -265,13 +302,14 @@ class SummaryTable:
         self.finish_pending()
 
     def _stage(self, rows: DataFrame, scope: DateScope, new_high_water_mark: int) -> None:
-        # One file per month: a month holds at most days x branches x reps rows.
+        # One file per partition: a month holds at most days x branches x reps rows.
+        part = self.partition_column
         laid_out = (
             rows.select(*SUMMARY_COLUMNS, month_start(F.col("report_date")).alias("report_month"))
-            .repartition("report_month")
-            .sortWithinPartitions("report_month", *SUMMARY_KEY)
+            .repartition(part)
+            .sortWithinPartitions(part, *SUMMARY_KEY)
         )
-        catalog.stage_partitions(self.spark, self.name, laid_out, "report_month")
+        catalog.stage_partitions(self.spark, self.name, laid_out, part)
         self.set_property(STAGED_SCOPE, scope.encode(), self.staging_name)
         self.set_property(STAGED_HIGH_WATER_MARK, str(new_high_water_mark), self.staging_name)
 
@@ -291,20 +329,21 @@ class SummaryTable:
         else:
             self.set_property(HIGH_WATER_MARK, str(max(int(mark_text), self.high_water_mark())))
         catalog.publish_staged(
-            self.spark, self.name, "report_month",
-            lambda value: scope.touches_month(dt.date.fromisoformat(value)), everything=scope.everything,
+            self.spark, self.name, self.partition_column,
+            lambda value: self._touches(scope, value), everything=scope.everything,
         )
         return True
 
     def refresh_scope(self, source: DataFrame, scope: DateScope, run_time: TimeLike) -> None:
         """Make the stored rows of `scope` equal `source` (one row per summary key).
 
-        The months the scope touches are rewritten whole: their days outside
-        the scope are carried over unchanged. Other months are not read.
+        The partitions the scope touches are rewritten whole: in a month
+        layout, their days outside the scope are carried over unchanged. Other
+        partitions are not read.
         """
         self.create_if_absent()
         self.finish_pending()
-        touched = self.spark.table(self.name).where(scope.month_predicate(F.col("report_month")))
+        touched = self.spark.table(self.name).where(self._partition_predicate(scope))
         in_scope = scope.day_predicate(F.col("report_date"))
         carried = touched.where(~in_scope).select(*SUMMARY_COLUMNS)
         stored = touched.where(in_scope).select(*SUMMARY_COLUMNS)
