@@ -55,11 +55,12 @@ def expected_summary(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     return outside, inside
 
 
+@pytest.mark.parametrize("by_day", [False, True])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_refresh_matches_brute_force(spark, request, workspace, folder):
+def test_refresh_matches_brute_force(spark, request, workspace, folder, by_day):
     data_dir = request.getfixturevalue(folder)
     t = SalesTables(spark, data_dir)
-    table = jobs.stored_summary(spark, t, workspace)
+    table = jobs.stored_summary(spark, t, workspace, by_day=by_day)
     before = {(r.report_date, r.branch_id, r.sales_rep_id): r.summary_id for r in table.read().collect()}
     mark = table.high_water_mark()
     summary.refresh_summary(table, t.sales_orders, t.order_items, t.branches, t.sales_reps, START, END, RUN)
