@@ -217,3 +217,18 @@ def test_read_from_prunes_months(spark, table):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "report_month" in plan and "PartitionFilters" in plan
     assert sorted(r.summary_id for r in df.collect()) == [3, 4, 5, 6, 7]
+
+
+def test_refreshed_summary_report_equals_raw_report_for_unique_names(spark, table):
+    from tillroll.plans import reports
+
+    # Rep 2 renamed so that every rep name is unique, made up for the test.
+    reps = edge.sales_reps(spark).withColumn(
+        "rep_name", F.when(F.col("sales_rep_id") == 2, F.lit("Sam Doe")).otherwise(F.col("rep_name")))
+    orders, items, branches = edge.sales_orders(spark), edge.order_items(spark), edge.branches(spark)
+    summary.refresh_summary(table, orders, items, branches, reps, "2024-01-01", "2024-12-31", run_time=T1)
+    midnight = "2024-08-31 00:00:00"
+    raw = reports.report_raw(orders, items, reps, branches, midnight).collect()
+    from_summary = reports.report_summary(table.read(), reps, branches, midnight).collect()
+    assert sorted(tuple(r)[:6] for r in raw) == sorted(tuple(r)[:6] for r in from_summary)
+    assert len(raw) == 6
