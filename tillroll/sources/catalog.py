@@ -9,7 +9,6 @@ partition overwrite) and touched partitions that are now empty are dropped.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,18 +42,15 @@ def append(spark: SparkSession, name: str, rows: DataFrame) -> None:
     rows.select(*table_columns(spark, name)).write.insertInto(name, overwrite=False)
 
 
-@contextmanager
-def session_conf(spark: SparkSession, key: str, value: str):
-    """Set a session setting for the duration of a block."""
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
+def overwriting_session(spark: SparkSession, mode: str) -> SparkSession:
+    """A child session (same catalog and cluster) whose partition overwrite mode is `mode`.
+
+    Overwrites run there, so the caller's session settings are never changed,
+    even briefly, and other threads of the caller keep their own mode.
+    """
+    child = spark.newSession()
+    child.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    return child
 
 
 def partition_values(spark: SparkSession, name: str) -> list[str]:
@@ -105,9 +101,10 @@ def publish_staged(
     """
     staging = staging_name(name)
     columns = table_columns(spark, name)
-    mode = "static" if everything else "dynamic"
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", mode):
-        spark.table(staging).select(*columns).write.insertInto(name, overwrite=True)
+    writer = overwriting_session(spark, "static" if everything else "dynamic")
+    writer.table(staging).select(*columns).write.insertInto(name, overwrite=True)
+    # The caller's session may hold a file listing of the table from before.
+    spark.catalog.refreshTable(name.replace("`", ""))
     staged = set(partition_values(spark, staging))
     for value in partition_values(spark, name):
         if (everything or touched(value)) and value not in staged:
