@@ -109,3 +109,13 @@ def test_collated_report_merges_spellings_of_one_name(spark):
     merged = {(r.rep_name, r.report_date): r.total_orders for r in reports.report_raw_collated(*args).collect()}
     assert exact[("Sam Roe", D(2024, 8, 30))] == 2 and exact[("sam roe ", D(2024, 8, 30))] == 1
     assert merged[("Sam Roe", D(2024, 8, 30))] == 3 and ("sam roe ", D(2024, 8, 30)) not in merged
+
+
+def test_jobs_run_on_empty_tables(spark, tmp_path):
+    from tillroll.schemas import TABLE_SCHEMAS
+
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.report_raw, jobs.summary_aggregate, jobs.report_summary, jobs.report_summary_range,
+                jobs.check_not_null, jobs.status_audit, jobs.summary_staleness_audit):
+        assert job(spark, str(tmp_path)).count() == 0

@@ -29,7 +29,9 @@ DateLike = str | dt.date | Column
 
 
 def timestamp_value(value: TimeLike) -> Column:
-    """A zone-less timestamp literal, independent of the session time zone."""
+    """A zone-less timestamp literal, independent of the session time zone; None gives null."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
     if isinstance(value, dt.datetime):
@@ -40,7 +42,9 @@ def timestamp_value(value: TimeLike) -> Column:
 
 
 def date_value(value: DateLike) -> Column:
-    """A date literal."""
+    """A date literal; None gives null."""
+    if value is None:
+        return F.lit(None).cast("date")
     if isinstance(value, Column):
         return value.cast("date")
     if isinstance(value, dt.datetime):

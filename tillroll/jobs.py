@@ -39,13 +39,13 @@ def _scalar(df: DataFrame):
 
 
 def latest_order_load(tables: SalesTables) -> dt.datetime:
-    """The newest order load time."""
-    return _scalar(tables.sales_orders.agg(F.max("created_at")))
+    """The newest order load time (now when there are no orders)."""
+    return _scalar(tables.sales_orders.agg(F.max("created_at"))) or dt.datetime.now()
 
 
 def latest_summary_refresh(tables: SalesTables) -> dt.datetime:
-    """The newest refresh time of the stored summary."""
-    return _scalar(tables.daily_sales_summary.agg(F.max("refreshed_at")))
+    """The newest refresh time of the stored summary (now when it is empty)."""
+    return _scalar(tables.daily_sales_summary.agg(F.max("refreshed_at"))) or dt.datetime.now()
 
 
 def latest_order_day(tables: SalesTables) -> dt.date:
@@ -66,7 +66,8 @@ def recent_months(last_day: dt.date, months: int) -> tuple[dt.date, dt.date]:
 
 
 def order_range(tables: SalesTables) -> tuple[dt.date, dt.date]:
-    return recent_months(latest_order_day(tables), RANGE_MONTHS)
+    """The six calendar months ending on the newest order date (today when there are no orders)."""
+    return recent_months(latest_order_day(tables) or dt.date.today(), RANGE_MONTHS)
 
 
 # Reports -------------------------------------------------------------------
@@ -112,7 +113,7 @@ def report_summary_range(spark: SparkSession, data_dir: str, start_date=None, en
     """Stored summary rows of a date range."""
     t = SalesTables(spark, data_dir)
     if start_date is None or end_date is None:
-        start_date, end_date = recent_months(latest_summary_day(t), SUMMARY_RANGE_MONTHS)
+        start_date, end_date = recent_months(latest_summary_day(t) or dt.date.today(), SUMMARY_RANGE_MONTHS)
     return reports.report_summary_range(t.daily_sales_summary, start_date, end_date)
 
 
