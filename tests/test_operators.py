@@ -111,3 +111,13 @@ def test_scale_settings_size_shuffles_from_input(spark, small_dir):
     assert scale_settings(1)["spark.sql.shuffle.partitions"] == "200"
     assert scale_settings(10 * 2**40)["spark.sql.shuffle.partitions"] == str(10 * 2**40 // (256 * 2**20))
     assert input_bytes(spark, [small_dir + "/order_items.parquet"]) > 0
+
+
+def test_bounded_broadcasts_check_each_side(spark):
+    from tillroll.operators.dimensions import bounded_broadcasts
+
+    small, large = spark.range(3), spark.range(50)
+    out = bounded_broadcasts([small, large], max_rows=10)
+    joined = spark.range(100).join(out[0], "id").join(out[1], "id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 3 and "BroadcastHashJoin" in plan

@@ -25,6 +25,16 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return dim
 
 
+def bounded_broadcasts(dims: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
+    """``bounded_broadcast`` for several sides at once, checked by a single job."""
+    tagged = [d.limit(max_rows + 1).select(F.lit(i).alias("_side")) for i, d in enumerate(dims)]
+    stacked = tagged[0]
+    for t in tagged[1:]:
+        stacked = stacked.unionByName(t)
+    sizes = {r["_side"]: r["count"] for r in stacked.groupBy("_side").count().collect()}
+    return [F.broadcast(d) if sizes.get(i, 0) <= max_rows else d for i, d in enumerate(dims)]
+
+
 def attach_names(
     facts: DataFrame,
     branches: DataFrame,
@@ -35,8 +45,9 @@ def attach_names(
 
     Inner joins: facts whose ids match no dimension row, or are null, drop.
     """
-    branch_names = bounded_broadcast(branches.select("branch_id", "branch_name"), max_rows)
-    rep_names = bounded_broadcast(sales_reps.select("sales_rep_id", "rep_name"), max_rows)
+    branch_names, rep_names = bounded_broadcasts(
+        [branches.select("branch_id", "branch_name"), sales_reps.select("sales_rep_id", "rep_name")], max_rows
+    )
     return facts.join(branch_names, "branch_id", "inner").join(rep_names, "sales_rep_id", "inner")
 
 
@@ -47,6 +58,7 @@ def keep_known_keys(
     max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Keep facts whose branch_id is a branch and sales_rep_id a sales rep."""
-    branch_ids = bounded_broadcast(branches.select("branch_id").distinct(), max_rows)
-    rep_ids = bounded_broadcast(sales_reps.select("sales_rep_id").distinct(), max_rows)
+    branch_ids, rep_ids = bounded_broadcasts(
+        [branches.select("branch_id").distinct(), sales_reps.select("sales_rep_id").distinct()], max_rows
+    )
     return facts.join(branch_ids, "branch_id", "left_semi").join(rep_ids, "sales_rep_id", "left_semi")
