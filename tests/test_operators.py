@@ -22,7 +22,7 @@ from tillroll.operators.identity import assign_identity
 from tillroll.operators.lines import order_line_totals
 from tillroll.operators.merge import classify_keys
 from tillroll.operators.versions import current_orders
-from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS
+from tillroll.schemas import DAILY_SALES_SUMMARY, ORDER_ITEMS, SALES_ORDERS
 
 T0 = dt.datetime(2024, 5, 1, 12, 0)
 T1 = dt.datetime(2024, 5, 2, 12, 0)
@@ -121,3 +121,26 @@ def test_bounded_broadcasts_check_each_side(spark):
     joined = spark.range(100).join(out[0], "id").join(out[1], "id")
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == 3 and "BroadcastHashJoin" in plan
+
+
+def test_command_line_refresh_writes_the_summary(spark, workspace, tmp_path):
+    import edge
+
+    from tillroll.__main__ import main
+    from tillroll.plans.summary import SummaryTable
+
+    folder = tmp_path / "tables"
+    tables = {"branches": edge.branches(spark), "sales_reps": edge.sales_reps(spark),
+              "customers": edge.customers(spark), "sales_orders": edge.sales_orders(spark),
+              "order_items": edge.order_items(spark),
+              "daily_sales_summary": spark.createDataFrame([], DAILY_SALES_SUMMARY)}
+    for name, df in tables.items():
+        df.write.parquet(str(folder / f"{name}.parquet"))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")}
+    try:
+        name = workspace.table("cli_summary")
+        assert main(["refresh", "2024-08-01", "2024-08-31", "--data", str(folder), "--table", name]) == 0
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sorted(r.summary_id for r in SummaryTable(spark, name).read().collect()) == [1, 2, 3, 4]
