@@ -146,6 +146,25 @@ def summary_refresh(spark: SparkSession, data_dir: str, start_date=None, end_dat
     return table.read()
 
 
+def summary_refresh_as_of_load(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Range refresh stamped with the newest order load time instead of the wall clock.
+
+    A scheduled refresh that runs right after a load can use the load time as
+    its run time; the whole result, ``refreshed_at`` included, then depends on
+    the data alone.
+    """
+    t = SalesTables(spark, data_dir)
+    if start_date is None or end_date is None:
+        start_date, end_date = order_range(t)
+    summary.check_bounds(start_date, end_date)
+    run_time = latest_order_load(t)
+    table = stored_summary(spark, t)
+    summary.refresh_summary(
+        table, t.sales_orders, t.order_items, t.branches, t.sales_reps, start_date, end_date, run_time
+    )
+    return table.read()
+
+
 def summary_create_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create-if-missing over a copy of the stored summary: the table exists, so its rows are returned."""
     t = SalesTables(spark, data_dir)
