@@ -235,8 +235,8 @@ def screen_orders(
 ) -> tuple[DataFrame, DataFrame]:
     """Split an order batch into (accepted, rejected).
 
-    A row is rejected for a null required column, an over-long status or an
-    unknown customer, rep or branch. Among the other rows, exact repeats keep
+    A row is rejected for a null required column or order id, an over-long
+    status or an unknown customer, rep or branch. Among the other rows, exact repeats keep
     one copy and each order keeps its latest version; older versions are
     'superseded', and differing rows tied on the latest time are all
     'tied_latest_version'. Rejected rows carry an array of reasons.
@@ -250,6 +250,7 @@ def screen_orders(
     ):
         flagged = _missing_flag(flagged, column, parent, key)
     reasons = _reasons(
+        (F.col("order_id").isNull(), "not_null:order_id"),
         *[(F.col(c).isNull(), f"not_null:{c}") for c in ORDER_REQUIRED],
         (F.char_length("status") > STATUS_LIMIT, "too_long:status"),
         *[(F.col(f"_missing_{c}").isNotNull(), f"foreign_key:{c}") for c, _ in ORDER_REFERENCES],
@@ -278,8 +279,8 @@ def screen_orders(
 def screen_order_items(batch: DataFrame, accepted_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split an order-line batch into (accepted, rejected), given the accepted orders.
 
-    A line is rejected for a null required column, an over-long product name
-    or an order that was not accepted. Among the other lines, exact repeats
+    A line is rejected for a null required column or line id, an over-long
+    product name or an order that was not accepted. Among the other lines, exact repeats
     keep one copy; an order_item_id carried by differing rows is rejected in
     all of them ('conflicting_copies'). Accepted lines carry their line_total.
     """
@@ -287,6 +288,7 @@ def screen_order_items(batch: DataFrame, accepted_orders: DataFrame) -> tuple[Da
     orders = accepted_orders.select(F.col("order_id").alias("_order"), F.lit(True).alias("_known")).distinct()
     flagged = batch.select(*cols).join(orders, F.col("order_id") == F.col("_order"), "left")
     reasons = _reasons(
+        (F.col("order_item_id").isNull(), "not_null:order_item_id"),
         *[(F.col(c).isNull(), f"not_null:{c}") for c in ITEM_REQUIRED],
         (F.char_length("product_name") > PRODUCT_NAME_LIMIT, "too_long:product_name"),
         (F.col("order_id").isNotNull() & F.col("_known").isNull(), "unknown_order"),
