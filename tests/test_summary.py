@@ -232,3 +232,19 @@ def test_refreshed_summary_report_equals_raw_report_for_unique_names(spark, tabl
     from_summary = reports.report_summary(table.read(), reps, branches, midnight).collect()
     assert sorted(tuple(r)[:6] for r in raw) == sorted(tuple(r)[:6] for r in from_summary)
     assert len(raw) == 6
+
+
+def test_staleness_audit_names_extra_stale_and_missing_keys(spark, table):
+    from tillroll.plans import audits
+
+    refresh(spark, table, "2024-02-01", "2024-09-30", T1)
+    changed = edge.sales_orders(spark, CHANGES)
+    got = audits.summary_staleness_audit(table.read(), changed, edge.order_items(spark), edge.branches(spark),
+                                         edge.sales_reps(spark), "2024-08-29", "2024-08-30").collect()
+    issues = {(r.report_date, r.branch_id, r.sales_rep_id): (r.issue, r.summary_id, r.fresh_total_orders,
+                                                            r.fresh_gross_sales) for r in got}
+    assert issues == {
+        (D(2024, 8, 29), 1, 3): ("extra", 4, None, None),
+        (D(2024, 8, 30), 1, 1): ("stale", 5, 3, Decimal("115.50")),
+        (D(2024, 8, 30), 2, 3): ("missing", None, 1, Decimal("50.00")),
+    }
