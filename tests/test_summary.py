@@ -248,3 +248,19 @@ def test_staleness_audit_names_extra_stale_and_missing_keys(spark, table):
         (D(2024, 8, 30), 1, 1): ("stale", 5, 3, Decimal("115.50")),
         (D(2024, 8, 30), 2, 3): ("missing", None, 1, Decimal("50.00")),
     }
+
+
+def test_late_load_dates_count_rows_loaded_after_the_refresh(spark, table):
+    from tillroll.plans import audits
+
+    refresh(spark, table, "2024-02-01", "2024-09-30", T1)
+    late = dt.datetime(2024, 10, 5)
+    # A late line of order 12, a late version of order 4 and a late line of a missing order, made up for the test.
+    items = edge.order_items(spark, [(60, 12, "Late", 1, Decimal("1.00"), late),
+                                     (61, 999, "Orphan", 1, Decimal("1.00"), late)])
+    orders = edge.sales_orders(spark).unionByName(spark.createDataFrame(
+        [(4, 1, 3, 1, edge.ts("2024-08-29 00:00:00"), "Cancelled", Decimal("999.00"), late)],
+        edge.sales_orders(spark).schema))
+    got = {r.report_date: (r.last_refreshed_at, r.late_order_rows, r.late_item_rows)
+           for r in audits.late_load_dates(table.read(), orders, items).collect()}
+    assert got == {D(2024, 8, 5): (T1, 0, 1), D(2024, 8, 29): (T1, 1, 0)}
