@@ -127,3 +127,17 @@ def test_reset_empties_tables(spark, workspace):
     edge.sales_orders(spark).write.saveAsTable(names["orders"])
     got = {r.table_name: r.row_count for r in loads.reset_tables(spark, names, HIGH_WATER_MARK).collect()}
     assert got == {t: 0 for t in loads.STORED_TABLES}
+
+
+def test_order_audits_on_edge_cases(spark):
+    from tillroll.plans import audits
+
+    orders, items = edge.sales_orders(spark), edge.order_items(spark)
+    assert [(r.order_id, r.status) for r in audits.orders_without_items(orders, items).collect()] == [
+        (6, "Completed")]
+    reconcile = {r.order_id: (r.lines_total, r.difference) for r in
+                 audits.order_total_reconcile(orders, items).collect()}
+    assert len(reconcile) == 11 and reconcile[1] == (Decimal("25.50"), Decimal("973.50"))
+    statuses = {r.status: (r.row_count, r.counted) for r in audits.status_audit(orders).collect()}
+    assert statuses == {"Completed": (8, True), "Pending": (2, True), "Cancelled": (1, False),
+                        "Refunded": (1, False)}
