@@ -141,3 +141,30 @@ def test_order_audits_on_edge_cases(spark):
     statuses = {r.status: (r.row_count, r.counted) for r in audits.status_audit(orders).collect()}
     assert statuses == {"Completed": (8, True), "Pending": (2, True), "Cancelled": (1, False),
                         "Refunded": (1, False)}
+
+
+def test_table_checks_over_a_folder_with_injected_faults(spark, tmp_path):
+    from tillroll.plans import checks as table_checks
+    from tillroll.schemas import DAILY_SALES_SUMMARY
+    from tillroll.sources.tables import SalesTables
+
+    stamp = dt.datetime(2024, 10, 1)
+    # Two summary rows sharing a key, and a line of a missing order, made up for the test.
+    summary = spark.createDataFrame([
+        (1, dt.date(2024, 8, 30), 1, 1, 1, 1, Decimal("1.00"), stamp),
+        (2, dt.date(2024, 8, 30), 1, 1, 1, 1, Decimal("1.00"), stamp),
+    ], DAILY_SALES_SUMMARY)
+    tables = {"branches": edge.branches(spark), "sales_reps": edge.sales_reps(spark),
+              "customers": edge.customers(spark), "sales_orders": bad_orders(spark),
+              "order_items": edge.order_items(spark, [(99, 99, "Orphan", 1, Decimal("1.00"), LOADED)]),
+              "daily_sales_summary": summary}
+    for name, df in tables.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    t = SalesTables(spark, str(tmp_path))
+    assert [tuple(r) for r in table_checks.check_not_null(t).collect()] == [("sales_orders", "status", 1)]
+    assert [tuple(r) for r in table_checks.check_primary_key(t).collect()] == [("sales_orders", 1, 2)]
+    assert [tuple(r)[3] for r in table_checks.check_unique_summary_key(t).collect()] == [2]
+    assert sorted(tuple(r) for r in table_checks.check_foreign_keys(t).collect()) == [
+        ("order_items", "order_id", 99, 1), ("sales_orders", "sales_rep_id", 9, 1)]
+    assert [tuple(r) for r in table_checks.check_type_bounds(t).collect()] == [
+        ("sales_orders", "status", 22, 31, 1)]
