@@ -28,3 +28,9 @@ def test_audit_is_empty_after_refresh_and_rerun_only_restamps(spark, request, wo
     assert sorted(tuple(r)[:7] for r in table.read().collect()) == first
     ids = [r.summary_id for r in table.read().collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_day_layout_refresh_job_equals_the_checked_load_time_refresh(spark, small_dir):
+    by_day = sorted(tuple(r)[:7] for r in jobs.summary_refresh(spark, small_dir).collect())
+    by_month = sorted(tuple(r)[:7] for r in jobs.summary_refresh_as_of_load(spark, small_dir).collect())
+    assert by_day == by_month and len(by_day) > 0
