@@ -168,3 +168,14 @@ def test_table_checks_over_a_folder_with_injected_faults(spark, tmp_path):
         ("order_items", "order_id", 99, 1), ("sales_orders", "sales_rep_id", 9, 1)]
     assert [tuple(r) for r in table_checks.check_type_bounds(t).collect()] == [
         ("sales_orders", "status", 22, 31, 1)]
+
+
+def test_dimension_load_flags_long_names_and_repeated_keys(spark, workspace):
+    names = {t: workspace.table(t) for t in ("branches", "sales_reps", "customers")}
+    # A 101-character branch name and a repeated branch id, made up for the test.
+    branches = edge.branches(spark).unionByName(spark.createDataFrame(
+        [(3, "B" * 101, None, LOADED), (3, "Third", None, LOADED)], edge.branches(spark).schema))
+    got = sorted(tuple(r) for r in loads.load_dimensions(
+        spark, names, branches, edge.sales_reps(spark), edge.customers(spark)).collect())
+    assert got == [("branches", "duplicate_key", "branch_id", 3, 2), ("branches", "too_long", "branch_name", 3, 1)]
+    assert not catalog.table_exists(spark, names["branches"])
