@@ -264,3 +264,12 @@ def test_late_load_dates_count_rows_loaded_after_the_refresh(spark, table):
     got = {r.report_date: (r.last_refreshed_at, r.late_order_rows, r.late_item_rows)
            for r in audits.late_load_dates(table.read(), orders, items).collect()}
     assert got == {D(2024, 8, 5): (T1, 0, 1), D(2024, 8, 29): (T1, 1, 0)}
+
+
+def test_create_if_absent_makes_an_empty_typed_table(spark, workspace):
+    from tillroll.schemas import DAILY_SALES_SUMMARY
+
+    fresh = SummaryTable(spark, workspace.table("fresh_summary"))
+    assert fresh.create_if_absent() and not fresh.create_if_absent()
+    assert fresh.read().count() == 0 and fresh.read().schema == DAILY_SALES_SUMMARY
+    assert fresh.high_water_mark() == 0
