@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.blocks import document_blocks, packed, spread
+
 CONTEXT = 4
 SMOOTHING = 0.02
 CHUNK_BYTES = 1 << 21
@@ -81,24 +83,14 @@ def losses(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Per document its losses under both models and their difference; `targets` holds the target doc_ids."""
-    blocks = 2 * docs.rdd.getNumPartitions()
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
+    blocks, block = document_blocks(docs)
     blocked = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), block)
     chosen = targets.select(F.col("doc_id").cast("long"), block)
 
     def count(key: tuple, texts: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         grams, target, background = count_grams(texts["text"].tolist(), texts["doc_id"].isin(wanted["doc_id"]).to_numpy())
-        bucket = (grams >> np.uint64(8)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
-        bucket = (bucket % np.uint64(blocks)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(blocks + 1))
-        rows = []
-        for n in range(blocks):
-            some = order[cuts[n] : cuts[n + 1]]
-            if len(some):
-                parts = [grams[some], target[some].astype("<u4"), background[some].astype("<u4")]
-                rows.append((n, key[0], *(x.tobytes() for x in parts)))
-        return pd.DataFrame(rows, columns=["bucket", "block", "grams", "target", "background"])
+        contexts = spread(grams >> np.uint64(8), blocks)
+        return packed(key[0], contexts, blocks, grams=grams, target=target.astype("<u4"), background=background.astype("<u4"))
 
     def estimate(parts: pd.DataFrame) -> pd.DataFrame:
         read = lambda column, kind: [np.frombuffer(x, kind) for x in parts[column]]
