@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import edge
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans import summary
 from tillroll.plans.summary import SummaryTable
@@ -33,12 +34,24 @@ def test_backfill_equals_one_refresh_and_resumes(spark, workspace):
     whole = make(spark, workspace, "whole")
     summary.refresh_summary(whole, orders, items, *dims(spark), "2024-02-01", "2024-09-30", run_time=T1)
     pieces = make(spark, workspace, "pieces")
-    first = summary.backfill_summary(pieces, orders, items, *dims(spark), "2024-02-01", "2024-09-30", max_months=3)
-    assert first == [dt.date(2024, 2, 1), dt.date(2024, 3, 1), dt.date(2024, 4, 1)]
+    refresh, done = pieces.refresh_scope, []
+
+    def stops_in_may(source, piece, run_time):
+        if len(done) == 3:
+            raise RuntimeError("stopped")
+        refresh(source, piece, run_time)
+        done.append(piece)
+
+    pieces.refresh_scope = stops_in_may
+    with pytest.raises(RuntimeError, match="stopped"):
+        summary.backfill_summary(pieces, orders, items, *dims(spark), "2024-02-01", "2024-09-30")
+    pieces.refresh_scope = refresh
     rest = summary.backfill_summary(pieces, orders, items, *dims(spark), "2024-02-01", "2024-09-30")
     assert rest[0] == dt.date(2024, 5, 1) and rest[-1] == dt.date(2024, 9, 1)
     assert keys_and_measures(pieces) == keys_and_measures(whole)
-    assert summary.backfill_summary(pieces, orders, items, *dims(spark), "2024-02-01", "2024-09-30") == []
+    cancelled = orders.withColumn("status", F.lit("Cancelled"))
+    again = summary.backfill_summary(pieces, cancelled, items, *dims(spark), "2024-02-01", "2024-09-30")
+    assert len(again) == 8 and keys_and_measures(pieces) != keys_and_measures(whole)
 
 
 def test_backfill_checks_bounds(spark, workspace):

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import audits, checks, generate, layouts, loads, reports, runs, summary
+from tillroll.plans import audits, checks, generate, layouts, loads, reports, runs, summary, trends
 from tillroll.plans.summary import SummaryTable
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS, SALES_REPS
 from tillroll.sources import catalog
@@ -70,6 +70,19 @@ def order_range(tables: SalesTables) -> tuple[dt.date, dt.date]:
     return recent_months(latest_order_day(tables) or dt.date.today(), RANGE_MONTHS)
 
 
+def given_range(start_date, end_date, default) -> tuple[dt.date, dt.date]:
+    """The caller's checked bounds, or `default()` when neither is given; one missing bound is an error."""
+    if start_date is None and end_date is None:
+        start_date, end_date = default()
+    return summary.check_bounds(start_date, end_date)
+
+
+def every_order_month(tables: SalesTables) -> tuple[dt.date, dt.date]:
+    """From the first to the last order date (today when there are no orders)."""
+    first = _scalar(tables.sales_orders.agg(F.to_date(F.min("order_date"))))
+    return first or dt.date.today(), latest_order_day(tables) or dt.date.today()
+
+
 # Reports -------------------------------------------------------------------
 
 
@@ -97,8 +110,7 @@ def report_raw_collated(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 def summary_aggregate(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Daily measures per branch id and rep id for a date range."""
     t = SalesTables(spark, data_dir)
-    if start_date is None or end_date is None:
-        start_date, end_date = order_range(t)
+    start_date, end_date = given_range(start_date, end_date, lambda: order_range(t))
     return reports.summary_aggregate(t.sales_orders, t.order_items, start_date, end_date)
 
 
@@ -112,8 +124,8 @@ def report_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 def report_summary_range(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Stored summary rows of a date range."""
     t = SalesTables(spark, data_dir)
-    if start_date is None or end_date is None:
-        start_date, end_date = recent_months(latest_summary_day(t) or dt.date.today(), SUMMARY_RANGE_MONTHS)
+    newest = lambda: recent_months(latest_summary_day(t) or dt.date.today(), SUMMARY_RANGE_MONTHS)
+    start_date, end_date = given_range(start_date, end_date, newest)
     return reports.report_summary_range(t.daily_sales_summary, start_date, end_date)
 
 
@@ -138,9 +150,7 @@ def summary_refresh(spark: SparkSession, data_dir: str, start_date=None, end_dat
     lose their partitions.
     """
     t = SalesTables(spark, data_dir)
-    if start_date is None or end_date is None:
-        start_date, end_date = order_range(t)
-    summary.check_bounds(start_date, end_date)
+    start_date, end_date = given_range(start_date, end_date, lambda: order_range(t))
     table = stored_summary(spark, t, by_day=True)
     summary.refresh_summary(table, t.sales_orders, t.order_items, t.branches, t.sales_reps, start_date, end_date)
     return table.read()
@@ -154,9 +164,7 @@ def summary_refresh_as_of_load(spark: SparkSession, data_dir: str, start_date=No
     the data alone.
     """
     t = SalesTables(spark, data_dir)
-    if start_date is None or end_date is None:
-        start_date, end_date = order_range(t)
-    summary.check_bounds(start_date, end_date)
+    start_date, end_date = given_range(start_date, end_date, lambda: order_range(t))
     run_time = latest_order_load(t)
     table = stored_summary(spark, t)
     summary.refresh_summary(
@@ -186,7 +194,7 @@ def summary_refresh_trailing(spark: SparkSession, data_dir: str, as_of=None, day
     """Refresh the most recent `days` days up to `as_of` (default: the newest order time)."""
     t = SalesTables(spark, data_dir)
     if as_of is None:
-        as_of = _scalar(t.sales_orders.agg(F.max("order_date")))
+        as_of = _scalar(t.sales_orders.agg(F.max("order_date"))) or dt.datetime.now()
     summary.trailing_range(as_of, days)
     table = stored_summary(spark, t)
     summary.refresh_trailing(table, t.sales_orders, t.order_items, t.branches, t.sales_reps, days, as_of)
@@ -249,8 +257,7 @@ def status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_staleness_audit(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Missing, extra and stale summary rows of a date range."""
     t = SalesTables(spark, data_dir)
-    if start_date is None or end_date is None:
-        start_date, end_date = order_range(t)
+    start_date, end_date = given_range(start_date, end_date, lambda: order_range(t))
     return audits.summary_staleness_audit(
         t.daily_sales_summary, t.sales_orders, t.order_items, t.branches, t.sales_reps, start_date, end_date
     )
@@ -262,6 +269,21 @@ def late_load_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_load_dates(t.daily_sales_summary, t.sales_orders, t.order_items)
 
 
+# Trends ----------------------------------------------------------------------
+
+
+def product_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's orders, units and sales per branch and month, ranked by sales."""
+    t = SalesTables(spark, data_dir)
+    return trends.product_sales_monthly(t.sales_orders, t.order_items)
+
+
+def customer_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again, month by month."""
+    t = SalesTables(spark, data_dir)
+    return trends.customer_retention_monthly(t.sales_orders, t.order_items, t.customers)
+
+
 # Loads -----------------------------------------------------------------------
 
 
@@ -270,6 +292,13 @@ def _load_now(tables: SalesTables) -> dt.datetime:
     return latest_order_load(tables) + dt.timedelta(seconds=1)
 
 
+def _as_delivered(tables: SalesTables, data_dir: str, name: str) -> DataFrame:
+    """A table without the load time that its declared schema adds when the file has none."""
+    delivered = tables.spark.read.parquet(table_path(data_dir, name)).columns
+    rows = tables.table(name)
+    return rows if "created_at" in delivered else rows.drop("created_at")
+
+
 def _stored_table(spark: SparkSession, workspace: Workspace, table: str) -> str:
     schema, partition_by = loads.STORED_TABLES[table]
     name = workspace.table(table)
@@ -282,7 +311,8 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = SalesTables(spark, data_dir)
     ws = Workspace.create(spark)
     names = {name: ws.table(name) for name in ("branches", "sales_reps", "customers")}
-    return loads.load_dimensions(spark, names, t.branches, t.sales_reps, t.customers, _load_now(t))
+    rows = [_as_delivered(t, data_dir, name) for name in ("branches", "sales_reps", "customers")]
+    return loads.load_dimensions(spark, names, *rows, _load_now(t))
 
 
 def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,14 +352,9 @@ def load_order_items_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the folder's six tables into a workspace, then reset them to empty typed tables."""
-    t = SalesTables(spark, data_dir)
+    """Reset the six tables of a workspace to empty typed tables."""
     ws = Workspace.create(spark)
     names = {name: ws.table(name) for name in loads.STORED_TABLES}
-    for name, source in (("customers", "customers"), ("branches", "branches"), ("sales_reps", "sales_reps"),
-                         ("orders", "sales_orders"), ("order_items", "order_items")):
-        t.table(source).write.format("parquet").saveAsTable(names[name])
-    stored_summary(spark, t, ws)
     return loads.reset_tables(spark, names, summary.HIGH_WATER_MARK)
 
 
@@ -400,11 +425,8 @@ def generate_order_items(spark: SparkSession, data_dir: str, seed: int = 42) ->
 
 
 def seed_and_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seed-refresh-report walk-through, seeding at least 20,000 orders and as many
-    as the folder's order rows (the row counts are the same for any such size)."""
-    t = SalesTables(spark, data_dir)
-    n = max(20000, t.sales_orders.count())
-    return runs.seed_and_report_run(spark, Workspace.create(spark), orders=n)
+    """The seed-refresh-report walk-through with 20,000 seeded orders; reads nothing from the folder."""
+    return runs.seed_and_report_run(spark, Workspace.create(spark), orders=20000)
 
 
 # Incremental, resumable and continuous refresh --------------------------------
@@ -421,8 +443,8 @@ def summary_refresh_changed_dates(spark: SparkSession, data_dir: str, watermark=
 def summary_backfill_resumable(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Backfill a copy of the stored summary month by month over a date range."""
     t = SalesTables(spark, data_dir)
-    if start_date is None or end_date is None:
-        start_date, end_date = order_range(t)
+    if start_date is None and end_date is None:
+        start_date, end_date = every_order_month(t)
     summary.check_bounds(start_date, end_date)
     table = stored_summary(spark, t)
     summary.backfill_summary(table, t.sales_orders, t.order_items, t.branches, t.sales_reps, start_date, end_date)

@@ -1,6 +1,6 @@
 """Read-optimised layouts of the sales tables.
 
-Each job rewrites a table so that a frequent access path reads less:
+Each job rewrites a table, replacing the layout of an earlier run, so that a frequent access path reads less:
 
 - orders partitioned by order month and sorted by date and status, with a
   stored order day, for date-range and status filters;
@@ -25,6 +25,7 @@ from tillroll.functions.expressions import DateLike, date_value, line_total, mon
 from tillroll.operators.versions import current_orders
 from tillroll.plans.summary import SummaryTable
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS, SALES_REPS
+from tillroll.sources.catalog import rewrite_partitions, rewrite_table
 
 # Default bucket count of the order_id layouts; size it so one bucket's file
 # stays around a few hundred MB at the target scale.
@@ -42,13 +43,8 @@ def layout_orders_by_date(spark: SparkSession, name: str, sales_orders: DataFram
     )
     # Range partitioning on (month, order time) splits a large month over many
     # tasks and gives each file a narrow, disjoint date range.
-    (
-        rows.repartitionByRange("order_month", "order_date")
-        .sortWithinPartitions("order_month", *ORDER_LAYOUT_SORT)
-        .write.format("parquet")
-        .partitionBy("order_month")
-        .saveAsTable(name)
-    )
+    laid = rows.repartitionByRange("order_month", "order_date").sortWithinPartitions("order_month", *ORDER_LAYOUT_SORT)
+    rewrite_partitions(spark, name, laid, "order_month")
 
 
 def read_orders_by_date(spark: SparkSession, name: str, start: DateLike, end: DateLike) -> DataFrame:
@@ -60,19 +56,25 @@ def read_orders_by_date(spark: SparkSession, name: str, start: DateLike, end: Da
     ).drop("order_month")
 
 
+def write_buckets(spark: SparkSession, name: str, rows: DataFrame, buckets: int) -> None:
+    """Write `rows` bucketed and sorted by order_id, one file per bucket."""
+    writer = rows.repartition(buckets, "order_id").write.format("parquet")
+    rewrite_table(spark, name, writer.bucketBy(buckets, "order_id").sortBy("order_id").saveAsTable)
+
+
 def layout_items_by_order(
     spark: SparkSession, name: str, order_items: DataFrame, buckets: int = DEFAULT_BUCKETS
 ) -> None:
     """Write every order line (repeats kept) with line_total, bucketed and sorted by order_id."""
     rows = order_items.select(*ORDER_ITEMS.fieldNames(), line_total().alias("line_total"))
-    rows.write.format("parquet").bucketBy(buckets, "order_id").sortBy("order_id").saveAsTable(name)
+    write_buckets(spark, name, rows, buckets)
 
 
 def layout_orders_by_id(
     spark: SparkSession, name: str, sales_orders: DataFrame, buckets: int = DEFAULT_BUCKETS
 ) -> None:
     """Write the order feed bucketed and sorted by order_id, to pair with the bucketed lines."""
-    sales_orders.write.format("parquet").bucketBy(buckets, "order_id").sortBy("order_id").saveAsTable(name)
+    write_buckets(spark, name, sales_orders, buckets)
 
 
 def layout_items_by_order_month(
@@ -90,13 +92,8 @@ def layout_items_by_order_month(
     rows = order_items.select(*ORDER_ITEMS.fieldNames()).join(months, "order_id", "left").select(
         *ORDER_ITEMS.fieldNames(), "order_month"
     )
-    (
-        rows.repartitionByRange("order_month", "order_id")
-        .sortWithinPartitions("order_month", "order_id")
-        .write.format("parquet")
-        .partitionBy("order_month")
-        .saveAsTable(name)
-    )
+    laid = rows.repartitionByRange("order_month", "order_id").sortWithinPartitions("order_month", "order_id")
+    rewrite_partitions(spark, name, laid, "order_month")
 
 
 def read_items_for_months(spark: SparkSession, name: str, start: DateLike, end: DateLike) -> DataFrame:
@@ -107,13 +104,9 @@ def read_items_for_months(spark: SparkSession, name: str, start: DateLike, end:
 
 def layout_reps_by_branch(spark: SparkSession, name: str, sales_reps: DataFrame) -> None:
     """Write the sales reps range-partitioned and sorted by home branch."""
-    (
-        sales_reps.select(*SALES_REPS.fieldNames())
-        .repartitionByRange("branch_id")
-        .sortWithinPartitions("branch_id", "sales_rep_id")
-        .write.format("parquet")
-        .saveAsTable(name)
-    )
+    rows = sales_reps.select(*SALES_REPS.fieldNames())
+    laid = rows.repartitionByRange("branch_id").sortWithinPartitions("branch_id", "sales_rep_id")
+    rewrite_table(spark, name, laid.write.format("parquet").saveAsTable)
 
 
 def layout_summary_by_date(spark: SparkSession, name: str, summary: DataFrame) -> SummaryTable:

@@ -66,11 +66,16 @@ STORED_TABLES = {
 }
 
 
-def with_load_time(rows: DataFrame, schema, now: dt.datetime) -> DataFrame:
-    """Rows in the declared columns; an omitted created_at is filled with the load time."""
+def with_load_time(rows: DataFrame, schema, now: dt.datetime, fill_nulls: bool = False) -> DataFrame:
+    """Rows in the declared columns; an omitted created_at is filled with the load time.
+
+    With `fill_nulls`, so are single missing values of it.
+    """
     cols = []
     for f in schema.fields:
-        if f.name in rows.columns:
+        if fill_nulls and f.name == "created_at" and f.name in rows.columns:
+            cols.append(F.coalesce(F.col(f.name).cast(f.dataType), timestamp_value(now)).alias(f.name))
+        elif f.name in rows.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         elif f.name == "created_at":
             cols.append(timestamp_value(now).alias("created_at"))
@@ -170,7 +175,7 @@ def load_orders(
     now: dt.datetime | None = None,
 ) -> DataFrame:
     """Append an order batch to `target` only if it breaks no constraint; return the violations."""
-    batch = with_load_time(batch, SALES_ORDERS, now or dt.datetime.now())
+    batch = with_load_time(batch, SALES_ORDERS, now or dt.datetime.now(), fill_nulls=True)
     stored = spark.table(target).select("order_id")
     violations = materialize(order_violations(batch, customers, sales_reps, branches, stored))
     if violations.isEmpty():
@@ -311,6 +316,22 @@ def quarantine(spark: SparkSession, name: str, rejected: DataFrame, batch_id: st
     catalog.replace_partitions(spark, name, rows, "batch_id", [batch_id], spread_key=rows.columns[0])
 
 
+def split_outdated(spark: SparkSession, target: str, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted orders that are current, and those that a stored version supersedes (with the reason).
+
+    The later created_at wins, stored or incoming, so batches may come in any
+    order and more than once. On equal times the stored version stays.
+    """
+    cols = SALES_ORDERS.fieldNames()
+    stored = spark.table(target).select(F.col("order_id").alias("_id"), F.struct(*cols).alias("_stored"))
+    both = accepted.join(stored, F.col("order_id") == F.col("_id"), "left")
+    newer = F.coalesce(F.col("_stored.created_at") > F.col("created_at"), F.lit(False))
+    tied = F.coalesce(F.col("_stored.created_at") == F.col("created_at"), F.lit(False))
+    outdated = newer | (tied & ~F.col("_stored").eqNullSafe(F.struct(*cols)))
+    reasons = F.array(F.lit("superseded")).alias("reasons")
+    return both.where(~outdated).select(*accepted.columns), both.where(outdated).select(*cols, reasons)
+
+
 def upsert_orders(spark: SparkSession, target: str, accepted: DataFrame) -> None:
     """Write accepted orders into the month-partitioned orders table, replacing older versions.
 
@@ -352,7 +373,9 @@ def load_orders_quarantine(
 ) -> DataFrame:
     """Load an order batch with quarantine; returns the accepted rows."""
     accepted, rejected = screen_orders(batch, customers, sales_reps, branches)
-    accepted = materialize(accepted)
+    accepted, outdated = split_outdated(spark, orders_table, accepted)
+    accepted, outdated = materialize(accepted), materialize(outdated)
+    rejected = rejected.unionByName(outdated)
     upsert_orders(spark, orders_table, accepted)
     quarantine(spark, quarantine_table, rejected, batch_id)
     return accepted

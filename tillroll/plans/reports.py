@@ -53,7 +53,7 @@ def report_order(*extra: str) -> list[Column]:
     return [F.desc_nulls_last("report_date"), F.desc_nulls_last("gross_sales")] + [F.asc(c) for c in extra]
 
 
-# Largest set of order ids that narrows the feeds by a broadcast semi-join.
+# Largest set of order ids that is broadcast; larger sets narrow the feeds by a shuffled semi-join.
 NARROW_ORDER_ID_LIMIT = 5_000_000
 
 
@@ -63,15 +63,14 @@ def orders_touching(
     """The order and line rows that can matter for orders whose current version satisfies `keep`.
 
     Such an order has at least one row satisfying `keep`, so every version and
-    line of the orders with a matching row is kept, and nothing else. When
-    those ids are provably few (at most `max_ids`), both feeds are narrowed by
-    a broadcast semi-join before any shuffle; otherwise they are returned
-    whole. The test on raw rows reaches the Parquet scan as a pushed filter.
+    line of the orders with a matching row is kept, and nothing else. Both
+    feeds are always narrowed by a semi-join with those ids. It is a broadcast
+    join when they are provably few (at most `max_ids`); otherwise the shuffle
+    by order_id also serves the aggregation that follows. The test on raw rows reaches the Parquet scan as a pushed filter.
     """
     ids = materialize(sales_orders.where(keep).select("order_id").distinct())
-    if ids.limit(max_ids + 1).count() > max_ids:
-        return sales_orders, order_items
-    ids = F.broadcast(ids)
+    if ids.limit(max_ids + 1).count() <= max_ids:
+        ids = F.broadcast(ids)
     return sales_orders.join(ids, "order_id", "left_semi"), order_items.join(ids, "order_id", "left_semi")
 
 

@@ -575,7 +575,6 @@ def backfill_summary(
     sales_reps: DataFrame,
     start_date: DateLike | None,
     end_date: DateLike | None,
-    max_months: int | None = None,
 ) -> list[dt.date]:
     """Refresh [start_date, end_date] one calendar month at a time, resumably.
 
@@ -583,7 +582,8 @@ def backfill_summary(
     published, so a run stopped part-way and started again with the same
     bounds skips finished months. Per-order facts for the whole range are
     computed once and checkpointed; each month then aggregates its own slice.
-    `max_months` bounds the months done by one call. Returns the months done.
+    When the last month is done the record is cleared, so the next backfill of
+    the same range starts anew. Returns the months done.
     """
     start, end = check_bounds(start_date, end_date)
     table.create_if_absent()
@@ -591,10 +591,6 @@ def backfill_summary(
     key = backfill_key(start, end)
     done = set(filter(None, (table.get_property(key) or "").split(",")))
     todo = [(a, b) for a, b in month_pieces(start, end) if str(a) not in done]
-    if max_months is not None:
-        todo = todo[:max_months]
-    if not todo:
-        return []
     facts = materialize(order_sales_facts(sales_orders, order_items, DateScope.between(start, end)))
     finished = []
     for a, b in todo:
@@ -604,4 +600,5 @@ def backfill_summary(
         done.add(str(a))
         table.set_property(key, ",".join(sorted(done)))
         finished.append(a)
+    table.set_property(key, "")
     return finished

@@ -8,13 +8,20 @@ partition overwrite) and touched partitions that are now empty are dropped.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# How the catalog lists the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Marks staged tables of a joint replacement that may be swapped in.
+SWAP_READY = "tillroll.swap.ready"
+
+
 def ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -94,21 +101,22 @@ def publish_staged(
 ) -> None:
     """Swap the staged partitions into `name` and drop the staging table.
 
-    Staged partition values overwrite theirs (all partitions when
-    `everything`); partitions for which `touched(value)` holds that have no
-    staged rows are dropped. Every step is idempotent, so a stopped publish can
+    Staged partition values overwrite theirs; after that, partitions for which
+    `touched(value)` holds (all when `everything`) that have no staged rows are
+    dropped. A write that fails leaves every old partition in place. Every step is idempotent, so a stopped publish can
     simply be run again.
     """
     staging = staging_name(name)
     columns = table_columns(spark, name)
-    writer = overwriting_session(spark, "static" if everything else "dynamic")
+    writer = overwriting_session(spark, "dynamic")
     writer.table(staging).select(*columns).write.insertInto(name, overwrite=True)
     # The caller's session may hold a file listing of the table from before.
     spark.catalog.refreshTable(name.replace("`", ""))
     staged = set(partition_values(spark, staging))
     for value in partition_values(spark, name):
         if (everything or touched(value)) and value not in staged:
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{partition_by}` = '{value}')")
+            literal = "null" if value == NULL_PARTITION else f"'{value}'"
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{partition_by}` = {literal})")
     spark.sql(f"DROP TABLE {staging}")
 
 
@@ -132,8 +140,38 @@ def replace_partitions(
     publish_staged(spark, name, partition_by, touched.__contains__)
 
 
+def rewrite_table(spark: SparkSession, name: str, write: Callable[[str], None]) -> None:
+    """Make `name` the table that `write` saves under the name it is given; an old one stays until then."""
+    staging = staging_name(name)
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    write(staging)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+
+
+def rewrite_partitions(spark: SparkSession, name: str, rows: DataFrame, partition_by: str) -> None:
+    """Make `name` hold exactly `rows`, distributed as given; an old table keeps its rows until all are staged."""
+    if table_exists(spark, name):
+        stage_partitions(spark, name, rows, partition_by)
+        publish_staged(spark, name, partition_by, lambda value: True, everything=True)
+    else:
+        rows.write.format("parquet").partitionBy(partition_by).saveAsTable(name)
+
+
+def finish_swaps(spark: SparkSession, names: Iterable[str]) -> None:
+    """Finish a joint replacement that stopped after all of its tables were staged."""
+    for name in names:
+        staging = staging_name(name)
+        if table_exists(spark, staging):
+            if any(r["key"] == SWAP_READY for r in spark.sql(f"SHOW TBLPROPERTIES {staging}").collect()):
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+                spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+                spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('{SWAP_READY}')")
+
+
 def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Replace several tables together: all are staged before any is swapped in."""
+    finish_swaps(spark, tables)
     staged = {}
     try:
         for name, rows in tables.items():
@@ -145,6 +183,7 @@ def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
         for staging in staged.values():
             spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
-    for name, staging in staged.items():
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    # Marked in reverse, so that a mark on the first table means that all are staged.
+    for staging in reversed(staged.values()):
+        spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{SWAP_READY}' = 'true')")
+    finish_swaps(spark, tables)

@@ -84,14 +84,10 @@ def process_batch(
     all_orders = spark.table(state.orders_table)
     all_items = spark.table(state.items_table)
     new_orders = all_orders.where(F.col("batch_id") == batch_id)
-    new_line_orders = bounded_broadcast(
-        all_items.where(F.col("batch_id") == batch_id).select("order_id").distinct()
-    )
-    touched = (
-        new_orders.select(order_day("order_date").alias("d"))
-        .union(all_orders.join(new_line_orders, "order_id", "left_semi").select(order_day("order_date").alias("d")))
-        .distinct()
-    )
+    new_lines = all_items.where(F.col("batch_id") == batch_id)
+    # Every version of an order counts: an order that moves to another day changes both days.
+    changed = bounded_broadcast(new_orders.select("order_id").union(new_lines.select("order_id")).distinct())
+    touched = all_orders.join(changed, "order_id", "left_semi").select(order_day("order_date").alias("d")).distinct()
     days = sorted(r.d for r in touched.collect() if r.d is not None)
     refresh_days(
         table,
