@@ -105,16 +105,18 @@ def replace_pairs(symbols: np.ndarray, last: np.ndarray, n_ids: int) -> tuple[np
         count = np.where(usable, np.bincount(slot[usable], minlength=PAIR_SLOTS)[slot], 0)
         before = np.concatenate(([0], count[:-1]))
         after = np.concatenate((count[1:], [0]))
-        take = (count >= MIN_PAIR_COUNT) & (count > before) & (count >= after)
-        if not take.any():
+        at = np.flatnonzero((count >= MIN_PAIR_COUNT) & (count >= before) & (count >= after))
+        if not len(at):
             break
+        # Of neighbouring places with equal counts, every second one is taken.
+        first = np.concatenate(([True], np.diff(at) > 1))
+        at = at[(at - at[first][np.cumsum(first) - 1]) % 2 == 0]
         # Rules are numbered by slot, so equal pairs share one.
         used = np.zeros(PAIR_SLOTS, bool)
-        used[slot[take]] = True
+        used[slot[at]] = True
         number = np.cumsum(used) - 1 + n_ids + known
         rules.append(np.stack([named[used] >> 32, named[used] & 0xFFFFFFFF], 1))
         known += int(used.sum())
-        at = np.flatnonzero(take)
         symbols = symbols.copy()
         symbols[at] = number[slot[at]]
         keep = np.ones(len(symbols), bool)
