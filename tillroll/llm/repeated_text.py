@@ -77,8 +77,8 @@ class Chunk:
         end = (self.starts + lengths)[owner]
         whole = np.arange(n) + SPAN <= end
         piece = mixed(names[16][: n + REACH], names[16][8 : n + REACH + 8]) | np.uint64(1)
-        least = np.where(whole, slide(piece, REACH + 1, np.minimum), np.uint64(0))
-        most = slide(np.concatenate((np.zeros(REACH, np.uint64), least)), REACH + 1, np.maximum)
+        self.least = np.where(whole, slide(piece, REACH + 1, np.minimum), np.uint64(0))
+        most = slide(np.concatenate((np.zeros(REACH, np.uint64), self.least)), REACH + 1, np.maximum)
         self.at = np.flatnonzero(most == piece[:n])
         self.piece, owner = piece[self.at], owner[self.at]
         self.doc = ids[first + owner]
@@ -90,12 +90,13 @@ class Chunk:
         self.around = mixed(mixed(around, self.half[self.high - 32]), mixed(self.piece, shape))
 
     def strings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Place, name and document of the strings of SPAN bytes around the `chosen` anchors."""
+        """Place, name and document of the strings of SPAN bytes that the `chosen` anchors are the anchors of."""
         many = self.high[chosen] - SPAN - self.low[chosen] + 1
         offset = np.arange(int(many.sum())) - np.repeat(np.cumsum(many) - many, many)
-        at = np.repeat(self.low[chosen], many) + offset
-        at, where = np.unique(at, return_index=True)
-        return at, mixed(self.half[at], self.half[at + SPAN - 32]), np.repeat(self.doc[chosen], many)[where]
+        at, anchor = np.repeat(self.low[chosen], many) + offset, np.repeat(chosen, many)
+        own = self.least[at] == self.piece[anchor]
+        at, where = np.unique(at[own], return_index=True)
+        return at, mixed(self.half[at], self.half[at + SPAN - 32]), self.doc[anchor[own][where]]
 
 
 def chunks(docs: pd.DataFrame) -> Iterator[Chunk]:
@@ -136,14 +137,15 @@ def digest_new_text(docs: DataFrame) -> DataFrame:
     blocks, block = document_blocks(docs)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), block).groupBy("block")
 
-    def ask(block: int, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
-        """Ask for the first document of each name; entries are (name, document, what decides the owner)."""
+    def ask(block: int, found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        """Ask for the first document of each name; entries are (name, document) and, where it decides the owner, a place."""
         if not found:
             return pd.DataFrame(columns=["bucket", "block", "name", "place", "doc", "several"])
-        names, docs, places = (np.concatenate(x) for x in zip(*found))
+        names, docs, *places = (np.concatenate(x) for x in zip(*found))
         name, doc, where, several = first_of_each(names, docs)
-        place = places[where]
-        return packed(block, spread(place, blocks), blocks, name=name, place=place, doc=doc, several=several)
+        place = places[0][where] if places else name
+        rows = packed(block, spread(place, blocks), blocks, name=name, place=place, doc=doc, several=several)
+        return rows if places else rows.assign(place=b"")
 
     def ask_anchors(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
         found = [(c.piece, c.doc) for c in chunks(own)]
@@ -196,7 +198,7 @@ def digest_new_text(docs: DataFrame) -> DataFrame:
         for c in chunks(own):
             known, first = surroundings[c.around]
             _, name, doc = c.strings(np.flatnonzero(known & (first == c.doc)))
-            found.append((name, doc, name))
+            found.append((name, doc))
         return ask(key[0], found)
 
     def cut(_: tuple, own: pd.DataFrame, said: pd.DataFrame) -> pd.DataFrame:
