@@ -24,6 +24,11 @@ def spread(keys: np.ndarray, owners: int) -> np.ndarray:
     return ((keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(owners)).astype(np.int64)
 
 
+def by_byte(values: np.ndarray) -> bytes:
+    """`values` as bytes, the lowest byte of every value first: small numbers so compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
 def packed(block: int, owner: np.ndarray, owners: int, **columns: np.ndarray) -> pd.DataFrame:
     """One row per owner with entries: ``bucket``, ``block`` and the owner's part of each column as bytes."""
     order = np.argsort(owner, kind="stable")
@@ -32,10 +37,15 @@ def packed(block: int, owner: np.ndarray, owners: int, **columns: np.ndarray) ->
     for n in range(owners):
         some = order[cuts[n] : cuts[n + 1]]
         if len(some):
-            rows.append((n, block, *(x[some].tobytes() for x in columns.values())))
+            rows.append((n, block, *(by_byte(x[some]) for x in columns.values())))
     return pd.DataFrame(rows, columns=["bucket", "block", *columns])
 
 
+def from_bytes(data: bytes, kind: type | str) -> np.ndarray:
+    """The values that `by_byte` gave as bytes."""
+    return np.frombuffer(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.tobytes(), kind)
+
+
 def unpacked(parts: pd.DataFrame, column: str, kind: type | str) -> np.ndarray:
     """A packed column of all rows, one after another."""
-    return np.frombuffer(b"".join(parts[column]), kind)
+    return np.concatenate([np.empty(0, kind), *(from_bytes(data, kind) for data in parts[column])])

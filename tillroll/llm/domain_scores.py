@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.blocks import document_blocks, packed, spread
+from tillroll.llm.blocks import document_blocks, from_bytes, packed, spread
 
 CONTEXT = 4
 SMOOTHING = 0.02
@@ -93,7 +93,7 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
         return packed(key[0], contexts, blocks, grams=grams, target=target.astype("<u4"), background=background.astype("<u4"))
 
     def estimate(parts: pd.DataFrame) -> pd.DataFrame:
-        read = lambda column, kind: [np.frombuffer(x, kind) for x in parts[column]]
+        read = lambda column, kind: [from_bytes(x, kind) for x in parts[column]]
         own = read("grams", np.uint64)
         counts = [np.concatenate(read(c, "<u4")).astype(np.int64) for c in ("target", "background")]
         names, target, background = summed(np.concatenate(own), *counts)

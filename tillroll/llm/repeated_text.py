@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.blocks import document_blocks, packed, spread, unpacked
+from tillroll.llm.blocks import by_byte, document_blocks, packed, spread, unpacked
 
 SPAN = 50
 PIECE = 24
@@ -51,6 +51,11 @@ def mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def mark(name: np.ndarray) -> np.ndarray:
+    """Half of a name, enough where confusing two only costs a closer look."""
+    return (name >> np.uint64(1)).astype(np.uint32)
+
+
 def slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """`pick` over every `width` neighbouring values."""
     reach, done = values, 1
@@ -144,30 +149,29 @@ def digest_new_text(docs: DataFrame) -> DataFrame:
         names, docs, *places = (np.concatenate(x) for x in zip(*found))
         name, doc, where, several = first_of_each(names, docs)
         place = places[0][where] if places else name
-        rows = packed(block, spread(place, blocks), blocks, name=name, place=place, doc=doc, several=several)
+        rows = packed(block, spread(place, blocks), blocks, name=name, place=mark(place), doc=doc, several=several)
         return rows if places else rows.assign(place=b"")
 
     def ask_anchors(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
         found = [(c.piece, c.doc) for c in chunks(own)]
         name, _, _, several = first_of_each(*(np.concatenate(x) for x in zip(*found)))
-        return packed(key[0], spread(name, blocks), blocks, name=name, several=several)
+        return packed(key[0], spread(name, blocks), blocks, name=mark(name), several=several)
 
     def shared_anchors(parts: pd.DataFrame) -> pd.DataFrame:
-        name = unpacked(parts, "name", np.uint64)
+        name = unpacked(parts, "name", np.uint32)
         _, place = np.unique(name, return_inverse=True)
         many = np.bincount(place, 1 + unpacked(parts, "several", np.uint8)) > 1
         rows, at = [], 0
         for block, text in zip(parts["block"], parts["name"]):
-            own = slice(at, at + len(text) // 8)
-            keep = many[place[own]]
-            rows.append((block, 1, name[own][keep].tobytes(), bytes(8 * int(keep.sum()))))
+            own = slice(at, at + len(text) // 4)
+            rows.append((block, by_byte(np.unique(name[own][many[place[own]]]))))
             at = own.stop
-        return pd.DataFrame(rows, columns=["block", "step", "name", "doc"])
+        return pd.DataFrame(rows, columns=["block", "name"])
 
     def ask_surroundings(key: tuple, own: pd.DataFrame, said: pd.DataFrame) -> pd.DataFrame:
-        shared, found = Answers(said, 1), []
+        shared, found = pd.Index(np.unique(unpacked(said, "name", np.uint32))), []
         for c in chunks(own):
-            some = shared[c.piece][0]
+            some = shared.get_indexer(mark(c.piece)) >= 0
             found.append((c.around[some], c.doc[some], c.piece[some]))
         return ask(key[0], found)
 
@@ -178,7 +182,7 @@ def digest_new_text(docs: DataFrame) -> DataFrame:
             names, first, where, _ = first_of_each(name, doc)
             if step == 2:
                 # An anchor with one kind of surroundings only needs no closer look: its first document is marked.
-                anchors, place = np.unique(unpacked(parts, "place", np.uint64)[where], return_inverse=True)
+                anchors, place = np.unique(unpacked(parts, "place", np.uint32)[where], return_inverse=True)
                 alone = np.bincount(place)[place] == 1
             rows, at = [], 0
             for block, text in zip(parts["block"], parts["name"]):
@@ -187,7 +191,7 @@ def digest_new_text(docs: DataFrame) -> DataFrame:
                 keep = several[own] | (first[place] < doc[own])
                 if step == 2:
                     keep |= ~alone[place]
-                rows.append((block, step, name[own][keep].tobytes(), first[place][keep].tobytes()))
+                rows.append((block, step, by_byte(name[own][keep]), by_byte(first[place][keep])))
                 at = own.stop
             return pd.DataFrame(rows, columns=["block", "step", "name", "doc"])
 
@@ -226,7 +230,7 @@ def digest_new_text(docs: DataFrame) -> DataFrame:
         out.insert(0, "doc_id", own["doc_id"].astype("Int64").to_numpy())
         return out
 
-    one = texts.applyInPandas(ask_anchors, ANCHORS).groupBy("bucket").applyInPandas(shared_anchors, ANSWER)
+    one = texts.applyInPandas(ask_anchors, ANCHORS).groupBy("bucket").applyInPandas(shared_anchors, "block int, name binary")
     two = texts.cogroup(one.groupBy("block")).applyInPandas(ask_surroundings, ASKED)
     two = two.groupBy("bucket").applyInPandas(first_documents(2), ANSWER)
     three = texts.cogroup(two.groupBy("block")).applyInPandas(ask_strings, ASKED)
