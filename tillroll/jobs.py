@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import audits, checks, generate, layouts, loads, reports, runs, summary, trends
+from tillroll.plans import audits, checks, generate, layouts, loads, monthly, reports, runs, summary, trends
 from tillroll.plans.summary import SummaryTable
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS, SALES_REPS
 from tillroll.sources import catalog
@@ -93,6 +93,18 @@ def report_raw(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return reports.report_raw(t.sales_orders, t.order_items, t.sales_reps, t.branches, as_of)
 
 
+def report_raw_from_current_orders(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Raw six-month report from current orders and lines kept by order month, brought up to date first."""
+    t = SalesTables(spark, data_dir)
+    as_of = as_of or latest_order_load(t)
+    ws = Workspace.create(spark)
+    orders, items = ws.table("current_orders"), ws.table("items_by_month")
+    monthly.update_monthly_tables(spark, orders, items, t.sales_orders, t.order_items)
+    return reports.report_raw_from_current_orders(
+        spark.table(orders), spark.table(items), t.sales_reps, t.branches, as_of
+    )
+
+
 def report_prefiltered(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Raw report with order lines counted, orders filtered before the join."""
     t = SalesTables(spark, data_dir)
@@ -156,6 +168,19 @@ def summary_refresh(spark: SparkSession, data_dir: str, start_date=None, end_dat
     return table.read()
 
 
+def summary_refresh_from_layouts(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Range refresh that reads its months from the order and line layouts, after checking these."""
+    t = SalesTables(spark, data_dir)
+    start_date, end_date = given_range(start_date, end_date, lambda: order_range(t))
+    ws = Workspace.create(spark)
+    table = stored_summary(spark, t, ws)
+    monthly.refresh_summary_from_layouts(
+        spark, table, ws.table("orders_by_date"), ws.table("items_by_order_month"),
+        t.sales_orders, t.order_items, t.branches, t.sales_reps, start_date, end_date,
+    )
+    return table.read()
+
+
 def summary_refresh_as_of_load(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Range refresh stamped with the newest order load time instead of the wall clock.
 

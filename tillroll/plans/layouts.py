@@ -34,13 +34,18 @@ DEFAULT_BUCKETS = 64
 ORDER_LAYOUT_SORT = ("order_date", "status", "branch_id", "sales_rep_id")
 
 
-def layout_orders_by_date(spark: SparkSession, name: str, sales_orders: DataFrame) -> None:
-    """Write every order row (repeats and versions kept) with order_day, partitioned by month."""
-    rows = sales_orders.select(
+def orders_with_month(sales_orders: DataFrame) -> DataFrame:
+    """Every order row with the day and month of its order date."""
+    return sales_orders.select(
         *SALES_ORDERS.fieldNames(),
         order_day("order_date").alias("order_day"),
         month_start(order_day("order_date")).alias("order_month"),
     )
+
+
+def layout_orders_by_date(spark: SparkSession, name: str, sales_orders: DataFrame) -> None:
+    """Write every order row (repeats and versions kept) with order_day, partitioned by month."""
+    rows = orders_with_month(sales_orders)
     # Range partitioning on (month, order time) splits a large month over many
     # tasks and gives each file a narrow, disjoint date range.
     laid = rows.repartitionByRange("order_month", "order_date").sortWithinPartitions("order_month", *ORDER_LAYOUT_SORT)
@@ -77,21 +82,28 @@ def layout_orders_by_id(
     write_buckets(spark, name, sales_orders, buckets)
 
 
-def layout_items_by_order_month(
-    spark: SparkSession, name: str, order_items: DataFrame, sales_orders: DataFrame
-) -> None:
-    """Write every order line with its order's month, partitioned by that month.
+def items_with_month(order_items: DataFrame, sales_orders: DataFrame) -> DataFrame:
+    """Every order line with the month of its order's current version.
 
-    The month comes from the order's current version; it is null for lines of
-    unknown orders or of orders whose latest versions tie. Rewriting the table
-    after orders change moves their lines to the new month.
+    The month is null for lines of unknown orders or of orders whose latest
+    versions tie.
     """
     months = current_orders(sales_orders).select(
         "order_id", month_start(order_day("order_date")).alias("order_month")
     )
-    rows = order_items.select(*ORDER_ITEMS.fieldNames()).join(months, "order_id", "left").select(
+    return order_items.select(*ORDER_ITEMS.fieldNames()).join(months, "order_id", "left").select(
         *ORDER_ITEMS.fieldNames(), "order_month"
     )
+
+
+def layout_items_by_order_month(
+    spark: SparkSession, name: str, order_items: DataFrame, sales_orders: DataFrame
+) -> None:
+    """Write every order line partitioned by its order's month.
+
+    Rewriting the table after orders change moves their lines to the new month.
+    """
+    rows = items_with_month(order_items, sales_orders)
     laid = rows.repartitionByRange("order_month", "order_id").sortWithinPartitions("order_month", "order_id")
     rewrite_partitions(spark, name, laid, "order_month")
 

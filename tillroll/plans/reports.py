@@ -33,6 +33,7 @@ from tillroll.functions.expressions import (
     TimeLike,
     day_in_range,
     is_counted,
+    month_start,
     order_day,
     timestamp_in_days,
     trailing_date_cutoff,
@@ -129,9 +130,10 @@ def _named_report(
     months: int,
     with_line_rows: bool,
     collation: str | None = None,
+    narrow: bool = True,
 ) -> DataFrame:
     keep = F.col("order_date") >= trailing_timestamp_cutoff(as_of, months)
-    sales = counted_order_sales(sales_orders, order_items, keep)
+    sales = counted_order_sales(sales_orders, order_items, keep, narrow)
     by_ids = daily_measures(sales, "report_date", "branch_id", "sales_rep_id", with_line_rows=with_line_rows)
     named = attach_names(by_ids, branches, sales_reps)
     # Orders are disjoint across ids, so summing per-id counts merges namesakes exactly.
@@ -172,6 +174,21 @@ def report_raw(
     return _named_report(sales_orders, order_items, sales_reps, branches, as_of, months, with_line_rows=False)
 
 
+def report_raw_from_current_orders(
+    current: DataFrame,
+    items: DataFrame,
+    sales_reps: DataFrame,
+    branches: DataFrame,
+    as_of: TimeLike,
+    months: int = REPORT_MONTHS,
+) -> DataFrame:
+    """``report_raw`` from the tables that ``plans.monthly`` maintains, reading no month before the cutoff's."""
+    recent = F.col("order_month") >= month_start(F.to_date(trailing_timestamp_cutoff(as_of, months)))
+    current = current.where(recent & ~F.col("tied")).drop("tied", "order_month")
+    items = items.where(recent).drop("order_month")
+    return _named_report(current, items, sales_reps, branches, as_of, months, with_line_rows=False, narrow=False)
+
+
 def report_prefiltered(
     sales_orders: DataFrame,
     order_items: DataFrame,
