@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 
 import numpy as np
 
@@ -30,6 +31,13 @@ def test_article_text_without_its_surroundings(spark, docs):
     assert model.text(f"<body><header>Site</header>{comments}<aside>{LONG}</aside></body>") == f"{LONG}\none"
 
 
+def test_short_article_without_marks_is_found():
+    model = main_text.PageModel(dict(sum((main_text.label_counts(page(n)) for n in range(30)), Counter())))
+    marked = page(40)
+    for instead in ("<div>", ""):
+        assert model.text(marked.replace("<article>", instead)) == model.text(marked) == f"Title 40\n{LONG} & more\nTo."
+
+
 def test_groups_of_close_vectors_equal_brute_force(spark, docs):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(40, 16))

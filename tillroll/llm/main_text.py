@@ -11,6 +11,10 @@ chosen by the hash of their id, are used. Elements that say themselves that they
 are no content (navigation, forms, scripts, comment lists and so on) are
 observed, not guessed.
 
+Other pages hold their article in an unnamed element or directly in the body. The
+parent-child potential for these is counted on the same labelled pages with the
+marks hidden: once with the article as a plain element, once without that element.
+
 Null and empty pages have an empty text. Broken or cut-off markup is read as far
 as it goes. Repeated rows are read one by one. Only ``page_id``, ``url`` and ``html``
 are read. Without any labelled page the smoothing alone decides.
@@ -162,16 +166,34 @@ def label_counts(html: str | None) -> Counter:
     if not any(n.tag in ARTICLE_TAGS for n in nodes):
         return Counter()
     counts, labels = Counter(), []
-    for node in nodes:
+    for node, role in zip(nodes, unmarked_roles(nodes)):
         marked = node.tag in ARTICLE_TAGS or bool(labels) and labels[node.parent]
         labels.append(int(marked and node.role != "side"))
         if node.role != "side":
             for kind, look in zip(("links", "words"), looks(node)):
                 counts[kind, look, labels[-1]] += 1
             counts["parent", f"{node.role} {labels[node.parent]}", labels[-1]] += 1
+            counts["hidden parent", f"{role} {labels[node.parent]}", labels[-1]] += 1
+            if node.tag not in ARTICLE_TAGS:
+                parent = labels[node.parent] and nodes[node.parent].tag not in ARTICLE_TAGS
+                counts["hidden parent", f"{role} {int(parent)}", labels[-1]] += 1
     return counts
 
 
+def unmarked_roles(nodes: list[Node]) -> list[str]:
+    """Roles without the names of articles: ``side``, ``beside`` for what lies in a side element, or ``plain``."""
+    roles: list[str] = []
+    for node in nodes:
+        within = bool(roles) and roles[node.parent] != "plain"
+        roles.append("side" if node.role == "side" else "beside" if within else "plain")
+    return roles
+
+
+def marks_article(nodes: list[Node]) -> bool:
+    """Whether a container of the page names itself as holding the article."""
+    return any(n.role == "article" and n.tag in CONTAINERS for n in nodes)
+
+
 class PageModel:
     """Potentials of the two labels, 0 for other and 1 for content."""
 
@@ -195,11 +217,11 @@ class PageModel:
             self.known[look] = min(max(ratio, 1 / MOST_WORD_RATIO), MOST_WORD_RATIO)
         return self.known[look]
 
-    def child(self, role: str, parent: int) -> float:
+    def child(self, role: str, parent: int, kind: str = "parent") -> float:
         """Probability that a child of this role is content under a parent of this label."""
-        key = role, parent
+        key = kind, role, parent
         if key not in self.known:
-            yes, no = (self.counts.get(("parent", f"{role} {parent}", label), 0) for label in (1, 0))
+            yes, no = (self.counts.get((kind, f"{role} {parent}", label), 0) for label in (1, 0))
             prior = 0.9 if role == "article" or parent else 0.5
             n = yes + no
             self.known[key] = (yes + (SMOOTHING * n + 1) * prior) / (n + SMOOTHING * n + 1)
@@ -209,7 +231,10 @@ class PageModel:
         """Every node's probability of being content, by messages up to the root and down again."""
         belief = [[1.0, 0.0 if n.role == "side" else self.own(n)] for n in nodes]
         up = [[1.0, 1.0] for _ in nodes]
-        chance = [(self.child(n.role, 0), self.child(n.role, 1)) for n in nodes]
+        if marks_article(nodes):
+            chance = [(self.child(n.role, 0), self.child(n.role, 1)) for n in nodes]
+        else:
+            chance = [tuple(self.child(role, parent, "hidden parent") for parent in (0, 1)) for role in unmarked_roles(nodes)]
         for i in range(len(nodes) - 1, 0, -1):
             other, content = belief[i]
             message = [(1 - p) * other + p * content for p in chance[i]]
