@@ -37,13 +37,14 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until sources have their shares, in training order."""
-    return mixing.mix_documents(docs)
+    return mixing.place_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document of the mix."""
+    """The ids of every document of the mix and the text they stand for, with its training ``position``."""
     add_package_path(spark)
-    return sentencepieces.piece_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentencepieces.encode_documents(docs, model, ["doc_id", "position"])
 
 
 STAGES = [

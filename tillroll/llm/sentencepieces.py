@@ -17,21 +17,22 @@ one by one. Only the named columns are read, so others may have any name.
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import cache, lru_cache
 
 import ahocorasick
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tillroll.llm.words import WordCodes
 
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
-DIGEST = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
 class PieceEncoder:
@@ -129,31 +130,42 @@ def shared_codes(model_file: str) -> tuple[PieceEncoder, WordCodes]:
     """The encoder and its known words, kept by a Python worker from one task to the next."""
     encoder = PieceEncoder(model_file)
 
-    def coded(words: list[str]) -> Iterator[tuple[str, str]]:
+    def coded(words: list[str]) -> Iterator[tuple[bytes, str]]:
         for word in words:
             ids = encoder.encode_word(word)
-            yield ",".join(map(str, ids)), encoder.decode_word(ids)
+            yield array("i", ids).tobytes(), encoder.decode_word(ids)
 
     return encoder, WordCodes(coded)
 
 
-def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
-    """Per document the number of ids and the SHA-256 of its ids and of its decoded text."""
+def encode_documents(docs: DataFrame, model_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns `keep` of every document, its ``ids`` and the text ``decoded`` from them."""
 
-    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, codes = shared_codes(model_file)
-        sha = lambda x: hashlib.sha256(x.encode()).hexdigest()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            ids, decoded = [], []
+            for text in batch.column(len(keep)).to_pylist():
                 words = encoder.words(text) if text else []
                 codes.learn(set(words))
                 pairs = [codes[w] for w in words]
-                ids = ",".join([p[0] for p in pairs])
-                decoded = "".join([p[1] for p in pairs]).removeprefix(" ")
-                rows.append((doc_id, ids.count(",") + 1 if ids else 0, sha(ids), sha(decoded)))
-            out = pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-            yield out.astype({"doc_id": "Int64"})
-
-    chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return chosen.mapInPandas(digests, DIGEST)
+                ids.append(b"".join([p[0] for p in pairs]))
+                decoded.append("".join([p[1] for p in pairs]).removeprefix(" "))
+            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
+            columns = [*batch.columns[: len(keep)], lists, pa.array(decoded, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [*keep, "ids", "decoded"])
+
+    kept = docs.select(*keep)
+    schema = StructType([*kept.schema.fields]).add("ids", ArrayType(IntegerType())).add("decoded", "string")
+    return docs.select(*keep, F.col("text").cast("string").alias("_text")).mapInArrow(encoded, schema)
+
+
+def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
+    """Per document the number of ids and the SHA-256 of its ids and of its decoded text."""
+    return encode_documents(docs, model_file).select(
+        F.col("doc_id").cast("long"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
