@@ -24,7 +24,6 @@ the earliest. Only ``doc_id`` and ``text`` are read.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +41,7 @@ NO_ID = np.iinfo(np.int64).min
 ANCHORS = "bucket int, block int, name binary, several binary"
 ASKED = "bucket int, block int, name binary, place binary, doc binary, several binary"
 ANSWER = "block int, step int, name binary, doc binary"
-DIGEST = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+KEPT = "doc_id long, n_bytes long, span_starts array<int>, span_ends array<int>, kept binary"
 
 
 def mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -139,6 +138,20 @@ class Answers:
 
 def digest_new_text(docs: DataFrame) -> DataFrame:
     """Per document: its bytes, the bytes and runs removed, and the SHA-256 of what is left."""
+    return cut_repeated_text(docs).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("span_starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def cut_repeated_text(docs: DataFrame) -> DataFrame:
+    """Per document: its number of bytes, where removed runs start and end, and the bytes ``kept``.
+
+    A run may begin or end inside a character, so what is kept need not be valid UTF-8.
+    """
     blocks, block = document_blocks(docs)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), block).groupBy("block")
 
@@ -222,11 +235,10 @@ def digest_new_text(docs: DataFrame) -> DataFrame:
             removed = np.cumsum(change[:-1]) > 0
             for text, start in zip(c.texts, c.starts.tolist()):
                 out = removed[start : start + len(text)]
-                n = int(out.sum())
-                left = np.frombuffer(text, np.uint8)[~out].tobytes() if n else text
-                runs = int(out[:1].sum() + (out[1:] & ~out[:-1]).sum())
-                rows.append((len(text), n, runs, hashlib.sha256(left).hexdigest()))
-        out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                edges = np.flatnonzero(np.diff(out, prepend=False, append=False)).astype(np.int32)
+                left = np.frombuffer(text, np.uint8)[~out].tobytes() if len(edges) else text
+                rows.append((len(text), edges[::2], edges[1::2], left))
+        out = pd.DataFrame(rows, columns=["n_bytes", "span_starts", "span_ends", "kept"])
         out.insert(0, "doc_id", own["doc_id"].astype("Int64").to_numpy())
         return out
 
@@ -235,4 +247,4 @@ def digest_new_text(docs: DataFrame) -> DataFrame:
     two = two.groupBy("bucket").applyInPandas(first_documents(2), ANSWER)
     three = texts.cogroup(two.groupBy("block")).applyInPandas(ask_strings, ASKED)
     three = three.groupBy("bucket").applyInPandas(first_documents(3), ANSWER)
-    return texts.cogroup(two.union(three).groupBy("block")).applyInPandas(cut, DIGEST)
+    return texts.cogroup(two.union(three).groupBy("block")).applyInPandas(cut, KEPT)
