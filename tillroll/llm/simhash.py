@@ -25,7 +25,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.groups import Forest, chunked_buckets, matching_pairs, smallest_in_group, whole_groups
@@ -96,13 +96,18 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int
     return chunked_buckets(spread, F.col("_table")).drop("_table").mapInPandas(links, "a long, b long")
 
 
+def print_groups(docs: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Per distinct ``_fp`` (as ``id``) its group ``component`` and the smallest `first` of its rows."""
+    prints = docs.groupBy(F.col("_fp").alias("id")).agg(F.min(first).alias("first"))
+    groups = smallest_in_group(close_fingerprints(prints.select("id"), max_bits))
+    return prints.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
 def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per row of `docs`: doc_id, ``fingerprint`` in hex and ``component_id``, the group's smallest doc_id."""
     # Spread by id and stored, so that fingerprints are computed once.
     docs = materialize(add_fingerprints(docs.select("doc_id", "text"), words).select("doc_id", "_fp").repartition("doc_id"))
-    prints = docs.groupBy(F.col("_fp").alias("id")).agg(F.min("doc_id").alias("first"))
-    groups = smallest_in_group(close_fingerprints(prints.select("id"), max_bits))
-    named = prints.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    named = print_groups(docs, F.col("doc_id"), max_bits)
     firsts = named.groupBy("component").agg(F.min("first").alias("component_id"))
     named = named.join(firsts, "component").select(F.col("id").alias("_fp"), "component_id")
     hexed = F.lpad(F.lower(F.hex("_fp")), 16, "0").alias("fingerprint")
@@ -110,7 +115,15 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
 
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group: the one with the smallest id, and one row of it where it is repeated."""
-    chosen = simhash_groups(docs, words, max_bits).select(F.col("component_id").alias("_first")).distinct()
-    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_first"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """One document of each group: the one with the smallest id, and one row of it where it is repeated.
+
+    Null ids come last. Texts that share an id are told apart by their hash.
+    """
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    hashed = add_fingerprints(docs.select("doc_id", "text"), words).select("doc_id", text_hash.alias("_text"), "_fp")
+    hashed = materialize(hashed.repartition("doc_id", "_text"))
+    place = F.struct(F.col("doc_id").isNull().alias("_last"), F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"))
+    chosen = print_groups(hashed, place, max_bits).groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    rows = docs.withColumn("_text", text_hash)
+    same = rows["doc_id"].eqNullSafe(chosen["_id"]) & (rows["_text"] == chosen["_hash"])
+    return rows.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
