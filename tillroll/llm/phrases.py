@@ -11,7 +11,7 @@ steps:
    trie is full, its largest subtrees are spilled as sorted runs. The runs of all
    blocks meet by prefix, where their counts are added up.
 2. Every block learns which of its keys are frequent and counts the phrases made of
-   these by their text. Spark adds up these exact counts.
+   these by their text. These exact counts also travel as sorted runs and are added up by prefix.
 
 Keys are hashes; one that is taken for frequent by mistake only costs time. A phrase is
 scored by its weakest cut: ``SCALE * f(phrase) / (f(left) + f(right))``, rounded down.
@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.blocks import by_byte, document_blocks, packed, spread, unpacked
+from tillroll.llm.blocks import by_byte, document_blocks, from_bytes, packed, spread, unpacked
 from tillroll.llm.word_names import Namer, Words, chunked, stirred
 from tillroll.sources.workspace import materialize
 
@@ -144,8 +144,8 @@ class Pieces:
         first = self.names & np.uint64(((1 << ID_BITS) - 1) << (64 - ID_BITS))
         self.pairs = first[:-1] | (namer.name_runs(self.names, 2) >> np.uint64(ID_BITS))
 
-    def phrases(self, frequent: pd.Index) -> Iterator[tuple[bytes, int]]:
-        """The phrases made of frequent words and pairs, and how often each occurs in these texts."""
+    def phrases(self, frequent: pd.Index, owners: int) -> Iterator[tuple[int, bytes, int]]:
+        """The phrases made of frequent words and pairs, each with the owner of its prefix and its count in these texts."""
         data = self.words.data.tobytes()
         pairs = self.joined & (frequent.get_indexer(self.pairs) >= 0)
         starts, ends = self.words.starts, self.words.ends
@@ -156,10 +156,11 @@ class Pieces:
             _, first, counts = np.unique(name[at], return_index=True, return_counts=True)
             at = at[first]
             low, high = starts[at], ends[at + width - 1]
+            owner = spread(prefix(self.pairs[at] if width > 1 else self.names[at]), owners)
             plain = high - low == letters[at + width] - letters[at] + width - 1
             plain &= ~(np.zeros(len(at), bool) if width == 1 else self.tabs(low, high))
-            for b, e, n, is_plain in zip(low.tolist(), high.tolist(), counts.tolist(), plain.tolist()):
-                yield (data[b:e] if is_plain else b" ".join(data[b:e].split())), n
+            for b, e, n, o, is_plain in zip(*(x.tolist() for x in (low, high, counts, owner, plain))):
+                yield o, data[b:e] if is_plain else b" ".join(data[b:e].split()), n
             name = stirred(name[:-1] * np.uint64(3) ^ self.names[width:])
             chosen = pairs if width == 1 else chosen[:-1] & pairs[width - 1 :]
 
@@ -169,6 +170,21 @@ class Pieces:
         return before[high] > before[low]
 
 
+def prefix(keys: np.ndarray) -> np.ndarray:
+    """What keys are dealt out by: the first word's id and a little of the rest, as one word may begin many phrases."""
+    return keys >> np.uint64(64 - ID_BITS - LEVEL_BITS)
+
+
+def merge_phrases(key: tuple, parts: pd.DataFrame, least: int) -> pd.DataFrame:
+    """Add up the runs of one language and prefix; what occurs less than `least` times goes."""
+    total: dict[bytes, int] = {}
+    for phrases, counts in zip(parts["phrases"], parts["counts"]):
+        for phrase, n in zip(phrases.split(b"\n"), from_bytes(counts, np.int64).tolist()):
+            total[phrase] = total.get(phrase, 0) + n
+    rows = [(key[0], phrase.decode(), n) for phrase, n in total.items() if n >= least or not phrase]
+    return pd.DataFrame(rows, columns=["lang", "phrase", "f"])
+
+
 def frequent_keys(parts: pd.DataFrame, least: int) -> pd.DataFrame:
     """Merge the runs of one prefix; for each block, its keys that are frequent in all blocks together."""
     keys, counts = unpacked(parts, "keys", np.uint64), unpacked(parts, "counts", np.uint32)
@@ -201,8 +217,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
         spilled = [pd.DataFrame(columns=["bucket", "block", "keys", "counts"])]
 
         def spill(keys: np.ndarray, counts: np.ndarray) -> None:
-            prefix = keys >> np.uint64(64 - ID_BITS - LEVEL_BITS)
-            spilled.append(packed(key[0], spread(prefix, blocks), blocks, keys=keys, counts=counts.astype(np.uint32)))
+            spilled.append(packed(key[0], spread(prefix(keys), blocks), blocks, keys=keys, counts=counts.astype(np.uint32)))
 
         trie = PhraseTrie(spill)
         for _, found in pieces(own):
@@ -212,20 +227,24 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
     def phrases(_: tuple, own: pd.DataFrame, said: pd.DataFrame) -> pd.DataFrame:
         frequent = pd.Index(np.unique(unpacked(said, "keys", np.uint64)))
-        counts: dict[str, dict[bytes, int]] = {}
+        counts: dict[tuple[str, int], dict[bytes, int]] = {}
         for lang, found in pieces(own):
-            held = counts.setdefault(lang, {b"": 0})
-            held[b""] += len(found.names)
-            for phrase, n in found.phrases(frequent):
-                held[phrase] = held.get(phrase, 0) + n
-        rows = [(lang, phrase.decode(), n) for lang, held in counts.items() for phrase, n in held.items()]
-        return pd.DataFrame(rows, columns=["lang", "phrase", "f"])
+            held = [counts.setdefault((lang, n), {}) for n in range(blocks)]
+            held[0][b""] = held[0].get(b"", 0) + len(found.names)
+            for owner, phrase, n in found.phrases(frequent, blocks):
+                held[owner][phrase] = held[owner].get(phrase, 0) + n
+        rows = []
+        for (lang, owner), held in counts.items():
+            if held:
+                run = sorted(held)
+                rows.append((lang, owner, b"\n".join(run), by_byte(np.array([held[p] for p in run]))))
+        return pd.DataFrame(rows, columns=["lang", "bucket", "phrases", "counts"])
 
     found = texts.applyInPandas(runs, "bucket int, block int, keys binary, counts binary").groupBy("bucket")
     found = found.applyInPandas(lambda parts: frequent_keys(parts, least), "block int, keys binary")
-    counted = texts.cogroup(found.groupBy("block")).applyInPandas(phrases, "lang string, phrase string, f long")
-    counted = counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-    return counted.where((F.col("f") >= least) | (F.col("phrase") == ""))
+    counted = texts.cogroup(found.groupBy("block")).applyInPandas(phrases, "lang string, bucket int, phrases binary, counts binary")
+    merge = lambda key, parts: merge_phrases(key, parts, least)
+    return counted.groupBy("lang", "bucket").applyInPandas(merge, "lang string, phrase string, f long")
 
 
 def score_phrases(counts: DataFrame) -> DataFrame:
