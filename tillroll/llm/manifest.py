@@ -46,9 +46,10 @@ def digest_of(text: str) -> str:
 
 def row_digest(columns: Sequence[str]) -> Column:
     """SHA-256 of a row's fields, each as ``-`` for null or its number of bytes, a colon and its text."""
-    texts = [F.col(c).cast("string") for c in columns]
-    fields = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
-    return F.sha2(F.concat(*fields), 256)
+    parts = []
+    for text in [F.col(c).cast("string") for c in columns]:
+        parts += [F.coalesce(F.concat(F.octet_length(text), F.lit(":")), F.lit("-")), F.coalesce(text, F.lit(""))]
+    return F.sha2(F.concat(*parts), 256)
 
 
 def build_page(nodes: pd.DataFrame) -> pd.DataFrame:
