@@ -43,18 +43,6 @@ def test_layouts_can_be_written_again_and_lines_follow_their_order(spark, worksp
     assert len(spark.table(buckets).inputFiles()) <= 4
 
 
-def test_a_stopped_joint_replacement_is_finished(spark, workspace):
-    names = {workspace.table(n): spark.createDataFrame([(n,)], "x string") for n in ("a", "b")}
-    catalog.replace_tables(spark, names)
-    new = {n: spark.createDataFrame([("new",)], "x string") for n in names}
-    for name, rows in new.items():
-        staging = catalog.staging_name(name)
-        rows.write.saveAsTable(staging)
-        spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{catalog.SWAP_READY}' = 'true')")
-    catalog.finish_swaps(spark, names)
-    assert [spark.table(n).first().x for n in names] == ["new", "new"]
-
-
 def test_one_missing_bound_fails_before_any_read(spark):
     for job in (jobs.summary_refresh, jobs.summary_aggregate, jobs.summary_backfill_resumable, jobs.report_summary_range):
         with pytest.raises(RefreshBoundsError, match="bounds required"):

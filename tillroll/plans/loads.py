@@ -35,6 +35,7 @@ from tillroll.schemas import (
     STORED_ORDER_ITEMS,
 )
 from tillroll.sources import catalog
+from tillroll.sources.publication import Publication, replace_tables
 from tillroll.sources.workspace import materialize
 
 VIOLATION_COLUMNS = ["rule", "column_name", "key_value", "row_count"]
@@ -142,7 +143,7 @@ def load_dimensions(
     customers = with_load_time(customers, CUSTOMERS, now)
     violations = materialize(dimension_violations(branches, sales_reps, customers))
     if violations.isEmpty():
-        catalog.replace_tables(spark, {
+        replace_tables(spark, {
             names["branches"]: branches, names["sales_reps"]: sales_reps, names["customers"]: customers,
         })
         return spark.createDataFrame([], violations.schema)
@@ -308,12 +309,21 @@ def screen_order_items(batch: DataFrame, accepted_orders: DataFrame) -> tuple[Da
     return accepted.select(*STORED_ORDER_ITEMS.fieldNames()), bad.unionByName(conflicting)
 
 
-def quarantine(spark: SparkSession, name: str, rejected: DataFrame, batch_id: str) -> None:
-    """Replace the quarantine partition of `batch_id` with `rejected` (creating the table if needed)."""
+def stage_quarantine(publication: Publication, name: str, rejected: DataFrame, batch_id: str) -> None:
+    """Stage `rejected` as the quarantine partition of `batch_id`, creating the table if needed."""
+    spark = publication.spark
     rows = rejected.withColumn("batch_id", F.lit(batch_id))
     if not catalog.table_exists(spark, name):
         catalog.create_table(spark, name, rows.schema, partition_by="batch_id")
-    catalog.replace_partitions(spark, name, rows, "batch_id", [batch_id], spread_key=rows.columns[0])
+    laid = catalog.spread_for_write(rows, "batch_id", rows.columns[0])
+    publication.replace_partitions(name, laid, "batch_id", [batch_id])
+
+
+def quarantine(spark: SparkSession, name: str, rejected: DataFrame, batch_id: str) -> None:
+    """Replace the quarantine partition of `batch_id` with `rejected`."""
+    publication = Publication(spark, name)
+    stage_quarantine(publication, name, rejected, batch_id)
+    publication.commit()
 
 
 def split_outdated(spark: SparkSession, target: str, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -332,14 +342,14 @@ def split_outdated(spark: SparkSession, target: str, accepted: DataFrame) -> tup
     return both.where(~outdated).select(*accepted.columns), both.where(outdated).select(*cols, reasons)
 
 
-def upsert_orders(spark: SparkSession, target: str, accepted: DataFrame) -> None:
-    """Write accepted orders into the month-partitioned orders table, replacing older versions.
+def stage_upsert(publication: Publication, target: str, accepted: DataFrame) -> None:
+    """Stage accepted orders for the month-partitioned orders table, where they replace older versions.
 
     Only the months holding an accepted row or a stored version of an accepted
     order are rewritten; the months are collected on the driver (one value per
     calendar month).
     """
-    stored = spark.table(target)
+    stored = publication.spark.table(target)
     incoming = accepted.withColumn("order_month", month_start(F.col("order_date").cast("date")))
     ids = incoming.select("order_id").distinct()
     old_months = stored.join(ids, "order_id", "left_semi").select("order_month")
@@ -348,10 +358,16 @@ def upsert_orders(spark: SparkSession, target: str, accepted: DataFrame) -> None
         return
     in_months = stored.where(F.col("order_month").isin(months))
     kept = in_months.join(ids, "order_id", "left_anti")
-    catalog.replace_partitions(
-        spark, target, materialize(kept.unionByName(incoming.select(*kept.columns))), "order_month",
-        [str(m) for m in months], spread_key="order_id", sort_by=("order_date", "status", "branch_id", "sales_rep_id"),
-    )
+    rows = kept.unionByName(incoming.select(*kept.columns))
+    laid = catalog.spread_for_write(rows, "order_month", "order_id", ("order_date", "status", "branch_id", "sales_rep_id"))
+    publication.replace_partitions(target, laid, "order_month", [str(m) for m in months])
+
+
+def upsert_orders(spark: SparkSession, target: str, accepted: DataFrame) -> None:
+    """Write accepted orders into the orders table, replacing older versions."""
+    publication = Publication(spark, target)
+    stage_upsert(publication, target, accepted)
+    publication.commit()
 
 
 def append_new_lines(spark: SparkSession, target: str, accepted: DataFrame) -> None:
@@ -371,13 +387,19 @@ def load_orders_quarantine(
     branches: DataFrame,
     batch_id: str,
 ) -> DataFrame:
-    """Load an order batch with quarantine; returns the accepted rows."""
+    """Load an order batch with quarantine; returns the accepted rows.
+
+    Stored orders and quarantine change together. A load that stopped while it was
+    being published is finished by the next one.
+    """
+    publication = Publication(spark, orders_table)
     accepted, rejected = screen_orders(batch, customers, sales_reps, branches)
     accepted, outdated = split_outdated(spark, orders_table, accepted)
     accepted, outdated = materialize(accepted), materialize(outdated)
     rejected = rejected.unionByName(outdated)
-    upsert_orders(spark, orders_table, accepted)
-    quarantine(spark, quarantine_table, rejected, batch_id)
+    stage_upsert(publication, orders_table, accepted)
+    stage_quarantine(publication, quarantine_table, rejected, batch_id)
+    publication.commit()
     return accepted
 
 

@@ -2,8 +2,8 @@
 
 Two tables are maintained batch by batch: the newest rows of every order, and
 the order lines, both partitioned by the month of the current order. A batch
-rewrites only the months that it touches. Batches may come late, repeatedly or
-in any order. A stopped update is finished by running it again.
+rewrites only the months that it touches, in both tables or in none. Batches may come
+late, repeatedly or in any order.
 
 The range refresh of the stored summary can also read the order and line
 layouts, once these are shown to hold exactly what the feeds hold.
@@ -22,7 +22,8 @@ from tillroll.operators.versions import newest_rows
 from tillroll.plans import layouts
 from tillroll.plans.summary import SummaryTable, check_bounds, refresh_summary
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS
-from tillroll.sources.catalog import NULL_PARTITION, create_table, publish_staged, stage_partitions, table_exists
+from tillroll.sources.catalog import NULL_PARTITION, create_table, table_exists
+from tillroll.sources.publication import Publication
 from tillroll.sources.workspace import materialize
 
 MONTH = T.StructField("order_month", T.DateType())
@@ -34,9 +35,9 @@ class LayoutError(ValueError):
     """A layout does not hold what the feeds hold."""
 
 
-def replace_orders(spark: SparkSession, name: str, rows: DataFrame, ids: DataFrame) -> None:
-    """Make `rows` the only rows of the orders in `ids`, rewriting the months that lose or gain rows."""
-    stored = spark.table(name)
+def stage_orders(publication: Publication, name: str, rows: DataFrame, ids: DataFrame) -> None:
+    """Stage `rows` as the only rows of the orders in `ids`, rewriting the months that lose or gain rows."""
+    stored = publication.spark.table(name)
     months = stored.join(ids, "order_id", "left_semi").select("order_month").union(rows.select("order_month"))
     touched = {r.order_month for r in months.distinct().collect()}
     in_touched = F.col("order_month").isin([m for m in touched if m])
@@ -44,19 +45,22 @@ def replace_orders(spark: SparkSession, name: str, rows: DataFrame, ids: DataFra
         in_touched = in_touched | F.col("order_month").isNull()
     kept = stored.where(in_touched).join(ids, "order_id", "left_anti")
     laid = kept.unionByName(rows).repartitionByRange("order_month", "order_id")
-    stage_partitions(spark, name, laid.sortWithinPartitions("order_month", "order_id"), "order_month")
-    publish_staged(spark, name, "order_month", {str(m) if m else NULL_PARTITION for m in touched}.__contains__)
+    laid = laid.sortWithinPartitions("order_month", "order_id")
+    publication.replace_partitions(name, laid, "order_month", [str(m) if m else NULL_PARTITION for m in touched])
 
 
 def update_monthly_tables(
     spark: SparkSession, orders_table: str, items_table: str, sales_orders: DataFrame, order_items: DataFrame
 ) -> None:
-    """Bring both tables up to date with a batch of orders and lines.
+    """Bring both tables up to date with a batch of orders and lines, together.
 
     Of an order whose newest rows differ, two are kept and marked ``tied``, as
     a later row may still decide. Lines of unknown or tied orders have no month
     and get one when the order is known. Rows without an order_id are left out.
+    An update that stopped before it was committed has changed nothing; one that stopped
+    after that is finished by the next update.
     """
+    publication = Publication(spark, orders_table)
     create_table(spark, orders_table, CURRENT_ORDERS, "order_month")
     create_table(spark, items_table, MONTHLY_ITEMS, "order_month")
 
@@ -64,14 +68,17 @@ def update_monthly_tables(
     known = spark.table(orders_table).join(orders, "order_id", "left_semi").select(*orders.columns)
     newest = newest_rows(known.unionByName(orders))
     newest = materialize(newest.withColumn("order_month", month_start(order_day("order_date"))))
-    replace_orders(spark, orders_table, newest, newest.select("order_id").distinct())
+    changed = newest.select("order_id").distinct()
+    stage_orders(publication, orders_table, newest, changed)
 
     items = order_items.select(*ORDER_ITEMS.fieldNames()).where("order_id IS NOT NULL")
-    ids = materialize(newest.select("order_id").union(items.select("order_id")).distinct())
+    ids = materialize(changed.union(items.select("order_id")).distinct())
     known = spark.table(items_table).join(ids, "order_id", "left_semi").select(*items.columns)
-    months = spark.table(orders_table).where("NOT tied").select("order_id", "order_month").distinct()
+    unchanged = spark.table(orders_table).join(changed, "order_id", "left_anti")
+    months = unchanged.unionByName(newest).where("NOT tied").select("order_id", "order_month").distinct()
     lines = materialize(known.unionByName(items).distinct().join(months, "order_id", "left"))
-    replace_orders(spark, items_table, lines, ids)
+    stage_orders(publication, items_table, lines, ids)
+    publication.commit()
 
 
 def row_digest(rows: DataFrame) -> tuple:

@@ -276,8 +276,7 @@ class SummaryTable:
         return stored.where(keep).select(*SUMMARY_COLUMNS)
 
     def get_property(self, key: str, table: str | None = None) -> str | None:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {table or self.name}").where(F.col("key") == key).collect()
-        return rows[0]["value"] if rows else None
+        return catalog.table_property(self.spark, table or self.name, key)
 
     def set_property(self, key: str, value: str, table: str | None = None) -> None:
         self.spark.sql(f"ALTER TABLE {table or self.name} SET TBLPROPERTIES ('{key}' = '{value}')")
@@ -309,7 +308,7 @@ class SummaryTable:
             .repartition(part)
             .sortWithinPartitions(part, *SUMMARY_KEY)
         )
-        catalog.stage_partitions(self.spark, self.name, laid_out, part)
+        catalog.stage_rows(self.spark, self.name, laid_out.select(*catalog.table_columns(self.spark, self.name)), part)
         self.set_property(STAGED_SCOPE, scope.encode(), self.staging_name)
         self.set_property(STAGED_HIGH_WATER_MARK, str(new_high_water_mark), self.staging_name)
 
@@ -328,10 +327,8 @@ class SummaryTable:
             self.set_property(HIGH_WATER_MARK, mark_text)
         else:
             self.set_property(HIGH_WATER_MARK, str(max(int(mark_text), self.high_water_mark())))
-        catalog.publish_staged(
-            self.spark, self.name, self.partition_column,
-            lambda value: self._touches(scope, value), everything=scope.everything,
-        )
+        touches = lambda value: scope.everything or self._touches(scope, value)
+        catalog.publish_staged(self.spark, self.name, self.partition_column, touches)
         return True
 
     def refresh_scope(self, source: DataFrame, scope: DateScope, run_time: TimeLike) -> None:

@@ -18,9 +18,6 @@ from pyspark.sql import types as T
 # How the catalog lists the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Marks staged tables of a joint replacement that may be swapped in.
-SWAP_READY = "tillroll.swap.ready"
-
 
 def ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -65,6 +62,12 @@ def partition_values(spark: SparkSession, name: str) -> list[str]:
     return [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
 
 
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """A table property's value, null where it is not set."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == key).collect()
+    return rows[0]["value"] if rows else None
+
+
 def staging_name(name: str) -> str:
     return f"{name[:-1]}__staging`" if name.endswith("`") else f"{name}__staging"
 
@@ -80,64 +83,53 @@ def spread_for_write(rows: DataFrame, partition_by: str, spread_key: str, sort_b
     return rows.repartition(F.col(partition_by), bucket).sortWithinPartitions(partition_by, *sort_by)
 
 
-def stage_partitions(spark: SparkSession, name: str, rows: DataFrame, partition_by: str) -> str:
+def stage_rows(spark: SparkSession, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
     """Write `rows`, distributed as given, to the staging table of `name`; returns its name.
 
-    A failed write drops the staging table, so the target is never touched.
+    The staging table is in the catalog before it has any rows, so what a stopped
+    write leaves behind goes with the table when it is dropped.
     """
     staging = staging_name(name)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
     try:
-        rows.select(*table_columns(spark, name)).write.format("parquet").partitionBy(partition_by).saveAsTable(
-            staging)
+        create_table(spark, staging, rows.schema, partition_by, replace=True)
+        append(spark, staging, rows)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
     return staging
 
 
-def publish_staged(
-    spark: SparkSession, name: str, partition_by: str, touched, everything: bool = False
-) -> None:
-    """Swap the staged partitions into `name` and drop the staging table.
-
-    Staged partition values overwrite theirs; after that, partitions for which
-    `touched(value)` holds (all when `everything`) that have no staged rows are
-    dropped. A write that fails leaves every old partition in place. Every step is idempotent, so a stopped publish can
-    simply be run again.
-    """
-    staging = staging_name(name)
-    columns = table_columns(spark, name)
+def overwrite_staged_partitions(spark: SparkSession, name: str) -> None:
+    """Let the staged partitions of `name` take the place of its own ones."""
     writer = overwriting_session(spark, "dynamic")
-    writer.table(staging).select(*columns).write.insertInto(name, overwrite=True)
+    writer.table(staging_name(name)).select(*table_columns(spark, name)).write.insertInto(name, overwrite=True)
     # The caller's session may hold a file listing of the table from before.
     spark.catalog.refreshTable(name.replace("`", ""))
-    staged = set(partition_values(spark, staging))
-    for value in partition_values(spark, name):
-        if (everything or touched(value)) and value not in staged:
-            literal = "null" if value == NULL_PARTITION else f"'{value}'"
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{partition_by}` = {literal})")
-    spark.sql(f"DROP TABLE {staging}")
-
-
-def replace_partitions(
-    spark: SparkSession,
-    name: str,
-    rows: DataFrame,
-    partition_by: str,
-    touched: Iterable[str],
-    spread_key: str,
-    sort_by: Sequence[str] = (),
-) -> None:
-    """Make the touched partitions of `name` hold exactly `rows`.
 
-    `rows` must only hold values of `partition_by` listed in `touched`.
-    Partitions not touched keep their files. Each partition value is written
-    by up to ``WRITE_SPREAD`` tasks, chosen by a hash of `spread_key`.
+
+def partitions_left_empty(spark: SparkSession, name: str, touched: Callable[[str], bool]) -> list[str]:
+    """The partitions of `name` whose value is `touched` but that have no staged rows."""
+    staged = set(partition_values(spark, staging_name(name)))
+    return [value for value in partition_values(spark, name) if touched(value) and value not in staged]
+
+
+def drop_partitions(spark: SparkSession, name: str, partition_by: str, values: Iterable[str]) -> None:
+    for value in values:
+        literal = "null" if value == NULL_PARTITION else f"'{value}'"
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{partition_by}` = {literal})")
+
+
+def publish_staged(spark: SparkSession, name: str, partition_by: str, touched: Callable[[str], bool]) -> None:
+    """Swap the staged partitions into `name` and drop the staging table.
+
+    Staged partition values overwrite theirs; after that, partitions for which
+    `touched(value)` holds that have no staged rows are dropped. A write that fails
+    leaves every old partition in place. Every step is idempotent, so a stopped
+    publish can simply be run again.
     """
-    touched = {str(v) for v in touched}
-    stage_partitions(spark, name, spread_for_write(rows, partition_by, spread_key, sort_by), partition_by)
-    publish_staged(spark, name, partition_by, touched.__contains__)
+    overwrite_staged_partitions(spark, name)
+    drop_partitions(spark, name, partition_by, partitions_left_empty(spark, name, touched))
+    spark.sql(f"DROP TABLE {staging_name(name)}")
 
 
 def rewrite_table(spark: SparkSession, name: str, write: Callable[[str], None]) -> None:
@@ -152,38 +144,7 @@ def rewrite_table(spark: SparkSession, name: str, write: Callable[[str], None])
 def rewrite_partitions(spark: SparkSession, name: str, rows: DataFrame, partition_by: str) -> None:
     """Make `name` hold exactly `rows`, distributed as given; an old table keeps its rows until all are staged."""
     if table_exists(spark, name):
-        stage_partitions(spark, name, rows, partition_by)
-        publish_staged(spark, name, partition_by, lambda value: True, everything=True)
+        stage_rows(spark, name, rows.select(*table_columns(spark, name)), partition_by)
+        publish_staged(spark, name, partition_by, lambda value: True)
     else:
         rows.write.format("parquet").partitionBy(partition_by).saveAsTable(name)
-
-
-def finish_swaps(spark: SparkSession, names: Iterable[str]) -> None:
-    """Finish a joint replacement that stopped after all of its tables were staged."""
-    for name in names:
-        staging = staging_name(name)
-        if table_exists(spark, staging):
-            if any(r["key"] == SWAP_READY for r in spark.sql(f"SHOW TBLPROPERTIES {staging}").collect()):
-                spark.sql(f"DROP TABLE IF EXISTS {name}")
-                spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-                spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('{SWAP_READY}')")
-
-
-def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Replace several tables together: all are staged before any is swapped in."""
-    finish_swaps(spark, tables)
-    staged = {}
-    try:
-        for name, rows in tables.items():
-            staging = staging_name(name)
-            spark.sql(f"DROP TABLE IF EXISTS {staging}")
-            rows.write.format("parquet").saveAsTable(staging)
-            staged[name] = staging
-    except Exception:
-        for staging in staged.values():
-            spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        raise
-    # Marked in reverse, so that a mark on the first table means that all are staged.
-    for staging in reversed(staged.values()):
-        spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{SWAP_READY}' = 'true')")
-    finish_swaps(spark, tables)

@@ -32,6 +32,7 @@ from tillroll.operators.dimensions import bounded_broadcast
 from tillroll.plans.summary import SummaryTable, refresh_days
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS
 from tillroll.sources import catalog
+from tillroll.sources.publication import replace_partitions
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,8 @@ def process_batch(
     tag = F.lit(batch_id).cast("bigint").alias("batch_id")
     orders = batch.where(F.col("feed") == "order").select("o.*", tag)
     items = batch.where(F.col("feed") == "item").select("i.*", tag)
-    catalog.replace_partitions(spark, state.orders_table, orders, "batch_id", [str(batch_id)], "order_id")
-    catalog.replace_partitions(spark, state.items_table, items, "batch_id", [str(batch_id)], "order_item_id")
+    replace_partitions(spark, state.orders_table, orders, "batch_id", [str(batch_id)], "order_id")
+    replace_partitions(spark, state.items_table, items, "batch_id", [str(batch_id)], "order_item_id")
 
     all_orders = spark.table(state.orders_table)
     all_items = spark.table(state.items_table)
