@@ -8,7 +8,7 @@ from tillroll.plans import runs
 
 
 def test_daily_close_loads_refreshes_and_reports(spark, workspace):
-    names = runs.CloseTables(*(workspace.table(n) for n in ("orders", "items", "oq", "iq", "summary")))
+    names = runs.CloseTables(*(workspace.table(n) for n in ("orders", "items", "oq", "iq", "summary", "queue")))
     args = (edge.sales_orders(spark), edge.order_items(spark), edge.customers(spark),
             edge.sales_reps(spark), edge.branches(spark))
     first = runs.daily_close(spark, names, *args, close_id="2024-09-03", as_of=edge.ts(edge.AS_OF))

@@ -351,7 +351,7 @@ def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated all-or-nothing load of the folder's line feed into an empty lines table."""
     t = SalesTables(spark, data_dir)
     target = _stored_table(spark, Workspace.create(spark), "order_items")
-    return loads.load_order_items(spark, target, t.order_items, t.sales_orders, _load_now(t))
+    return loads.load_order_items(spark, target, _as_delivered(t, data_dir, "order_items"), t.sales_orders, _load_now(t))
 
 
 def load_orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,7 +507,7 @@ def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = latest_order_load(t)
     names = runs.CloseTables(
         ws.table("orders"), ws.table("order_items"), ws.table("orders_quarantine"),
-        ws.table("items_quarantine"), table.name,
+        ws.table("items_quarantine"), table.name, ws.table("refresh_queue"),
     )
     return runs.daily_close(
         spark, names, t.sales_orders, t.order_items, t.customers, t.sales_reps, t.branches,

@@ -13,11 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.expressions import month_start, order_day, trailing_date_cutoff
 from tillroll.plans import generate, loads, reports, summary
 from tillroll.plans.summary import SummaryTable
 from tillroll.sources import catalog
+from tillroll.sources.publication import finish_publication
 from tillroll.sources.workspace import Workspace
 
 SEED_TIME = dt.datetime(2026, 4, 14, 9, 0)
@@ -72,6 +74,28 @@ def seed_and_report_run(
     )
 
 
+class RefreshQueue:
+    """Days whose stored summary is out of date, kept in a table until they have been refreshed.
+
+    Days are queued before a load changes any order. A run that stops after that leaves
+    them for the next one, which can no longer see from the orders where they had been.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
+
+    def add(self, days: DataFrame) -> None:
+        catalog.create_table(self.spark, self.name, T.StructType([T.StructField("day", T.DateType())]))
+        catalog.append(self.spark, self.name, days.toDF("day").where("day IS NOT NULL").distinct().coalesce(1))
+
+    def days(self) -> set[dt.date]:
+        """The waiting days, at most one per calendar day."""
+        return {r.day for r in self.spark.table(self.name).distinct().collect()}
+
+    def clear(self) -> None:
+        self.spark.sql(f"DROP TABLE {self.name}")
+
+
 @dataclass(frozen=True)
 class CloseTables:
     """Tables a nightly close writes."""
@@ -81,6 +105,7 @@ class CloseTables:
     orders_quarantine: str
     items_quarantine: str
     summary: str
+    refresh_queue: str
 
 
 def daily_close(
@@ -97,41 +122,35 @@ def daily_close(
     """Nightly run: quarantine-load the day's batches, refresh every day they touch,
     and return the summary report as of `as_of`.
 
-    Touched days are the order days of the accepted orders, of the stored
-    versions they replace, and of the orders of the accepted lines. Loading
-    the same batches again changes nothing but the refresh time.
+    Touched days are the order days of the batch's orders, of the stored versions they
+    may replace, and of the stored orders that its lines belong to. They are queued before
+    the load and leave the queue after the refresh, so a close that stopped anywhere and is run
+    again gives what a clean one gives. Loading the same batches again changes nothing
+    but the refresh time.
     """
-    for name in (tables.orders, tables.order_items):
-        if not catalog.table_exists(spark, name):
-            table_key = "orders" if name == tables.orders else "order_items"
-            schema, partition_by = loads.STORED_TABLES[table_key]
-            catalog.create_table(spark, name, schema, partition_by=partition_by)
+    finish_publication(spark, tables.orders)
+    for name, stored in ((tables.orders, "orders"), (tables.order_items, "order_items")):
+        schema, partition_by = loads.STORED_TABLES[stored]
+        catalog.create_table(spark, name, schema, partition_by=partition_by)
     summary_table = SummaryTable(spark, tables.summary)
     summary_table.create_if_absent()
 
-    batch_ids = batch_orders.select("order_id").distinct()
-    replaced_days = (
-        spark.table(tables.orders).join(batch_ids, "order_id", "left_semi")
-        .select(order_day("order_date").alias("d")).distinct().collect()
-    )
-    accepted_orders = loads.load_orders_quarantine(
+    ids = batch_orders.select("order_id").union(batch_items.select("order_id")).distinct()
+    replaced = spark.table(tables.orders).join(ids, "order_id", "left_semi")
+    queue = RefreshQueue(spark, tables.refresh_queue)
+    queue.add(batch_orders.select(order_day("order_date")).union(replaced.select(order_day("order_date"))))
+
+    loads.load_orders_quarantine(
         spark, tables.orders, tables.orders_quarantine, batch_orders, customers, sales_reps, branches, close_id
     )
-    stored_orders = spark.table(tables.orders).drop("order_month")
-    accepted_lines = loads.load_order_items_quarantine(
-        spark, tables.order_items, tables.items_quarantine, batch_items, stored_orders, close_id
-    )
-    line_orders = accepted_lines.select("order_id").distinct()
-    touched = (
-        accepted_orders.select(order_day("order_date").alias("d"))
-        .union(stored_orders.join(line_orders, "order_id", "left_semi").select(order_day("order_date").alias("d")))
-        .distinct()
-        .collect()
+    loads.load_order_items_quarantine(
+        spark, tables.order_items, tables.items_quarantine, batch_items, spark.table(tables.orders), close_id
     )
-    days = {r.d for r in touched + replaced_days if r.d is not None}
+    days = queue.days()
     # The orders table holds one current row per order, partitioned by month,
     # so only the months of the touched days need to be read.
     months = sorted({d.replace(day=1) for d in days})
     in_months = spark.table(tables.orders).where(F.col("order_month").isin(months)).drop("order_month")
     summary.refresh_days(summary_table, in_months, spark.table(tables.order_items), branches, sales_reps, days)
+    queue.clear()
     return reports.report_summary(summary_table.read_from(trailing_date_cutoff(as_of)), sales_reps, branches, as_of)
