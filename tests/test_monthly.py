@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import edge
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,22 @@ def test_batches_in_any_order_give_the_raw_report(spark, workspace):
         assert spark.table(items_table).count() == items.count()
 
 
+def test_a_batch_reads_only_the_months_of_its_orders(spark, workspace):
+    first, items = edge.sales_orders(spark), edge.order_items(spark)
+    tables = workspace.table("orders"), workspace.table("items")
+    monthly.update_monthly_tables(spark, *tables, first, items)
+    files = [f for t in tables for f in spark.table(t).inputFiles() if "order_month=2024-08" not in f and "order_month=2024-07" not in f]
+    assert files
+    for file in files:
+        # Made unreadable on purpose: a batch that opened one of these files would fail.
+        Path(file.removeprefix("file://")).write_text("not a Parquet file")
+    spark.catalog.clearCache()
+    moved = later(first, 1, 1, order_date="2024-07-02 08:00:00")
+    monthly.update_monthly_tables(spark, *tables, moved, items.where("order_id = 12"))
+    months = {r.order_month.month for r in spark.table(tables[1]).where("order_month IN ('2024-07-01')").collect()}
+    assert months == {7} and len(files) >= 4
+
+
 def test_job_equals_the_raw_report(spark, odd_dir):
     assert rows(jobs.report_raw_from_current_orders(spark, odd_dir)) == rows(jobs.report_raw(spark, odd_dir))
 

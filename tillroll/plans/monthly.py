@@ -12,8 +12,9 @@ layouts, once these are shown to hold exactly what the feeds hold.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +23,7 @@ from tillroll.operators.versions import newest_rows
 from tillroll.plans import layouts
 from tillroll.plans.summary import SummaryTable, check_bounds, refresh_summary
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS
-from tillroll.sources.catalog import NULL_PARTITION, create_table, table_exists
+from tillroll.sources.catalog import NULL_PARTITION, companion_name, create_table, table_exists
 from tillroll.sources.publication import Publication
 from tillroll.sources.workspace import materialize
 
@@ -31,24 +32,64 @@ CURRENT_ORDERS = T.StructType([*SALES_ORDERS.fields, T.StructField("tied", T.Boo
 MONTHLY_ITEMS = T.StructType([*ORDER_ITEMS.fields, MONTH])
 
 
+# Order ids per partition of the index. Ids are given out in order, so a night's orders lie in few partitions.
+SLOT_ORDERS = 1_000_000
+ORDER_MONTHS = T.StructType([SALES_ORDERS["order_id"], MONTH, T.StructField("slot", T.LongType())])
+
+
 class LayoutError(ValueError):
     """A layout does not hold what the feeds hold."""
 
 
-def stage_orders(publication: Publication, name: str, rows: DataFrame, ids: DataFrame) -> None:
-    """Stage `rows` as the only rows of the orders in `ids`, rewriting the months that lose or gain rows."""
-    stored = publication.spark.table(name)
+def in_months(months: Iterable[dt.date | None]) -> Column:
+    """Rows of the given order months, null among them; the test reaches the partitions."""
+    months = set(months)
+    found = F.col("order_month").isin([m for m in months if m])
+    return found | F.col("order_month").isNull() if None in months else found
+
+
+def months_index(orders_table: str) -> str:
+    """The table that knows in which months the rows and lines of every order lie."""
+    return companion_name(orders_table, "months")
+
+
+def slot_of(order_id: Column) -> Column:
+    return F.floor(order_id / SLOT_ORDERS).cast("bigint").alias("slot")
+
+
+def stage_orders(publication: Publication, name: str, stored: DataFrame, rows: DataFrame, ids: DataFrame) -> None:
+    """Stage `rows` as the only rows of the orders in `ids`, rewriting the months that lose or gain rows.
+
+    `stored` are the rows of `name` in all months where these orders may lie.
+    """
     months = stored.join(ids, "order_id", "left_semi").select("order_month").union(rows.select("order_month"))
     touched = {r.order_month for r in months.distinct().collect()}
-    in_touched = F.col("order_month").isin([m for m in touched if m])
-    if None in touched:
-        in_touched = in_touched | F.col("order_month").isNull()
-    kept = stored.where(in_touched).join(ids, "order_id", "left_anti")
+    kept = publication.spark.table(name).where(in_months(touched)).join(ids, "order_id", "left_anti")
     laid = kept.unionByName(rows).repartitionByRange("order_month", "order_id")
     laid = laid.sortWithinPartitions("order_month", "order_id")
     publication.replace_partitions(name, laid, "order_month", [str(m) if m else NULL_PARTITION for m in touched])
 
 
+def stored_order_rows(spark: SparkSession, orders_table: str, items_table: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows and lines of all months where the orders in `ids` lie, found by the index."""
+    slots = [r.slot for r in ids.select(slot_of(F.col("order_id"))).distinct().collect()]
+    index = spark.table(months_index(orders_table)).where(F.col("slot").isin(slots))
+    months = [r.order_month for r in index.join(ids, "order_id", "left_semi").select("order_month").distinct().collect()]
+    return tuple(spark.table(name).where(in_months(months)) for name in (orders_table, items_table))
+
+
+def create_monthly_tables(spark: SparkSession, orders_table: str, items_table: str) -> None:
+    create_table(spark, orders_table, CURRENT_ORDERS, "order_month")
+    create_table(spark, items_table, MONTHLY_ITEMS, "order_month")
+    create_table(spark, months_index(orders_table), ORDER_MONTHS, "slot")
+
+
+def batch_order_ids(sales_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The orders that a batch of order rows and lines is about."""
+    ids = sales_orders.select("order_id").union(order_items.select("order_id"))
+    return materialize(ids.where("order_id IS NOT NULL").distinct())
+
+
 def update_monthly_tables(
     spark: SparkSession, orders_table: str, items_table: str, sales_orders: DataFrame, order_items: DataFrame
 ) -> None:
@@ -57,27 +98,33 @@ def update_monthly_tables(
     Of an order whose newest rows differ, two are kept and marked ``tied``, as
     a later row may still decide. Lines of unknown or tied orders have no month
     and get one when the order is known. Rows without an order_id are left out.
-    An update that stopped before it was committed has changed nothing; one that stopped
-    after that is finished by the next update.
+    Only the months in which the batch's orders lie are read, and only those that change
+    are written. An update that stopped before it was committed has changed nothing; one
+    that stopped after that is finished by the next update.
     """
     publication = Publication(spark, orders_table)
-    create_table(spark, orders_table, CURRENT_ORDERS, "order_month")
-    create_table(spark, items_table, MONTHLY_ITEMS, "order_month")
+    create_monthly_tables(spark, orders_table, items_table)
+    ids = batch_order_ids(sales_orders, order_items)
+    stored_orders, stored_items = stored_order_rows(spark, orders_table, items_table, ids)
 
     orders = sales_orders.select(*SALES_ORDERS.fieldNames()).where("order_id IS NOT NULL")
-    known = spark.table(orders_table).join(orders, "order_id", "left_semi").select(*orders.columns)
+    known = stored_orders.join(ids, "order_id", "left_semi").select(*orders.columns)
     newest = newest_rows(known.unionByName(orders))
     newest = materialize(newest.withColumn("order_month", month_start(order_day("order_date"))))
-    changed = newest.select("order_id").distinct()
-    stage_orders(publication, orders_table, newest, changed)
+    stage_orders(publication, orders_table, stored_orders, newest, ids)
 
     items = order_items.select(*ORDER_ITEMS.fieldNames()).where("order_id IS NOT NULL")
-    ids = materialize(changed.union(items.select("order_id")).distinct())
-    known = spark.table(items_table).join(ids, "order_id", "left_semi").select(*items.columns)
-    unchanged = spark.table(orders_table).join(changed, "order_id", "left_anti")
-    months = unchanged.unionByName(newest).where("NOT tied").select("order_id", "order_month").distinct()
+    known = stored_items.join(ids, "order_id", "left_semi").select(*items.columns)
+    months = newest.where("NOT tied").select("order_id", "order_month").distinct()
     lines = materialize(known.unionByName(items).distinct().join(months, "order_id", "left"))
-    stage_orders(publication, items_table, lines, ids)
+    stage_orders(publication, items_table, stored_items, lines, ids)
+
+    places = newest.select("order_id", "order_month").union(lines.select("order_id", "order_month")).distinct()
+    slots = [r.slot for r in ids.select(slot_of(F.col("order_id"))).distinct().collect()]
+    index = spark.table(months_index(orders_table))
+    kept = index.where(F.col("slot").isin(slots)).join(ids, "order_id", "left_anti")
+    places = kept.unionByName(places.withColumn("slot", slot_of(F.col("order_id")))).repartition("slot")
+    publication.replace_partitions(months_index(orders_table), places, "slot", map(str, slots))
     publication.commit()
 
 

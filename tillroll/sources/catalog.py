@@ -44,6 +44,8 @@ def table_columns(spark: SparkSession, name: str) -> list[str]:
 def append(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Append `rows` to table `name`, matching columns by name."""
     rows.select(*table_columns(spark, name)).write.insertInto(name, overwrite=False)
+    # Rows of a stream's batch are written by a session of their own; this one may hold an older file listing.
+    spark.catalog.refreshTable(name.replace("`", ""))
 
 
 def overwriting_session(spark: SparkSession, mode: str) -> SparkSession:
@@ -68,8 +70,13 @@ def table_property(spark: SparkSession, name: str, key: str) -> str | None:
     return rows[0]["value"] if rows else None
 
 
+def companion_name(name: str, ending: str) -> str:
+    """The name of a table that belongs to table `name` and lies beside it."""
+    return f"{name[:-1]}__{ending}`" if name.endswith("`") else f"{name}__{ending}"
+
+
 def staging_name(name: str) -> str:
-    return f"{name[:-1]}__staging`" if name.endswith("`") else f"{name}__staging"
+    return companion_name(name, "staging")
 
 
 # Each partition value is spread over at most this many write tasks, so one

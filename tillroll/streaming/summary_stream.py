@@ -4,15 +4,12 @@ Both feeds are read as one Structured Streaming query (the two file streams
 are unioned under a common schema), so there is a single writer to the
 summary. Each micro-batch:
 
-1. lands its order and line rows in two accumulation tables, in a partition
-   named after the batch id; a replayed batch overwrites its own partition, so
-   a restart neither loses nor doubles rows;
-2. finds the days it touches: the order dates of its order rows, and the order
-   dates of every stored version of the orders its lines belong to (a line
-   that arrives before its order touches nothing until the order arrives,
-   whose own date is then touched);
-3. refreshes exactly those days over everything accumulated so far, as a
-   one-day range refresh of each would.
+1. queues the days it touches: the order dates of its order rows, and those of the
+   stored orders that its rows and lines belong to (a line that arrives before its
+   order touches nothing until the order arrives, whose own date is then touched);
+2. brings the current orders and their lines, kept by order month, up to date; loading a
+   replayed batch again changes nothing, so a restart neither loses nor doubles rows;
+3. refreshes the queued days from their own months, as a one-day range refresh of each would.
 
 Stream progress is kept in the checkpoint location. The refresh of a batch is
 idempotent apart from ``refreshed_at``, so replaying a batch is safe.
@@ -24,15 +21,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.expressions import order_day
-from tillroll.operators.dimensions import bounded_broadcast
+from tillroll.plans import monthly
+from tillroll.plans.refresh_queue import RefreshQueue
 from tillroll.plans.summary import SummaryTable, refresh_days
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS
-from tillroll.sources import catalog
-from tillroll.sources.publication import replace_partitions
+from tillroll.sources.catalog import companion_name
+from tillroll.sources.publication import finish_publication
 
 
 @dataclass(frozen=True)
@@ -55,16 +52,6 @@ def _feed(stream: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-
-
-def _ensure_tables(spark: SparkSession, state: StreamState) -> None:
-    for name, schema in ((state.orders_table, SALES_ORDERS), (state.items_table, ORDER_ITEMS)):
-        if not catalog.table_exists(spark, name):
-            catalog.create_table(spark, name, _with_batch(schema), partition_by="batch_id")
-
-
 def process_batch(
     spark: SparkSession,
     table: SummaryTable,
@@ -74,30 +61,24 @@ def process_batch(
     batch: DataFrame,
     batch_id: int,
 ) -> None:
-    """Land one micro-batch and refresh the days it touches."""
-    _ensure_tables(spark, state)
-    tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-    orders = batch.where(F.col("feed") == "order").select("o.*", tag)
-    items = batch.where(F.col("feed") == "item").select("i.*", tag)
-    replace_partitions(spark, state.orders_table, orders, "batch_id", [str(batch_id)], "order_id")
-    replace_partitions(spark, state.items_table, items, "batch_id", [str(batch_id)], "order_item_id")
-
-    all_orders = spark.table(state.orders_table)
-    all_items = spark.table(state.items_table)
-    new_orders = all_orders.where(F.col("batch_id") == batch_id)
-    new_lines = all_items.where(F.col("batch_id") == batch_id)
-    # Every version of an order counts: an order that moves to another day changes both days.
-    changed = bounded_broadcast(new_orders.select("order_id").union(new_lines.select("order_id")).distinct())
-    touched = all_orders.join(changed, "order_id", "left_semi").select(order_day("order_date").alias("d")).distinct()
-    days = sorted(r.d for r in touched.collect() if r.d is not None)
-    refresh_days(
-        table,
-        all_orders.select(*SALES_ORDERS.fieldNames()),
-        all_items.select(*ORDER_ITEMS.fieldNames()),
-        branches,
-        sales_reps,
-        days,
-    )
+    """Load one micro-batch and refresh the days it touches, reading only the months of its orders and days."""
+    finish_publication(spark, state.orders_table)
+    monthly.create_monthly_tables(spark, state.orders_table, state.items_table)
+    orders, items = (batch.where(F.col("feed") == feed).select(f"{row}.*") for feed, row in (("order", "o"), ("item", "i")))
+    ids = monthly.batch_order_ids(orders, items)
+    stored, _ = monthly.stored_order_rows(spark, state.orders_table, state.items_table, ids)
+    queue = RefreshQueue(spark, companion_name(state.orders_table, "refresh_queue"))
+    # Where an order was and where it is now: one that moves to another day changes both days.
+    before = stored.join(ids, "order_id", "left_semi").select(order_day("order_date"))
+    queue.add(orders.select(order_day("order_date")).union(before))
+    monthly.update_monthly_tables(spark, state.orders_table, state.items_table, orders, items)
+
+    days = queue.days()
+    months = monthly.in_months({day.replace(day=1) for day in days})
+    current = spark.table(state.orders_table).where(months).where("NOT tied").select(*SALES_ORDERS.fieldNames())
+    lines = spark.table(state.items_table).where(months).select(*ORDER_ITEMS.fieldNames())
+    refresh_days(table, current, lines, branches, sales_reps, days)
+    queue.clear()
 
 
 def start_summary_stream(
