@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import audits, checks, generate, layouts, loads, monthly, reports, runs, summary, trends
+from tillroll.plans import audits, checks, generate, history, layouts, loads, monthly, reports, runs, summary, trends
 from tillroll.plans.summary import SummaryTable
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS, SALES_REPS
 from tillroll.sources import catalog
@@ -226,6 +226,23 @@ def summary_refresh_trailing(spark: SparkSession, data_dir: str, as_of=None, day
     return table.read()
 
 
+def summary_refresh_and_report(spark: SparkSession, data_dir: str, start_date=None, end_date=None, as_of=None) -> DataFrame:
+    """Refresh a date range of a copy of the stored summary, then report from that same table."""
+    t = SalesTables(spark, data_dir)
+    start_date, end_date = given_range(start_date, end_date, lambda: order_range(t))
+    table = stored_summary(spark, t)
+    summary.refresh_summary(table, t.sales_orders, t.order_items, t.branches, t.sales_reps, start_date, end_date)
+    return runs.report_from_table(table, t.sales_reps, t.branches, as_of or latest_order_load(t))
+
+
+def summary_nightly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each night's loads changed in the summary, from an empty one on."""
+    t, ws = SalesTables(spark, data_dir), Workspace.create(spark)
+    tables = history.HistoryTables(*map(ws.table, ("summary_history", "summary_after_last_night", "last_night")))
+    history.extend_history(spark, tables, t.sales_orders, t.order_items, t.branches, t.sales_reps)
+    return history.read_history(spark, tables)
+
+
 # Checks ----------------------------------------------------------------------
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.expressions import month_start, order_day, trailing_date_cutoff
+from tillroll.functions.expressions import TimeLike, month_start, order_day, trailing_date_cutoff
 from tillroll.plans import generate, loads, reports, summary
 from tillroll.plans.refresh_queue import RefreshQueue
 from tillroll.plans.summary import SummaryTable
@@ -74,6 +74,11 @@ def seed_and_report_run(
     )
 
 
+def report_from_table(table: SummaryTable, sales_reps: DataFrame, branches: DataFrame, as_of: TimeLike) -> DataFrame:
+    """The six-month summary report, read from the stored summary alone."""
+    return reports.report_summary(table.read_from(trailing_date_cutoff(as_of)), sales_reps, branches, as_of)
+
+
 @dataclass(frozen=True)
 class CloseTables:
     """Tables a nightly close writes."""
@@ -131,4 +136,4 @@ def daily_close(
     in_months = spark.table(tables.orders).where(F.col("order_month").isin(months)).drop("order_month")
     summary.refresh_days(summary_table, in_months, spark.table(tables.order_items), branches, sales_reps, days)
     queue.clear()
-    return reports.report_summary(summary_table.read_from(trailing_date_cutoff(as_of)), sales_reps, branches, as_of)
+    return report_from_table(summary_table, sales_reps, branches, as_of)
