@@ -6,11 +6,13 @@ import datetime as dt
 from decimal import Decimal
 
 import edge
+from pyspark.sql import functions as F
 
 from tillroll.operators import checks
 from tillroll.plans import loads
 from tillroll.schemas import SALES_ORDERS
 from tillroll.sources import catalog
+from tillroll.sources.tables import SalesTables
 
 LOADED = edge.LOADED
 
@@ -179,3 +181,18 @@ def test_dimension_load_flags_long_names_and_repeated_keys(spark, workspace):
         spark, names, branches, edge.sales_reps(spark), edge.customers(spark)).collect())
     assert got == [("branches", "duplicate_key", "branch_id", 3, 2), ("branches", "too_long", "branch_name", 3, 1)]
     assert not catalog.table_exists(spark, names["branches"])
+
+
+def test_a_load_scans_its_batch_twice_and_splits_hot_unknown_values(spark, small_dir):
+    t = SalesTables(spark, small_dir)
+    found = loads.order_violations(t.sales_orders, t.customers, t.sales_reps, t.branches, None)
+    # The unknown references are found by one scan before; the rules need another.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [order_id") == 1
+
+    # One unknown customer, made up, has a third of the orders.
+    hot = t.sales_orders.withColumn("customer_id", F.when(F.col("order_id") % 3 == 0, -1).otherwise(F.col("customer_id")))
+    references = loads.order_references(t.customers, t.sales_reps, t.branches)
+    salted, broadcast = (checks.flag_unknown(hot, references, limit) for limit in (0, 1000))
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert salted.exceptAll(broadcast).isEmpty() and broadcast.exceptAll(salted).isEmpty()
+    assert salted.where(F.array_contains("_unknown", "customer_id")).count() >= hot.count() // 3

@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from tillroll.functions.expressions import line_total, month_start, timestamp_value
 from tillroll.operators import checks
-from tillroll.operators.dimensions import bounded_broadcast
 from tillroll.schemas import (
     BRANCHES,
     CUSTOMERS,
@@ -85,21 +84,6 @@ def with_load_time(rows: DataFrame, schema, now: dt.datetime, fill_nulls: bool =
     return rows.select(*cols)
 
 
-def _rule(frame: DataFrame, rule: str) -> DataFrame:
-    return frame.select(F.lit(rule).alias("rule"), "column_name", "key_value", "row_count")
-
-
-def _repeated(rows: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
-    """Batch keys in more than one batch row, or already stored; row_count = batch rows."""
-    counted = rows.groupBy(F.col(key).cast("bigint").alias("key_value")).agg(F.count(F.lit(1)).alias("row_count"))
-    flagged = F.col("row_count") > 1
-    if stored is not None:
-        known = stored.select(F.col(key).cast("bigint").alias("key_value"), F.lit(True).alias("_stored")).distinct()
-        counted = counted.join(known, "key_value", "left")
-        flagged = flagged | F.col("_stored").isNotNull()
-    return counted.where(flagged).select(F.lit(key).alias("column_name"), "key_value", "row_count")
-
-
 # All-or-nothing loads ---------------------------------------------------------
 
 
@@ -108,19 +92,9 @@ def dimension_violations(branches: DataFrame, sales_reps: DataFrame, customers:
     batch = {"branches": branches, "sales_reps": sales_reps, "customers": customers}
     frames = []
     for table, (schema, required, limits) in DIMENSION_RULES.items():
-        rows, key = batch[table], schema.fieldNames()[0]
-        parts = [
-            _rule(checks.null_violations(rows, required, key), "not_null"),
-            _rule(_repeated(rows, key, None), "duplicate_key"),
-        ]
-        parts += [
-            _rule(checks.length_violations(rows, col, limit, key).drop("max_length"), "too_long")
-            for col, limit in limits
-        ]
-        if table == "sales_reps":
-            parts.append(_rule(checks.orphan_violations(rows, "branch_id", branches, "branch_id", key),
-                               "foreign_key"))
-        frames.append(checks.union_all(parts).select(F.lit(table).alias("table_name"), *VIOLATION_COLUMNS))
+        references = [("branch_id", branches, "branch_id")] if table == "sales_reps" else []
+        found = checks.broken_rules(batch[table], schema.fieldNames()[0], required, limits, references)
+        frames.append(found.select(F.lit(table).alias("table_name"), *VIOLATION_COLUMNS))
     return checks.union_all(frames)
 
 
@@ -150,20 +124,18 @@ def load_dimensions(
     return violations
 
 
+def order_references(customers: DataFrame, sales_reps: DataFrame, branches: DataFrame) -> list[checks.Reference]:
+    parents = {"customer_id": customers, "sales_rep_id": sales_reps, "branch_id": branches}
+    return [(column, parents[column], key) for column, key in ORDER_REFERENCES]
+
+
 def order_violations(
     batch: DataFrame, customers: DataFrame, sales_reps: DataFrame, branches: DataFrame, stored: DataFrame | None
 ) -> DataFrame:
     """(rule, column_name, order_id, row_count) for an order batch."""
-    parents = {"customer_id": customers, "sales_rep_id": sales_reps, "branch_id": branches}
-    parts = [
-        _rule(checks.null_violations(batch, ORDER_REQUIRED, "order_id"), "not_null"),
-        _rule(_repeated(batch, "order_id", stored), "duplicate_key"),
-        _rule(checks.length_violations(batch, "status", STATUS_LIMIT, "order_id").drop("max_length"), "too_long"),
-    ]
-    for column, parent_key in ORDER_REFERENCES:
-        parts.append(_rule(checks.orphan_violations(batch, column, parents[column], parent_key, "order_id"),
-                           "foreign_key"))
-    return checks.union_all(parts).withColumnRenamed("key_value", "order_id")
+    references = order_references(customers, sales_reps, branches)
+    found = checks.broken_rules(batch, "order_id", ORDER_REQUIRED, [("status", STATUS_LIMIT)], references, stored)
+    return found.withColumnRenamed("key_value", "order_id")
 
 
 def load_orders(
@@ -188,14 +160,9 @@ def load_orders(
 
 def item_violations(batch: DataFrame, orders: DataFrame, stored: DataFrame | None) -> DataFrame:
     """(rule, column_name, order_item_id, row_count) for an order-line batch."""
-    parts = [
-        _rule(checks.null_violations(batch, ITEM_REQUIRED, "order_item_id"), "not_null"),
-        _rule(_repeated(batch, "order_item_id", stored), "duplicate_key"),
-        _rule(checks.length_violations(batch, "product_name", PRODUCT_NAME_LIMIT, "order_item_id")
-              .drop("max_length"), "too_long"),
-        _rule(checks.orphan_violations(batch, "order_id", orders, "order_id", "order_item_id"), "foreign_key"),
-    ]
-    return checks.union_all(parts).withColumnRenamed("key_value", "order_item_id")
+    limits, references = [("product_name", PRODUCT_NAME_LIMIT)], [("order_id", orders, "order_id")]
+    found = checks.broken_rules(batch, "order_item_id", ITEM_REQUIRED, limits, references, stored)
+    return found.withColumnRenamed("key_value", "order_item_id")
 
 
 def load_order_items(
@@ -220,22 +187,6 @@ def _reasons(*flags: tuple[Column, str]) -> Column:
     return F.filter(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in flags]), lambda r: r.isNotNull())
 
 
-def _missing_flag(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """`rows` with ``_missing_<column>``: true when a non-null value matches no parent row.
-
-    The values that have no parent are found first, from de-duplicated values
-    on both sides, so a hot value travels once per partition. That set is
-    broadcast when it is provably small, so the batch itself is never
-    shuffled by a possibly skewed reference column.
-    """
-    values = rows.where(F.col(column).isNotNull()).select(F.col(column).alias("_v")).distinct()
-    known = parent.select(F.col(parent_key).alias("_v")).distinct()
-    missing = values.join(known, "_v", "left_anti").select(
-        F.col("_v").alias(f"_m_{column}"), F.lit(True).alias(f"_missing_{column}"))
-    missing = bounded_broadcast(missing)
-    return rows.join(missing, rows[column] == missing[f"_m_{column}"], "left").drop(f"_m_{column}")
-
-
 def screen_orders(
     batch: DataFrame, customers: DataFrame, sales_reps: DataFrame, branches: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -248,18 +199,12 @@ def screen_orders(
     'tied_latest_version'. Rejected rows carry an array of reasons.
     """
     cols = SALES_ORDERS.fieldNames()
-    flagged = batch.select(*cols)
-    for column, parent, key in (
-        ("customer_id", customers, "customer_id"),
-        ("sales_rep_id", sales_reps, "sales_rep_id"),
-        ("branch_id", branches, "branch_id"),
-    ):
-        flagged = _missing_flag(flagged, column, parent, key)
+    flagged = checks.flag_unknown(batch.select(*cols), order_references(customers, sales_reps, branches))
     reasons = _reasons(
         (F.col("order_id").isNull(), "not_null:order_id"),
         *[(F.col(c).isNull(), f"not_null:{c}") for c in ORDER_REQUIRED],
         (F.char_length("status") > STATUS_LIMIT, "too_long:status"),
-        *[(F.col(f"_missing_{c}").isNotNull(), f"foreign_key:{c}") for c, _ in ORDER_REFERENCES],
+        *[(F.array_contains("_unknown", c), f"foreign_key:{c}") for c, _ in ORDER_REFERENCES],
     )
     screened = flagged.select(*cols, reasons.alias("reasons"))
     bad = screened.where(F.size("reasons") > 0)
