@@ -38,6 +38,20 @@ def test_short_article_without_marks_is_found():
         assert model.text(marked.replace("<article>", instead)) == model.text(marked) == f"Title 40\n{LONG} & more\nTo."
 
 
+def test_names_and_plain_elements_are_weighed_not_ruled_out():
+    model = main_text.PageModel(dict(sum((main_text.label_counts(page(n)) for n in range(30)), Counter())))
+    comments = f"<section class=comment-list>{f'<p>{LONG}</p>' * 20}</section>"
+    for name in ("class='post comments-open'", "id=market-share-report", "class=no-sidebar"):
+        text = model.text(f"<body><div {name}><header><h1>Rivers</h1></header><p>{LONG}</p>{comments}</div>")
+        assert text == f"Rivers\n{LONG}"
+    assert model.text(f"<article><p>Use <code class=search>find</code> now.<p>{LONG}</article>") == f"Use find now.\n{LONG}"
+    assert model.text("<article><p>One <span class=ad>buy</span><script>x</script> two.</article>") == "One two."
+    menu, owner = "<div><a href=x>Home</a> <a href=y>News</a></div>", "<div>&copy; 2020 A Firm</div>"
+    assert model.text(f"<body>{menu}<div><h1>Rivers</h1><p>{LONG}</p></div>{owner}") == f"Rivers\n{LONG}"
+    assert model.text(f"<body><ul><li><a href=x>Home</a><li><a href=y>News</a></ul><h1>Rivers</h1><p>{LONG}</p>") == f"Rivers\n{LONG}"
+    assert model.text(f"<body>{menu}<h1>Rivers</h1><p>{LONG}</p>{owner}") == f"Rivers\n{LONG}"
+
+
 def test_groups_of_close_vectors_equal_brute_force(spark, docs):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(40, 16))

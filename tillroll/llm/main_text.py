@@ -7,13 +7,15 @@ again and give every node its exact probability of being content.
 
 The potentials are counted on labelled pages: pages that mark their article with
 ``<article>`` or ``<main>`` label their own nodes. At most ``SAMPLE_PAGES`` of them,
-chosen by the hash of their id, are used. Elements that say themselves that they
-are no content (navigation, forms, scripts, comment lists and so on) are
-observed, not guessed.
+with the smallest hashes, are used. Only elements whose tag rules content out
+(navigation, forms, scripts and so on) are observed to be none. What an element's
+class or id says about it is a role with a potential of its own.
 
-Other pages hold their article in an unnamed element or directly in the body. The
-parent-child potential for these is counted on the same labelled pages with the
-marks hidden: once with the article as a plain element, once without that element.
+Other pages hold their article in an unnamed element or directly in the body, and
+may have plain elements for menus and footers too. Their potentials are counted on
+the same labelled pages with all marks hidden: once with the article as a plain
+element, once without that element. Only for these pages does the model look at
+words and links.
 
 Null and empty pages have an empty text. Broken or cut-off markup is read as far
 as it goes. Repeated rows are read one by one. Only ``page_id``, ``url`` and ``html``
@@ -32,9 +34,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 2000
-# Share of the counts that every potential gets besides its own, and the largest say of a node's words.
+# Share of the counts that every potential gets besides its own.
 SMOOTHING = 0.02
-MOST_WORD_RATIO = 3.0
+# How far a node's words may speak against content, and for it.
+LOOKS_RANGE = 0.05, 3.0
 
 ARTICLE_TAGS = {"article", "main"}
 SIDE_TAGS = set(
@@ -44,6 +47,12 @@ INLINE_TAGS = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr br img input".split()
 )
+# Elements within a line of text: they end no line, whether or not they are content.
+WITHIN_LINE = INLINE_TAGS | set("button canvas iframe noscript object script select style svg template".split())
+# Inline elements that serve as boxes, so that their names count.
+INLINE_BOXES = {"a", "ins", "span"}
+# Elements that a reader of the page does not see.
+UNSEEN = set("head noscript script style template".split())
 VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements that an opening tag of the same group ends, within the nearest container.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -58,39 +67,67 @@ SIDE_WORDS = set(
     "subscribe toolbar widget".split()
 )
 ARTICLE_WORDS = set("article articlebody content entry main post story".split())
-WORD = re.compile(r"[A-Za-z]+")
+NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+COPYRIGHT = re.compile(r"\s*(©|\(c\) |copyright\b|all rights reserved)", re.IGNORECASE)
+
+# Probability that a node of a role is content under a parent that is not, and under one that is, before any counts.
+PRIORS = {
+    "plain": (0.5, 0.9),
+    "article": (0.9, 0.9),
+    "header": (0.02, 0.9),
+    "named side": (0.02, 0.1),
+    "in side": (0.02, 0.9),
+    "side": (0.02, 0.02),
+    "page": (0.02, 0.02),
+}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "role", "inside", "words", "linked")
+    __slots__ = ("tag", "parent", "role", "words", "linked", "copyright")
 
-    def __init__(self, tag: str, parent: int, role: str, inside: bool):
-        self.tag, self.parent, self.role, self.inside = tag, parent, role, inside
+    def __init__(self, tag: str, parent: int, role: str):
+        self.tag, self.parent, self.role = tag, parent, role
         self.words = self.linked = 0
+        self.copyright = False
+
+
+def named_role(attributes: list) -> str:
+    """What the names of an element say: ``article``, ``named side``, or ``plain`` if nothing or both.
+
+    A name counts by its first and last word: a ``comment-list`` and a ``site-footer``
+    lie beside the article, a ``market-share-report`` need not.
+    """
+    found = set()
+    for name in " ".join(v for k, v in attributes if v and k in ("class", "id", "role")).split():
+        words = [w.lower() for w in NAME_WORD.findall(name)]
+        if words and words[0] not in ("has", "no", "with", "without"):
+            if words[0] in SIDE_WORDS or words[-1] in SIDE_WORDS:
+                found.add("named side")
+            elif ARTICLE_WORDS.intersection(words):
+                found.add("article")
+    return found.pop() if len(found) == 1 else "plain"
 
 
-def role_of(tag: str, attributes: list, inside: bool) -> str:
-    """``side``, ``article`` or ``plain``; `inside` an article, a header is part of it."""
+def role_of(tag: str, attributes: list, parent: str) -> str:
+    """The role of an element under a parent of role `parent`."""
     if tag in ARTICLE_TAGS:
         return "article"
-    if tag in SIDE_TAGS or tag == "header" and not inside:
+    if tag in SIDE_TAGS:
         return "side"
-    names = {w.lower() for k, v in attributes if v and k in ("class", "id", "role") for w in WORD.findall(v)}
-    if not names or tag in ("html", "body"):
-        return "plain"
-    if names & SIDE_WORDS and not names & {"has", "no", "with", "without"}:
-        return "side"
-    return "article" if names & ARTICLE_WORDS else "plain"
+    if tag in ("html", "body"):
+        return "page"
+    role = "header" if tag == "header" else named_role(attributes)
+    return "in side" if role == "plain" and parent in ("side", "named side", "header", "in side") else role
 
 
 class PageReader(HTMLParser):
-    """Reads a page into nodes (block elements, parents first) and blocks of text (node, text)."""
+    """Reads a page into nodes (block elements, parents first) and pieces of text (node, text, starts a line)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.nodes = [Node("", 0, "plain", False)]
+        self.nodes = [Node("", 0, "page")]
         self.open = [("", 0)]
-        self.blocks: list[tuple[int, list[str]]] = []
+        self.blocks: list[tuple[int, list[str], bool]] = [(0, [], True)]
         self.links = 0
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
@@ -98,16 +135,15 @@ class PageReader(HTMLParser):
             self.handle_data(" ")
         if tag in VOID_TAGS:
             if tag == "hr":
-                self.blocks.append((self.open[-1][1], []))
+                self.blocks.append((self.open[-1][1], [], True))
             return
         self.close_implied(tag)
         at = self.open[-1][1]
-        role = role_of(tag, attributes, self.nodes[at].inside)
-        if tag not in INLINE_TAGS or role == "side":
-            inside = self.nodes[at].inside or role == "article"
-            self.nodes.append(Node(tag, at, role, inside))
+        role = role_of(tag, attributes, self.nodes[at].role)
+        if tag not in INLINE_TAGS or tag in INLINE_BOXES and role == "named side":
+            self.nodes.append(Node(tag, at, role))
             at = len(self.nodes) - 1
-            self.blocks.append((at, []))
+            self.blocks.append((at, [], tag not in WITHIN_LINE))
         self.links += tag == "a"
         self.open.append((tag, at))
 
@@ -123,9 +159,10 @@ class PageReader(HTMLParser):
     def close_from(self, n: int) -> None:
         self.links -= sum(tag == "a" for tag, _ in self.open[n:])
         before = self.open[-1][1]
+        ends_line = any(tag not in WITHIN_LINE for tag, _ in self.open[n:])
         del self.open[n:]
         if self.open[-1][1] != before:
-            self.blocks.append((self.open[-1][1], []))
+            self.blocks.append((self.open[-1][1], [], ends_line))
 
     def handle_endtag(self, tag: str) -> None:
         for n in range(len(self.open) - 1, 0, -1):
@@ -137,10 +174,9 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         at = self.open[-1][1]
-        if not self.blocks or self.blocks[-1][0] != at:
-            self.blocks.append((at, []))
         self.blocks[-1][1].append(data)
         words = len(data.split())
+        self.nodes[at].copyright |= not self.nodes[at].words and bool(COPYRIGHT.match(data))
         self.nodes[at].words += words
         self.nodes[at].linked += words if self.links else 0
 
@@ -152,12 +188,11 @@ def read_page(html: str | None) -> PageReader:
     return reader
 
 
-def looks(node: Node) -> tuple[str, str]:
-    """What the unary potential sees: the node's link share and its number of words, in classes."""
-    if not node.words:
-        return "no words", "0"
-    linked = "linked" if 2 * node.linked > node.words else "free"
-    return linked, str(min(node.words, 64).bit_length())
+def looks(node: Node) -> str:
+    """What a node's own text looks like: a copyright line, mostly links, or free text of so many words, in classes."""
+    if node.copyright and node.words < 40:
+        return "copyright"
+    return "linked" if 2 * node.linked > node.words else f"free {min(node.words, 64).bit_length()}"
 
 
 def label_counts(html: str | None) -> Counter:
@@ -165,30 +200,26 @@ def label_counts(html: str | None) -> Counter:
     nodes = read_page(html).nodes
     if not any(n.tag in ARTICLE_TAGS for n in nodes):
         return Counter()
-    counts, labels = Counter(), []
-    for node, role in zip(nodes, unmarked_roles(nodes)):
-        marked = node.tag in ARTICLE_TAGS or bool(labels) and labels[node.parent]
-        labels.append(int(marked and node.role != "side"))
-        if node.role != "side":
-            for kind, look in zip(("links", "words"), looks(node)):
-                counts[kind, look, labels[-1]] += 1
-            counts["parent", f"{node.role} {labels[node.parent]}", labels[-1]] += 1
-            counts["hidden parent", f"{role} {labels[node.parent]}", labels[-1]] += 1
-            if node.tag not in ARTICLE_TAGS:
-                parent = labels[node.parent] and nodes[node.parent].tag not in ARTICLE_TAGS
-                counts["hidden parent", f"{role} {int(parent)}", labels[-1]] += 1
+    counts, labels, unseen = Counter(), [0], [False]
+    for node in nodes[1:]:
+        parent = labels[node.parent]
+        side = node.role in ("side", "named side")
+        label = int(node.tag in ARTICLE_TAGS or parent and not side)
+        labels.append(label)
+        unseen.append(node.tag in UNSEEN or unseen[node.parent])
+        # The mark and the name of such a node disagree, so it teaches nothing.
+        if unseen[-1] or parent and node.role == "named side":
+            continue
+        if node.words:
+            counts["looks", looks(node), label] += 1
+        counts["parent", f"{node.role} {parent}", label] += 1
+        hidden = "plain" if side or node.role == "article" else node.role
+        counts["hidden parent", f"{hidden} {parent}", label] += 1
+        if parent and nodes[node.parent].tag in ARTICLE_TAGS:
+            counts["hidden parent", f"{hidden} 0", label] += 1
     return counts
 
 
-def unmarked_roles(nodes: list[Node]) -> list[str]:
-    """Roles without the names of articles: ``side``, ``beside`` for what lies in a side element, or ``plain``."""
-    roles: list[str] = []
-    for node in nodes:
-        within = bool(roles) and roles[node.parent] != "plain"
-        roles.append("side" if node.role == "side" else "beside" if within else "plain")
-    return roles
-
-
 def marks_article(nodes: list[Node]) -> bool:
     """Whether a container of the page names itself as holding the article."""
     return any(n.role == "article" and n.tag in CONTAINERS for n in nodes)
@@ -199,45 +230,42 @@ class PageModel:
 
     def __init__(self, counts: dict[tuple[str, str, int], int]):
         self.counts = counts
-        kinds = {(kind, label) for kind, _, label in counts}
-        self.totals = {k: sum(n for (kind, _, label), n in counts.items() if (kind, label) == k) for k in kinds}
+        self.totals = [sum(n for (kind, _, of), n in counts.items() if kind == "looks" and of == label) for label in (0, 1)]
         self.known: dict = {}
 
-    def share(self, kind: str, look: str, label: int) -> float:
-        total = self.totals.get((kind, label), 0)
-        return (self.counts.get((kind, look, label), 0) + SMOOTHING * total + 1) / (total * (1 + SMOOTHING) + 1)
-
     def own(self, node: Node) -> float:
-        """How much more a node looks like content than like anything else."""
+        """How much more a node's text looks like content than like anything else."""
+        if not node.words:
+            return 1.0
         look = looks(node)
         if look not in self.known:
-            ratio = 1.0
-            for kind, x in zip(("links", "words"), look):
-                ratio *= self.share(kind, x, 1) / self.share(kind, x, 0)
-            self.known[look] = min(max(ratio, 1 / MOST_WORD_RATIO), MOST_WORD_RATIO)
+            other, content = (
+                (self.counts.get(("looks", look, label), 0) + SMOOTHING * total + 1) / (total * (1 + SMOOTHING) + 1)
+                for label, total in enumerate(self.totals)
+            )
+            self.known[look] = min(max(content / other, LOOKS_RANGE[0]), LOOKS_RANGE[1])
         return self.known[look]
 
-    def child(self, role: str, parent: int, kind: str = "parent") -> float:
+    def child(self, kind: str, role: str, parent: int) -> float:
         """Probability that a child of this role is content under a parent of this label."""
         key = kind, role, parent
         if key not in self.known:
-            yes, no = (self.counts.get((kind, f"{role} {parent}", label), 0) for label in (1, 0))
-            prior = 0.9 if role == "article" or parent else 0.5
-            n = yes + no
-            self.known[key] = (yes + (SMOOTHING * n + 1) * prior) / (n + SMOOTHING * n + 1)
+            other, content = (self.counts.get((kind, f"{role} {parent}", label), 0) for label in (0, 1))
+            n = other + content
+            self.known[key] = (content + (SMOOTHING * n + 1) * PRIORS[role][parent]) / (n + SMOOTHING * n + 1)
         return self.known[key]
 
     def content(self, nodes: list[Node]) -> list[float]:
         """Every node's probability of being content, by messages up to the root and down again."""
-        belief = [[1.0, 0.0 if n.role == "side" else self.own(n)] for n in nodes]
+        marked = marks_article(nodes)
+        kind = "parent" if marked else "hidden parent"
+        chance = [(self.child(kind, n.role, 0), self.child(kind, n.role, 1)) for n in nodes]
+        # Text beside an article can look just like it, so within such elements looks say nothing.
+        blind = [marked or n.role in ("named side", "in side") for n in nodes]
+        belief = [[1.0, 0.0 if n.role == "side" else 1.0 if b else self.own(n)] for n, b in zip(nodes, blind)]
         up = [[1.0, 1.0] for _ in nodes]
-        if marks_article(nodes):
-            chance = [(self.child(n.role, 0), self.child(n.role, 1)) for n in nodes]
-        else:
-            chance = [tuple(self.child(role, parent, "hidden parent") for parent in (0, 1)) for role in unmarked_roles(nodes)]
         for i in range(len(nodes) - 1, 0, -1):
-            other, content = belief[i]
-            message = [(1 - p) * other + p * content for p in chance[i]]
+            message = [(1 - p) * belief[i][0] + p * belief[i][1] for p in chance[i]]
             scale = max(message) or 1.0
             up[i] = [max(m / scale, 1e-12) for m in message]
             parent = belief[nodes[i].parent]
@@ -259,21 +287,30 @@ class PageModel:
         """The page's content blocks, one per line, with white space made even."""
         page = read_page(html)
         content = self.content(page.nodes)
-        lines = (" ".join("".join(parts).split()) for node, parts in page.blocks if content[node] > 0.5)
-        return "\n".join(line for line in lines if line)
+        lines: list[list[str]] = []
+        for node, parts, starts_line in page.blocks:
+            if starts_line:
+                lines.append([])
+            if content[node] > 0.5:
+                lines[-1] += parts
+        texts = (" ".join("".join(parts).split()) for parts in lines)
+        return "\n".join(text for text in texts if text)
 
 
 def train_page_model(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> PageModel:
     """Count the potentials on labelled pages; the counts have one entry per class of looks."""
-    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    sample = marked.select("html", F.xxhash64("page_id").alias("h")).orderBy("h").limit(sample_pages)
+    hashed = pages.select("html", F.xxhash64("page_id", "html").alias("h"))
+    marked = hashed.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    # Only hashes are gathered to find where the sample ends; its pages stay where they are read.
+    last = marked.select("h").orderBy("h").limit(sample_pages).agg(F.max("h")).first()[0]
+    sample = marked.where(F.col("h") <= F.lit(last))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             counts = sum(map(label_counts, batch["html"]), Counter())
             yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["kind", "look", "label", "n"])
 
-    counted = sample.select("html").repartition(16).mapInPandas(count, "kind string, look string, label int, n long")
+    counted = sample.select("html").mapInPandas(count, "kind string, look string, label int, n long")
     rows = counted.groupBy("kind", "look", "label").agg(F.sum("n").alias("n")).collect()
     return PageModel({(r["kind"], r["look"], r["label"]): r["n"] for r in rows})
 
