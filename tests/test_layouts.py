@@ -7,7 +7,8 @@ import datetime as dt
 import edge
 from pyspark.sql import functions as F
 
-from tillroll.plans import layouts
+from tillroll.plans import layouts, reports
+from tillroll.sources.tables import SalesTables
 
 
 def plan_of(df) -> str:
@@ -40,6 +41,27 @@ def test_items_by_order_join_needs_no_shuffle(spark, workspace):
     assert str(totals[1]) == "20.00"
 
 
+def test_report_from_equal_buckets_shuffles_neither_feed(spark, workspace, small_dir):
+    tables = SalesTables(spark, small_dir)
+    names = workspace.table("orders_for_joins"), workspace.table("items_for_joins")
+    layouts.layout_for_order_joins(spark, *names, tables.sales_orders, tables.order_items)
+    orders, items = map(spark.table, names)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sales = reports.counted_order_sales(orders, items, F.col("order_date") >= "2024-01-01", narrow=False)
+        assert "Exchange" not in plan_of(sales)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    rest = tables.sales_reps, tables.branches, dt.datetime(2024, 9, 1)
+    expected = reports.report_raw(tables.sales_orders, tables.order_items, *rest).collect()
+    assert reports.report_raw_from_buckets(orders, items, *rest).collect() == expected
+
+
+def test_buckets_grow_with_the_rows(spark):
+    assert [layouts.buckets_for(spark.range(n), bucket_rows=10) for n in (0, 80, 170, 1290)] == [8, 16, 32, 256]
+
+
 def test_items_by_order_month_follow_their_order(spark, workspace):
     name = workspace.table("items_by_month")
     orphan = [(99, 999, "Orphan", 1, None, edge.LOADED)]  # a line whose order does not exist, made up for the test

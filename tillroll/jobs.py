@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import audits, checks, generate, history, layouts, loads, monthly, reports, runs, summary, trends
+from tillroll.plans import audits, checks, generate, history, layouts, loads, monthly, order_history as versions, reports, runs, summary, trends
 from tillroll.plans.summary import SummaryTable
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS, SALES_REPS
 from tillroll.sources import catalog
@@ -105,6 +105,23 @@ def report_raw_from_current_orders(spark: SparkSession, data_dir: str, as_of=Non
     )
 
 
+def report_raw_from_buckets(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Raw six-month report from orders and lines laid out in equal buckets, joined without a shuffle."""
+    t = SalesTables(spark, data_dir)
+    as_of = as_of or latest_order_load(t)
+    ws = Workspace.create(spark)
+    orders, items = ws.table("orders_by_id"), ws.table("items_by_order")
+    layouts.layout_for_order_joins(spark, orders, items, t.sales_orders, t.order_items)
+    return reports.report_raw_from_buckets(spark.table(orders), spark.table(items), t.sales_reps, t.branches, as_of)
+
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every order with the period during which it was valid."""
+    name = Workspace.create(spark).table("order_history")
+    versions.update_order_history(spark, name, SalesTables(spark, data_dir).sales_orders)
+    return versions.read_order_history(spark, name)
+
+
 def report_prefiltered(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Raw report with order lines counted, orders filtered before the join."""
     t = SalesTables(spark, data_dir)

@@ -27,9 +27,9 @@ from tillroll.plans.summary import SummaryTable
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS, SALES_REPS
 from tillroll.sources.catalog import rewrite_partitions, rewrite_table
 
-# Default bucket count of the order_id layouts; size it so one bucket's file
-# stays around a few hundred MB at the target scale.
-DEFAULT_BUCKETS = 64
+# Rows per bucket of the order_id layouts (a file of some 200 MB), and the fewest and most buckets.
+BUCKET_ROWS = 8_000_000
+BUCKET_LIMITS = 8, 65_536
 
 ORDER_LAYOUT_SORT = ("order_date", "status", "branch_id", "sales_rep_id")
 
@@ -61,6 +61,12 @@ def read_orders_by_date(spark: SparkSession, name: str, start: DateLike, end: Da
     ).drop("order_month")
 
 
+def buckets_for(rows: DataFrame, bucket_rows: int = BUCKET_ROWS) -> int:
+    """The number of buckets that suits `rows`: a power of two, so that tables of unequal size can still pair up."""
+    fewest, most = BUCKET_LIMITS
+    return min(max(1 << (rows.count() // bucket_rows).bit_length(), fewest), most)
+
+
 def write_buckets(spark: SparkSession, name: str, rows: DataFrame, buckets: int) -> None:
     """Write `rows` bucketed and sorted by order_id, one file per bucket."""
     writer = rows.repartition(buckets, "order_id").write.format("parquet")
@@ -68,18 +74,27 @@ def write_buckets(spark: SparkSession, name: str, rows: DataFrame, buckets: int)
 
 
 def layout_items_by_order(
-    spark: SparkSession, name: str, order_items: DataFrame, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, name: str, order_items: DataFrame, buckets: int | None = None
 ) -> None:
     """Write every order line (repeats kept) with line_total, bucketed and sorted by order_id."""
     rows = order_items.select(*ORDER_ITEMS.fieldNames(), line_total().alias("line_total"))
-    write_buckets(spark, name, rows, buckets)
+    write_buckets(spark, name, rows, buckets or buckets_for(order_items))
 
 
 def layout_orders_by_id(
-    spark: SparkSession, name: str, sales_orders: DataFrame, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, name: str, sales_orders: DataFrame, buckets: int | None = None
 ) -> None:
     """Write the order feed bucketed and sorted by order_id, to pair with the bucketed lines."""
-    write_buckets(spark, name, sales_orders, buckets)
+    write_buckets(spark, name, sales_orders, buckets or buckets_for(sales_orders))
+
+
+def layout_for_order_joins(
+    spark: SparkSession, orders_name: str, items_name: str, sales_orders: DataFrame, order_items: DataFrame
+) -> None:
+    """Write orders and lines in equally many buckets of order_id, as many as the lines need."""
+    buckets = buckets_for(order_items)
+    layout_orders_by_id(spark, orders_name, sales_orders, buckets)
+    layout_items_by_order(spark, items_name, order_items, buckets)
 
 
 def items_with_month(order_items: DataFrame, sales_orders: DataFrame) -> DataFrame:

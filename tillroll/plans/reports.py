@@ -189,6 +189,24 @@ def report_raw_from_current_orders(
     return _named_report(current, items, sales_reps, branches, as_of, months, with_line_rows=False, narrow=False)
 
 
+def report_raw_from_buckets(
+    orders_by_id: DataFrame,
+    items_by_order: DataFrame,
+    sales_reps: DataFrame,
+    branches: DataFrame,
+    as_of: TimeLike,
+    months: int = REPORT_MONTHS,
+) -> DataFrame:
+    """``report_raw`` from orders and lines in equally many buckets of order_id.
+
+    Versions, lines and their join stay within a bucket, so neither feed is
+    shuffled: only the day's measures per branch and rep are.
+    """
+    return _named_report(
+        orders_by_id, items_by_order, sales_reps, branches, as_of, months, with_line_rows=False, narrow=False
+    )
+
+
 def report_prefiltered(
     sales_orders: DataFrame,
     order_items: DataFrame,
