@@ -19,7 +19,7 @@ empty set of files. Only the named columns are read.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -217,6 +217,55 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return blocks.mapInPandas(documents, "doc_id long, part int, block int, begin long, n_tokens long, ids binary")
 
 
+def decode_range(
+    symbols: np.ndarray, rules: np.ndarray, rule_lengths: np.ndarray, n_ids: int, first: int, end: int
+) -> np.ndarray:
+    """Ids `first` to `end` (exclusive) of what `symbols` stand for, opening only the rules they need."""
+    table = np.concatenate([np.ones(n_ids, np.int64), rule_lengths])
+    ends = np.cumsum(table[symbols])
+    low, high = np.searchsorted(ends, first, "right"), np.searchsorted(ends, end, "left") + 1
+    skipped = int(ends[low - 1]) if low else 0
+    found = symbols[low:high]
+    while (ruled := found >= n_ids).any():
+        at = np.cumsum(1 + ruled) - 1
+        opened = np.empty(len(found) + int(ruled.sum()), np.int64)
+        opened[at[~ruled]] = found[~ruled]
+        opened[at[ruled] - 1], opened[at[ruled]] = rules[found[ruled] - n_ids].T
+        found = opened
+    return found[first - skipped : end - skipped]
+
+
+def read_documents(
+    spark: SparkSession, path: str, doc_ids: Iterable[int], first: int = 0, count: int | None = None
+) -> DataFrame:
+    """The ids of some documents, or `count` ids of each from place `first` on: doc_id and ids.
+
+    Only blocks that hold one of `doc_ids` leave the scan, and of these only the
+    symbols asked for are decoded. Unknown ids give no row; of a repeated id every
+    document is returned. A range beyond a document's end is cut there.
+    """
+    wanted = sorted(set(doc_ids))
+    blocks = spark.read.schema(FILE_SCHEMA).parquet(path)
+    blocks = blocks.where(F.arrays_overlap("doc_ids", F.lit(wanted).cast("array<bigint>")))
+
+    def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                tokens, sizes = (np.frombuffer(x, "<u4").astype(np.int64) for x in (row.doc_tokens, row.doc_symbols))
+                ends = np.cumsum(sizes)
+                rules = np.frombuffer(row.rules, "<u4").reshape(-1, 2).astype(np.int64)
+                lengths = np.frombuffer(row.rule_lengths, "<u4").astype(np.int64)
+                low, high = np.frombuffer(row.symbols_low, "<u2"), np.frombuffer(row.symbols_high, "u1")
+                for n in np.flatnonzero(pd.Series(list(row.doc_ids), dtype="Int64").isin(wanted)):
+                    own = slice(ends[n] - sizes[n], ends[n])
+                    symbols = low[own].astype(np.int64) | high[own].astype(np.int64) << 16
+                    end = tokens[n] if count is None else min(first + count, tokens[n])
+                    ids = decode_range(symbols, rules, lengths, row.n_ids, min(first, end), end)
+                    yield pd.DataFrame({"doc_id": [int(row.doc_ids[n])], "ids": [ids]})
+
+    return blocks.mapInPandas(documents, "doc_id long, ids array<int>")
+
+
 def block_starts(spark: SparkSession, path: str) -> DataFrame:
     """The number of ids in all blocks before each block: totals per part first, then within the part."""
     blocks = spark.read.schema(FILE_SCHEMA).parquet(path).select("part", "block", "doc_tokens")
