@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import keeps_columns
+
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW = 5
@@ -118,6 +120,7 @@ def measures(text: Column) -> Column:
     )
 
 
+@keeps_columns
 def apply_quality_rules(docs: DataFrame, thresholds: Iterable[Threshold] = THRESHOLDS) -> DataFrame:
     """`docs` with every measure, ``base_failed`` and the verdict ``kept``."""
     measured = docs.withColumn("_m", measures(F.col("text")))

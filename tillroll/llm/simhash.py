@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import keeps_columns
 from tillroll.llm.groups import Forest, chunked_buckets, matching_pairs, smallest_in_group, whole_groups
 from tillroll.sources.workspace import materialize
 
@@ -114,6 +115,7 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     return docs.join(named, "_fp").select("doc_id", hexed, "component_id")
 
 
+@keeps_columns
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group: the one with the smallest id, and one row of it where it is repeated.
 
