@@ -13,8 +13,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tillroll.llm import domain_scores, mixing, quality_rules, repeated_lines, repeated_text, sentencepieces, simhash
-from tillroll.llm import token_files
+from tillroll.llm import domain_scores, groups, mixing, quality_rules, repeated_lines, repeated_text, sentencepieces
+from tillroll.llm import simhash, token_files
 
 ODD = [None, "", " ", "\n\n", "word", "  two   spaces ", "▁ mark", "日本 text 𠮷", "a\x00b", "Nul line", "x" * 3000]
 rng = random.Random(3)
@@ -181,6 +181,22 @@ def test_fingerprint_groups_equal_brute_force(docs):
     assert simhash.drop_near_copies(docs(texts)).count() == len(set(group))
 
 
+def test_grouping_gathers_no_table_in_one_place(spark, docs, monkeypatch):
+    plans = []
+
+    def stored(df):
+        rows = df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return spark.createDataFrame(rows, df.schema)
+
+    for module in (groups, simhash):
+        monkeypatch.setattr(module, "materialize", stored)
+    texts = [f"a made up text with number {n // 2} in it" for n in range(40)]
+    stored(simhash.simhash_groups(docs(texts)))
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_near_copies_keep_unrelated_texts_that_share_an_id(docs):
     texts = [prose(80, n) for n in range(6)]
     ids = [None, None, None, 7, 7, 8, None, 9]

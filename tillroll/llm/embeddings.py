@@ -128,7 +128,7 @@ def group_close_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, tabl
     found = materialize(link_vectors(distinct, min_cosine, tables).repartition("id"))
     groups = smallest_in_group(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    named = distinct.join(counts, "id", "left").join(groups, "id", "left").select(
+    named = distinct.join(counts.hint("merge"), "id", "left").join(groups.hint("merge"), "id", "left").select(
         F.col("label").alias("_label"),
         F.col("embedding").alias("_embedding"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -136,7 +136,7 @@ def group_close_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, tabl
     )
     same = (F.col("label") == F.col("_label")) & (F.col("embedding") == F.col("_embedding"))
     component = F.coalesce("component_id", "vec_id")
-    return vectors.join(named, same, "left").select(
+    return vectors.join(named.hint("merge"), same, "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

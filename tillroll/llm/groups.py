@@ -2,7 +2,8 @@
 
 Both helpers keep work bounded where many rows are alike: large buckets are cut
 into chunks that are compared pairwise in tasks of their own, and only links that
-join something new leave a task, never all pairs.
+join something new leave a task, never all pairs. Their tables grow with the input, so
+joins sort and merge: no table is gathered in one place to be sent to every task.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def chunked_buckets(rows: DataFrame, key: Column, chunk_rows: int = CHUNK_ROWS)
     keyed = rows.withColumn("_key", key)
     sizes = keyed.groupBy("_key").count().where("count > 1")
     sizes = sizes.select("_key", F.ceil(F.col("count") / chunk_rows).cast("int").alias("_chunks"))
-    keyed = keyed.join(sizes, "_key").withColumn("_own", F.pmod(F.xxhash64("id"), F.col("_chunks")).cast("int"))
+    keyed = keyed.join(sizes.hint("merge"), "_key").withColumn("_own", F.pmod(F.xxhash64("id"), F.col("_chunks")).cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
     pairs = keyed.withColumn("_other", others).withColumns(
         {"_a": F.least("_own", "_other"), "_b": F.greatest("_own", "_other")}
@@ -107,10 +108,10 @@ def smallest_in_group(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a")).toDF("a", "b")
         near = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(near, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(near.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         near = large.groupBy("a").agg(F.min("b").alias("m"))
         pair = lambda a: F.struct(F.col(a).alias("a"), F.col("m").alias("b"))
-        small = large.join(near, "a").select(F.explode(F.array(pair("a"), pair("b"))).alias("p")).select("p.*")
+        small = large.join(near.hint("merge"), "a").select(F.explode(F.array(pair("a"), pair("b"))).alias("p")).select("p.*")
         links = materialize(small.where("a <> b").distinct())
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

@@ -101,7 +101,7 @@ def print_groups(docs: DataFrame, first: Column, max_bits: int) -> DataFrame:
     """Per distinct ``_fp`` (as ``id``) its group ``component`` and the smallest `first` of its rows."""
     prints = docs.groupBy(F.col("_fp").alias("id")).agg(F.min(first).alias("first"))
     groups = smallest_in_group(close_fingerprints(prints.select("id"), max_bits))
-    return prints.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return prints.join(groups.hint("merge"), "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
 def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -110,9 +110,9 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     docs = materialize(add_fingerprints(docs.select("doc_id", "text"), words).select("doc_id", "_fp").repartition("doc_id"))
     named = print_groups(docs, F.col("doc_id"), max_bits)
     firsts = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = named.join(firsts, "component").select(F.col("id").alias("_fp"), "component_id")
+    named = named.join(firsts.hint("merge"), "component").select(F.col("id").alias("_fp"), "component_id")
     hexed = F.lpad(F.lower(F.hex("_fp")), 16, "0").alias("fingerprint")
-    return docs.join(named, "_fp").select("doc_id", hexed, "component_id")
+    return docs.join(named.hint("merge"), "_fp").select("doc_id", hexed, "component_id")
 
 
 @keeps_columns
