@@ -193,6 +193,7 @@ def test_grouping_gathers_no_table_in_one_place(spark, docs, monkeypatch):
         monkeypatch.setattr(module, "materialize", stored)
     texts = [f"a made up text with number {n // 2} in it" for n in range(40)]
     stored(simhash.simhash_groups(docs(texts)))
+    stored(simhash.drop_near_copies(docs(texts)))
     assert any("SortMergeJoin" in plan for plan in plans)
     assert not any("BroadcastExchange" in plan for plan in plans)
 

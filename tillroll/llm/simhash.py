@@ -128,4 +128,4 @@ def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int
     chosen = print_groups(hashed, place, max_bits).groupBy("component").agg(F.min("first").alias("first")).select("first.*")
     rows = docs.withColumn("_text", text_hash)
     same = rows["doc_id"].eqNullSafe(chosen["_id"]) & (rows["_text"] == chosen["_hash"])
-    return rows.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
+    return rows.join(chosen.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
