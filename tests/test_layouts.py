@@ -62,6 +62,10 @@ def test_buckets_grow_with_the_rows(spark):
     assert [layouts.buckets_for(spark.range(n), bucket_rows=10) for n in (0, 80, 170, 1290)] == [8, 16, 32, 256]
 
 
+def test_a_bucket_stays_small_however_large_the_table(spark):
+    assert [n // layouts.buckets_for(spark.range(n)) <= 1_000_000 for n in (10**6, 10**7, 10**8)] == [True] * 3
+
+
 def test_items_by_order_month_follow_their_order(spark, workspace):
     name = workspace.table("items_by_month")
     orphan = [(99, 999, "Orphan", 1, None, edge.LOADED)]  # a line whose order does not exist, made up for the test

@@ -27,8 +27,9 @@ from tillroll.plans.summary import SummaryTable
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS, SALES_REPS
 from tillroll.sources.catalog import rewrite_partitions, rewrite_table
 
-# Rows per bucket of the order_id layouts (a file of some 200 MB), and the fewest and most buckets.
-BUCKET_ROWS = 8_000_000
+# Rows per bucket of the order_id layouts, and the fewest and most buckets. One task sorts, and later
+# joins, a whole bucket, so this bounds a task's memory (some 350 bytes a row) whatever the table's size.
+BUCKET_ROWS = 1_000_000
 BUCKET_LIMITS = 8, 65_536
 
 ORDER_LAYOUT_SORT = ("order_date", "status", "branch_id", "sales_rep_id")
