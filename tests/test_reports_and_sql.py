@@ -119,3 +119,14 @@ def test_jobs_run_on_empty_tables(spark, tmp_path):
     for job in (jobs.report_raw, jobs.summary_aggregate, jobs.report_summary, jobs.report_summary_range,
                 jobs.check_not_null, jobs.status_audit, jobs.summary_staleness_audit):
         assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_tasks_of_the_order_join_grow_in_number_not_in_size(spark):
+    orders, items = edge.sales_orders(spark), edge.order_items(spark)
+    keep = F.col("order_date") >= "2024-01-01"
+    few = reports.orders_touching(orders, items, keep)
+    many = reports.orders_touching(orders, items, keep, max_ids=0, task_orders=1)
+    ids = orders.where(keep).select("order_id").distinct().count()
+    for shuffled, sent in zip(many, few):
+        assert sorted(map(str, shuffled.collect())) == sorted(map(str, sent.select(*shuffled.columns).collect()))
+        assert shuffled.rdd.getNumPartitions() == ids > 8

@@ -56,10 +56,16 @@ def report_order(*extra: str) -> list[Column]:
 
 # Largest set of order ids that is broadcast; larger sets narrow the feeds by a shuffled semi-join.
 NARROW_ORDER_ID_LIMIT = 5_000_000
+# Orders per task of that semi-join and of the aggregations and the join that follow it. It bounds a task's memory.
+TASK_ORDERS = 200_000
 
 
 def orders_touching(
-    sales_orders: DataFrame, order_items: DataFrame, keep: Column, max_ids: int = NARROW_ORDER_ID_LIMIT
+    sales_orders: DataFrame,
+    order_items: DataFrame,
+    keep: Column,
+    max_ids: int = NARROW_ORDER_ID_LIMIT,
+    task_orders: int = TASK_ORDERS,
 ) -> tuple[DataFrame, DataFrame]:
     """The order and line rows that can matter for orders whose current version satisfies `keep`.
 
@@ -67,11 +73,20 @@ def orders_touching(
     line of the orders with a matching row is kept, and nothing else. Both
     feeds are always narrowed by a semi-join with those ids. It is a broadcast
     join when they are provably few (at most `max_ids`); otherwise the shuffle
-    by order_id also serves the aggregation that follows. The test on raw rows reaches the Parquet scan as a pushed filter.
+    by order_id, into as many tasks as hold `task_orders` orders each, also serves
+    the aggregations that follow. The test on raw rows reaches the Parquet scan as a pushed filter.
     """
     ids = materialize(sales_orders.where(keep).select("order_id").distinct())
-    if ids.limit(max_ids + 1).count() <= max_ids:
+    found = ids.count()
+    if found <= max_ids:
         ids = F.broadcast(ids)
+    else:
+        # Fewer partitions than the session's own would be dealt anew, and then merged into large ones.
+        tasks = max(-(-found // task_orders), int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        ids = ids.repartition(tasks, "order_id")
+        # The ids are distinct, so an inner join keeps the same rows. A semi-join would be moved before the shuffle.
+        spread = lambda rows: rows.repartition(tasks, "order_id").join(ids.hint("merge"), "order_id").select(*rows.columns)
+        return spread(sales_orders), spread(order_items)
     return sales_orders.join(ids, "order_id", "left_semi"), order_items.join(ids, "order_id", "left_semi")
 
 
