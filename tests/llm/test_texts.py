@@ -15,6 +15,7 @@ import pytest
 
 from tillroll.llm import domain_scores, groups, mixing, quality_rules, repeated_lines, repeated_text, sentencepieces
 from tillroll.llm import simhash, token_files
+from tillroll.llm.blocks import document_blocks
 
 ODD = [None, "", " ", "\n\n", "word", "  two   spaces ", "▁ mark", "日本 text 𠮷", "a\x00b", "Nul line", "x" * 3000]
 rng = random.Random(3)
@@ -96,6 +97,12 @@ def test_grammar_compresses_and_expands():
     assert len(symbols) < 200 and (token_files.expand(symbols, rules, 10) == ids).all()
 
 
+def test_blocks_follow_the_size_of_the_texts(docs):
+    texts = docs(["made up text " * 100] * 40 + [None]).coalesce(1)
+    assert document_blocks(texts, block_bytes=1300)[0] == 40
+    assert document_blocks(texts)[0] == 2
+
+
 def test_repeated_text_equals_brute_force(docs):
     shared, other = prose(30, 1), prose(30, 2)
     texts = ODD + [shared, prose(5, 3) + shared + other, other, shared[:49], "é" * 40, "é" * 40, shared + shared]

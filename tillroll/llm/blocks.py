@@ -13,9 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def document_blocks(docs: DataFrame) -> tuple[int, Column]:
-    """The number of blocks, which follows the input's size, and the block of a doc_id."""
-    blocks = 2 * docs.rdd.getNumPartitions()
+# Bytes of text in a block. A task holds a whole block, and an owner about as many keys as a block has.
+BLOCK_BYTES = 16 << 20
+
+
+def document_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[int, Column]:
+    """The number of blocks, which follows the size of the texts however the input is split, and the block of a doc_id."""
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    blocks = max(2 * docs.rdd.getNumPartitions(), -(-size // block_bytes))
     return blocks, F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
 
 
