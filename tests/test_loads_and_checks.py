@@ -196,3 +196,14 @@ def test_a_load_scans_its_batch_twice_and_splits_hot_unknown_values(spark, small
     assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
     assert salted.exceptAll(broadcast).isEmpty() and broadcast.exceptAll(salted).isEmpty()
     assert salted.where(F.array_contains("_unknown", "customer_id")).count() >= hot.count() // 3
+
+
+def read_back(df) -> bool:
+    """Whether `df` reads stored rows instead of working them out again."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Exchange" not in plan and "Join" not in plan
+
+
+def test_quarantine_load_judges_every_order_once(spark):
+    parts = loads.screen_orders(bad_orders(spark), edge.customers(spark), edge.sales_reps(spark), edge.branches(spark))
+    assert parts[0].count() > 0 and parts[1].count() > 0 and all(map(read_back, parts))

@@ -35,7 +35,7 @@ from tillroll.schemas import (
 )
 from tillroll.sources import catalog
 from tillroll.sources.publication import Publication, replace_tables
-from tillroll.sources.workspace import materialize
+from tillroll.sources.workspace import materialize, store
 
 VIOLATION_COLUMNS = ["rule", "column_name", "key_value", "row_count"]
 
@@ -187,16 +187,19 @@ def _reasons(*flags: tuple[Column, str]) -> Column:
     return F.filter(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in flags]), lambda r: r.isNotNull())
 
 
-def screen_orders(
-    batch: DataFrame, customers: DataFrame, sales_reps: DataFrame, branches: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Split an order batch into (accepted, rejected).
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) of rows whose ``reasons`` say why they are rejected; accepted rows have none."""
+    return judged.where(F.size("reasons") == 0).drop("reasons"), judged.where(F.size("reasons") > 0)
+
+
+def judge_orders(batch: DataFrame, customers: DataFrame, sales_reps: DataFrame, branches: DataFrame) -> DataFrame:
+    """The rows of an order batch with the ``reasons`` why they are rejected.
 
     A row is rejected for a null required column or order id, an over-long
     status or an unknown customer, rep or branch. Among the other rows, exact repeats keep
     one copy and each order keeps its latest version; older versions are
     'superseded', and differing rows tied on the latest time are all
-    'tied_latest_version'. Rejected rows carry an array of reasons.
+    'tied_latest_version'.
     """
     cols = SALES_ORDERS.fieldNames()
     flagged = checks.flag_unknown(batch.select(*cols), order_references(customers, sales_reps, branches))
@@ -209,22 +212,21 @@ def screen_orders(
     screened = flagged.select(*cols, reasons.alias("reasons"))
     bad = screened.where(F.size("reasons") > 0)
     valid = screened.where(F.size("reasons") == 0).select(*cols).distinct()
-    # Per order: the latest time and how many distinct rows carry it. An
-    # aggregation with a partial step, joined back, so that adaptive execution
-    # can split an order with very many versions.
-    latest = valid.groupBy("order_id").agg(F.max("created_at").alias("_latest"))
-    at_latest = (
-        valid.join(latest, "order_id").where(F.col("created_at") == F.col("_latest"))
-        .groupBy("order_id").agg(F.count(F.lit(1)).alias("_at_latest"))
-    )
-    ranked = valid.join(latest, "order_id").join(at_latest, "order_id")
+    # Copies are gone before the rows are dealt by order, so that only the versions of an order meet in one task.
+    order = Window.partitionBy("order_id")
+    ranked = valid.withColumn("_latest", F.max("created_at").over(order))
     is_latest = F.col("created_at") == F.col("_latest")
-    accepted = ranked.where(is_latest & (F.col("_at_latest") == 1)).select(*cols)
-    displaced = ranked.where(~is_latest | (F.col("_at_latest") > 1)).select(
-        *cols,
-        F.array(F.when(is_latest, F.lit("tied_latest_version")).otherwise(F.lit("superseded"))).alias("reasons"),
-    )
-    return accepted, bad.unionByName(displaced)
+    ranked = ranked.withColumn("_at_latest", F.count(F.when(is_latest, True)).over(order))
+    displaced = F.when(F.col("created_at").isNull(), "not_null:created_at").when(~is_latest, "superseded")
+    displaced = displaced.when(F.col("_at_latest") > 1, "tied_latest_version")
+    return bad.unionByName(ranked.select(*cols, F.array_compact(F.array(displaced)).alias("reasons")))
+
+
+def screen_orders(
+    batch: DataFrame, customers: DataFrame, sales_reps: DataFrame, branches: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Split an order batch into (accepted, rejected) as ``judge_orders`` finds, which runs once for both."""
+    return split_judged(store(judge_orders(batch, customers, sales_reps, branches)))
 
 
 def screen_order_items(batch: DataFrame, accepted_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -271,20 +273,26 @@ def quarantine(spark: SparkSession, name: str, rejected: DataFrame, batch_id: st
     publication.commit()
 
 
-def split_outdated(spark: SparkSession, target: str, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted orders that are current, and those that a stored version supersedes (with the reason).
+def judge_outdated(spark: SparkSession, target: str, judged: DataFrame) -> DataFrame:
+    """Judged orders, of which those that a stored version supersedes are now rejected, too.
 
     The later created_at wins, stored or incoming, so batches may come in any
     order and more than once. On equal times the stored version stays.
     """
     cols = SALES_ORDERS.fieldNames()
     stored = spark.table(target).select(F.col("order_id").alias("_id"), F.struct(*cols).alias("_stored"))
-    both = accepted.join(stored, F.col("order_id") == F.col("_id"), "left")
+    both = judged.join(stored, (F.col("order_id") == F.col("_id")) & (F.size("reasons") == 0), "left")
     newer = F.coalesce(F.col("_stored.created_at") > F.col("created_at"), F.lit(False))
     tied = F.coalesce(F.col("_stored.created_at") == F.col("created_at"), F.lit(False))
     outdated = newer | (tied & ~F.col("_stored").eqNullSafe(F.struct(*cols)))
-    reasons = F.array(F.lit("superseded")).alias("reasons")
-    return both.where(~outdated).select(*accepted.columns), both.where(outdated).select(*cols, reasons)
+    reasons = F.when(outdated, F.array(F.lit("superseded"))).otherwise(F.col("reasons"))
+    return both.withColumn("reasons", reasons).select(*judged.columns)
+
+
+def split_outdated(spark: SparkSession, target: str, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted orders that are current, and those that a stored version supersedes (with the reason)."""
+    judged = accepted.withColumn("reasons", F.array().cast("array<string>"))
+    return split_judged(judge_outdated(spark, target, judged))
 
 
 def stage_upsert(publication: Publication, target: str, accepted: DataFrame) -> None:
@@ -338,10 +346,8 @@ def load_orders_quarantine(
     being published is finished by the next one.
     """
     publication = Publication(spark, orders_table)
-    accepted, rejected = screen_orders(batch, customers, sales_reps, branches)
-    accepted, outdated = split_outdated(spark, orders_table, accepted)
-    accepted, outdated = materialize(accepted), materialize(outdated)
-    rejected = rejected.unionByName(outdated)
+    judged = judge_orders(batch, customers, sales_reps, branches)
+    accepted, rejected = split_judged(store(judge_outdated(spark, orders_table, judged)))
     stage_upsert(publication, orders_table, accepted)
     stage_quarantine(publication, quarantine_table, rejected, batch_id)
     publication.commit()

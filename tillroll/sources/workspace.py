@@ -60,3 +60,15 @@ def materialize(df: DataFrame) -> DataFrame:
     where recomputing the same plan gives the same rows.
     """
     return df.checkpoint() if has_checkpoint_dir(df.sparkSession) else df
+
+
+def store(df: DataFrame) -> DataFrame:
+    """``materialize`` for many rows: kept as compressed Parquet, which takes a fraction of a checkpoint's room.
+
+    The rows come back without the distribution that `df` had.
+    """
+    if not has_checkpoint_dir(df.sparkSession):
+        return df
+    path = f"{df.sparkSession.sparkContext.getCheckpointDir()}/rows_{uuid.uuid4().hex}"
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
