@@ -207,3 +207,8 @@ def read_back(df) -> bool:
 def test_quarantine_load_judges_every_order_once(spark):
     parts = loads.screen_orders(bad_orders(spark), edge.customers(spark), edge.sales_reps(spark), edge.branches(spark))
     assert parts[0].count() > 0 and parts[1].count() > 0 and all(map(read_back, parts))
+
+
+def test_quarantine_load_judges_every_line_once(spark):
+    parts = loads.screen_order_items(edge.order_items(spark), edge.sales_orders(spark).where("order_id > 1"))
+    assert parts[0].count() > 0 and parts[1].count() > 0 and all(map(read_back, parts))

@@ -236,6 +236,7 @@ def screen_order_items(batch: DataFrame, accepted_orders: DataFrame) -> tuple[Da
     product name or an order that was not accepted. Among the other lines, exact repeats
     keep one copy; an order_item_id carried by differing rows is rejected in
     all of them ('conflicting_copies'). Accepted lines carry their line_total.
+    Every line is judged once, however often the two parts are read.
     """
     cols = ORDER_ITEMS.fieldNames()
     orders = accepted_orders.select(F.col("order_id").alias("_order"), F.lit(True).alias("_known")).distinct()
@@ -250,10 +251,10 @@ def screen_order_items(batch: DataFrame, accepted_orders: DataFrame) -> tuple[Da
     bad = screened.where(F.size("reasons") > 0)
     valid = screened.where(F.size("reasons") == 0).select(*cols).distinct()
     copies = valid.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("order_item_id")))
-    accepted = copies.where(F.col("_versions") == 1).select(*cols).withColumn("line_total", line_total())
-    conflicting = copies.where(F.col("_versions") > 1).select(*cols, F.array(F.lit("conflicting_copies")).alias(
-        "reasons"))
-    return accepted.select(*STORED_ORDER_ITEMS.fieldNames()), bad.unionByName(conflicting)
+    conflict = F.when(F.col("_versions") > 1, F.lit("conflicting_copies"))
+    judged = bad.unionByName(copies.select(*cols, F.array_compact(F.array(conflict)).alias("reasons")))
+    accepted, rejected = split_judged(store(judged))
+    return accepted.withColumn("line_total", line_total()).select(*STORED_ORDER_ITEMS.fieldNames()), rejected
 
 
 def stage_quarantine(publication: Publication, name: str, rejected: DataFrame, batch_id: str) -> None:
@@ -364,7 +365,6 @@ def load_order_items_quarantine(
 ) -> DataFrame:
     """Load an order-line batch with quarantine; returns the accepted lines."""
     accepted, rejected = screen_order_items(batch, accepted_orders)
-    accepted = materialize(accepted)
     append_new_lines(spark, items_table, accepted)
     quarantine(spark, quarantine_table, rejected, batch_id)
     return accepted
