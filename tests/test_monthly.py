@@ -89,3 +89,16 @@ def test_refresh_from_layouts_equals_the_refresh_from_feeds(spark, workspace):
     layouts.layout_orders_by_date(spark, names[0], newer)
     monthly.refresh_summary_from_layouts(spark, laid, *names, newer, items, *dims, *days, AS_OF)
     assert rows(laid.read()) != expected
+
+
+def test_lines_are_dealt_by_order_alone(spark, workspace, monkeypatch):
+    plans = []
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.checkpoint()
+
+    monkeypatch.setattr(monthly, "store", stored)
+    tables = workspace.table("orders"), workspace.table("items")
+    monthly.update_monthly_tables(spark, *tables, edge.sales_orders(spark), edge.order_items(spark))
+    assert len(plans) == 2 and "hashpartitioning(order_item_id" not in plans[1]

@@ -25,7 +25,7 @@ from tillroll.plans.summary import SummaryTable, check_bounds, refresh_summary
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS
 from tillroll.sources.catalog import NULL_PARTITION, companion_name, create_table, table_exists
 from tillroll.sources.publication import Publication
-from tillroll.sources.workspace import materialize
+from tillroll.sources.workspace import materialize, store
 
 MONTH = T.StructField("order_month", T.DateType())
 CURRENT_ORDERS = T.StructType([*SALES_ORDERS.fields, T.StructField("tied", T.BooleanType()), MONTH])
@@ -110,13 +110,15 @@ def update_monthly_tables(
     orders = sales_orders.select(*SALES_ORDERS.fieldNames()).where("order_id IS NOT NULL")
     known = stored_orders.join(ids, "order_id", "left_semi").select(*orders.columns)
     newest = newest_rows(known.unionByName(orders))
-    newest = materialize(newest.withColumn("order_month", month_start(order_day("order_date"))))
+    newest = store(newest.withColumn("order_month", month_start(order_day("order_date"))))
     stage_orders(publication, orders_table, stored_orders, newest, ids)
 
     items = order_items.select(*ORDER_ITEMS.fieldNames()).where("order_id IS NOT NULL")
     known = stored_items.join(ids, "order_id", "left_semi").select(*items.columns)
     months = newest.where("NOT tied").select("order_id", "order_month").distinct()
-    lines = materialize(known.unionByName(items).distinct().join(months, "order_id", "left"))
+    # One shuffle by order serves both the removal of repeats and the join.
+    lines = known.unionByName(items).repartition("order_id").distinct()
+    lines = store(lines.join(months, "order_id", "left"))
     stage_orders(publication, items_table, stored_items, lines, ids)
 
     places = newest.select("order_id", "order_month").union(lines.select("order_id", "order_month")).distinct()
