@@ -239,6 +239,18 @@ def test_mix_reaches_its_targets_and_repeats(docs):
     assert copies.columns == docs(texts).columns and copies.count() == sum(len(r.positions) for r in rows)
 
 
+def test_sequence_of_the_mix_equals_its_sorted_copies(docs):
+    table = docs([prose(20 + n % 30, n) for n in range(300)] + ODD)
+    rows = mixing.sequence_documents(mixing.plan_mix(table)).collect()
+    copies = sorted((position, r.doc_id, r.size) for r in rows for position in r.positions)
+    assert [c[1] for c in copies] == [r.doc_id for r in mixing.mix_documents(table).collect()]
+    first, words = {}, 0
+    for _, doc_id, size in copies:
+        first.setdefault(doc_id, words)
+        words += size
+    assert len(rows) == 300 + len(ODD) and {r.doc_id: r.first_word for r in rows} == {r.doc_id: first.get(r.doc_id) for r in rows}
+
+
 def test_mix_counts_words_whatever_columns_there_are(docs):
     table = docs([prose(20 + n, n) for n in range(30)])
     named = table.selectExpr("*", "n_chars AS size", "1 AS target", "2 AS copies")

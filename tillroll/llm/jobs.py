@@ -11,6 +11,7 @@ import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import tillroll
 from tillroll.llm import (
@@ -62,11 +63,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document the mix takes, and when in training it first comes."""
+    """How many words of every document the mix takes, and when and where in the training sequence it first comes."""
     mixed = mixing.plan_mix(table(spark, folder, "documents").select("doc_id", "source", "text"))
-    return mixed.selectExpr(
-        "doc_id", "size", "source_size", "target", "taken", "copies", "get(positions, 0) AS first_position"
-    )
+    columns = ["doc_id", "size", "source_size", "target", "taken", "copies"]
+    placed = mixing.sequence_documents(mixed.select(*columns, "positions"))
+    return placed.select(*columns, F.get("positions", F.lit(0)).alias("first_position"), "first_word")
 
 
 def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.columns import keeps_columns
 from tillroll.llm.quality_rules import word_array
+from tillroll.sources.workspace import materialize
 
 MAX_EPOCHS = 3
 BUCKETS = 1024
+SLOTS = 4096
 WEIGHTS = (1.0, 2.0, 3.0)
 
 # Relative weight of a source at the start, middle and end of training, by its
@@ -136,6 +138,26 @@ def plan_sized(sized: DataFrame, weights: Sequence[float], schedules: Sequence)
     return placed.drop("_order", "_bucket", "_end", "_source", "_in", "_offset", "_segments", "_middle")
 
 
+def sequence_documents(mix: DataFrame) -> DataFrame:
+    """`mix`, as planned, with ``first_word``: the words of the training sequence before a document's first copy.
+
+    The sequence holds every copy of every document by position, then doc_id. Its words are
+    summed up within slots of training time, so that no task holds the whole. Documents
+    that are not taken have no ``first_word``.
+    """
+    mix = materialize(mix)
+    copies = mix.select("*", F.posexplode_outer("positions").alias("_copy", "_position"))
+    copies = copies.withColumn("_slot", F.floor(F.col("_position") * SLOTS))
+    slots = copies.where("_slot IS NOT NULL").groupBy("_slot").agg(F.sum("size").alias("_words"))
+    earlier = Window.orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.select("_slot", F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_slot").orderBy("_position", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    taken = copies.where("_slot IS NOT NULL").withColumn("_end", F.sum("size").over(within)).where("_copy = 0")
+    taken = taken.join(slots, "_slot").withColumn("first_word", F.col("_offset") + F.col("_end") - F.col("size"))
+    left_out = copies.where("_slot IS NULL").withColumn("first_word", F.lit(None).cast("long"))
+    return taken.select(*mix.columns, "first_word").unionByName(left_out.select(*mix.columns, "first_word"))
+
+
 def ordered_copies(docs: DataFrame, weights: Sequence[float], schedules: Sequence) -> DataFrame:
     """Every copy of every taken document as ``_row`` with its ``_position``, range-sorted by it."""
     rows = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "source", "text")
