@@ -162,6 +162,16 @@ def test_repeated_runs_of_lines_equal_brute_force(docs, min_words):
     assert [r.text for r in rows] == expected
 
 
+def test_copied_runs_are_found_whole_with_their_source(docs):
+    lines = [f"line {n}" for n in range(40)]
+    texts = ["\n".join(lines), "new\n" + "\n\n".join(lines[3:30]) + "\nend", "line 7\nother", "\n".join(["end", *lines[5:8]])]
+    rows = repeated_lines.drop_repeated_lines(docs(texts)).orderBy("doc_id").collect()
+    assert [[tuple(run) for run in r.copied_runs] for r in rows] == [
+        [], [(1, 27, 0, 3)], [(0, 0, 0, 7)], [(0, 0, 1, 28), (1, 3, 0, 5)]
+    ]
+    assert [r.text for r in rows] == [texts[0], "new\nend", "other", ""]
+
+
 def test_lines_of_texts_that_share_an_id_are_cut_apart(docs):
     runs = [prose(12, n) for n in range(5)]
     texts = [runs[0], "\n".join([runs[1], runs[2], runs[0]]), runs[3], "\n".join([runs[4], runs[0]]), runs[3]]

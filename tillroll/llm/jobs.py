@@ -86,9 +86,12 @@ def close_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier run."""
+    """Every document without the lines that repeat an earlier run, with the number of copied runs and the longest."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return repeated_lines.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed_lines", "text")
+    lengths = F.transform("copied_runs", lambda run: run["last"] - run["first"] + 1)
+    longest = F.coalesce(F.array_max(lengths), F.lit(0)).alias("longest_copied_run")
+    columns = ["doc_id", "n_lines", "n_removed_lines", "text", F.size("copied_runs").alias("n_copied_runs"), longest]
+    return repeated_lines.drop_repeated_lines(docs).select(*columns)
 
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
