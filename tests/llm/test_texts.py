@@ -172,6 +172,19 @@ def test_copied_runs_are_found_whole_with_their_source(docs):
     assert [r.text for r in rows] == [texts[0], "new\nend", "other", ""]
 
 
+def test_pieces_side_by_side_need_no_merging_of_their_joined_text(monkeypatch):
+    encoder = sentencepieces.PieceEncoder(model("piece_bpe_32k.model"))
+    pick = random.Random(3)
+    pieces = [p for p in encoder.ids if encoder.merge(p) == [p]]
+    whole = pick.sample(pieces, 3000)
+    pairs = [(a, b) for a, b in zip(whole, whole[1:])] + [(p[:-1], p[-1]) for p in whole if p[:-1] in set(pieces)]
+    expected = [encoder.merge(a + b) == [a, b] for a, b in pairs]
+    merged, merge = [], encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda text, *steps: merged.append(text) or merge(text, *steps))
+    assert [encoder.stands_beside(a, b) for a, b in pairs] == expected and len(set(expected)) == 2
+    assert len(merged) == len(set(merged)) and set(merged) == {p for pair in pairs for p in pair}
+
+
 def test_lines_of_texts_that_share_an_id_are_cut_apart(docs):
     runs = [prose(12, n) for n in range(5)]
     texts = [runs[0], "\n".join([runs[1], runs[2], runs[0]]), runs[3], "\n".join([runs[4], runs[0]]), runs[3]]

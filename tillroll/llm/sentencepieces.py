@@ -4,7 +4,7 @@ Merge-type BPE joins the best-scored adjacent pair again and again. The same
 result is found left to right: take the longest piece that starts here, check
 that it can stand beside the piece before it, and otherwise take a shorter one
 or go back. Two pieces can stand side by side when merging their joined text
-anew gives the same two pieces. Positions from which no way leads on are marked
+anew gives the same two pieces, which the order of merges within each tells. Positions from which no way leads on are marked
 in a bitfield and never tried again, so a text takes time in proportion to its
 length. An Aho-Corasick automaton finds all pieces of a word in one pass.
 
@@ -21,6 +21,7 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import cache, lru_cache
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -50,15 +51,20 @@ class PieceEncoder:
         self.scores = {p: model.get_score(i) for p, i in self.ids.items()}
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("the model has pieces that reach over a space")
+        self.spoken = [p.replace(SPACE, " ") for p in self.pieces]
         self.stands_beside = lru_cache(maxsize=300_000)(self._stands_beside)
+        self.edges = lru_cache(maxsize=50_000)(self._edges)
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if self.merge(piece) == [piece]:
                 self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
 
-    def merge(self, text: str) -> list[str]:
-        """`text` merged pair by pair, best score first and leftmost among equals."""
+    def merge(self, text: str, steps: list | None = None) -> list[str]:
+        """`text` merged pair by pair, best score first and leftmost among equals.
+
+        Each merge adds its score and the first and last part after it to `steps`.
+        """
         parts = list(text)
         while len(parts) > 1:
             scored = [(self.scores.get(a + b), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
@@ -67,10 +73,34 @@ class PieceEncoder:
                 break
             i = -best[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            if steps is not None:
+                steps.append((best[0], parts[0], parts[-1]))
         return parts
 
+    def _edges(self, piece: str) -> list[tuple[float, str, str]]:
+        steps: list[tuple[float, str, str]] = []
+        self.merge(piece, steps)
+        return [*steps, (-inf, piece, piece)]
+
     def _stands_beside(self, left: str, right: str) -> bool:
-        return self.merge(left + right) == [left, right]
+        """Whether merging ``left + right`` never joins a part of `left` with one of `right`.
+
+        Merges within either piece come in the same order as when it stands alone.
+        """
+        lefts, rights = self.edges(left), self.edges(right)
+        i = j = 0
+        last, first = left[-1], right[0]
+        while True:
+            across = self.scores.get(last + first, -inf)
+            in_left, in_right = lefts[i][0], rights[j][0]
+            if across > in_left and across >= in_right:
+                return False
+            if in_left == in_right == -inf:
+                return True
+            if in_left >= in_right:
+                last, i = lefts[i][2], i + 1
+            else:
+                first, j = rights[j][1], j + 1
 
     def split(self, text: str) -> list[str]:
         """The pieces of `text`; a character without a piece stands for itself."""
@@ -109,6 +139,8 @@ class PieceEncoder:
     @staticmethod
     def words(text: str) -> list[str]:
         """`text` with its leading space mark, cut before each run of spaces."""
+        if not text.startswith(" ") and "  " not in text and SPACE not in text:
+            return (SPACE + text.replace(" ", " " + SPACE)).split(" ")
         return CHUNK.findall(SPACE + text.replace(" ", SPACE))
 
     def encode(self, text: str | None) -> list[int]:
@@ -120,8 +152,8 @@ class PieceEncoder:
 
     def decode_word(self, ids: list[int]) -> str:
         if self.byte_of.keys().isdisjoint(ids):
-            return "".join([self.pieces[i] for i in ids]).replace(SPACE, " ")
-        data = [bytes([self.byte_of[i]]) if i in self.byte_of else self.pieces[i].replace(SPACE, " ").encode() for i in ids]
+            return "".join([self.spoken[i] for i in ids])
+        data = [bytes([self.byte_of[i]]) if i in self.byte_of else self.spoken[i].encode() for i in ids]
         return b"".join(data).decode("utf-8", "replace")
 
 
@@ -148,9 +180,9 @@ def encode_documents(docs: DataFrame, model_file: str, keep: Sequence[str] = ("d
             for text in batch.column(len(keep)).to_pylist():
                 words = encoder.words(text) if text else []
                 codes.learn(set(words))
-                pairs = [codes[w] for w in words]
-                ids.append(b"".join([p[0] for p in pairs]))
-                decoded.append("".join([p[1] for p in pairs]).removeprefix(" "))
+                coded, spoken = zip(*map(codes.__getitem__, words)) if words else ((), ())
+                ids.append(b"".join(coded))
+                decoded.append("".join(spoken).removeprefix(" "))
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
             columns = [*batch.columns[: len(keep)], lists, pa.array(decoded, pa.string())]
