@@ -48,6 +48,24 @@ def test_batches_in_any_order_give_the_raw_report(spark, workspace):
         assert spark.table(items_table).count() == items.count()
 
 
+def test_a_large_batch_is_dealt_to_more_tasks(spark, workspace, monkeypatch):
+    monkeypatch.setattr(monthly, "TASK_ROWS", 20)
+    orders = spark.range(1000).selectExpr(
+        "id AS order_id", "1L AS customer_id", "1L AS sales_rep_id", "1L AS branch_id", "TIMESTAMP'2024-08-01' AS order_date",
+        "'Paid' AS status", "1.0 AS total_amount", "TIMESTAMP'2024-08-01' AS created_at",
+    )
+    tables, tasks = (workspace.table("orders"), workspace.table("items")), {}
+
+    class Watched(monthly.Publication):
+        def replace_partitions(self, name, rows, *args):
+            tasks[name] = rows.rdd.getNumPartitions()
+            super().replace_partitions(name, rows, *args)
+
+    monkeypatch.setattr(monthly, "Publication", Watched)
+    monthly.update_monthly_tables(spark, *tables, orders, edge.order_items(spark))
+    assert tasks[tables[0]] == 50 and spark.table(tables[0]).count() == 1000
+
+
 def test_a_batch_reads_only_the_months_of_its_orders(spark, workspace):
     first, items = edge.sales_orders(spark), edge.order_items(spark)
     tables = workspace.table("orders"), workspace.table("items")

@@ -37,6 +37,10 @@ SLOT_ORDERS = 1_000_000
 ORDER_MONTHS = T.StructType([SALES_ORDERS["order_id"], MONTH, T.StructField("slot", T.LongType())])
 
 
+# Rows per task where rows are dealt by order or by month. It bounds a task's memory, whatever the batch's size.
+TASK_ROWS = 1_000_000
+
+
 class LayoutError(ValueError):
     """A layout does not hold what the feeds hold."""
 
@@ -57,6 +61,12 @@ def slot_of(order_id: Column) -> Column:
     return F.floor(order_id / SLOT_ORDERS).cast("bigint").alias("slot")
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> list[int]:
+    """The number of partitions that gives a task at most some TASK_ROWS rows; none where the session's own suffices."""
+    tasks = -(-row_count // TASK_ROWS)
+    return [tasks] if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+
+
 def stage_orders(publication: Publication, name: str, stored: DataFrame, rows: DataFrame, ids: DataFrame) -> None:
     """Stage `rows` as the only rows of the orders in `ids`, rewriting the months that lose or gain rows.
 
@@ -64,8 +74,10 @@ def stage_orders(publication: Publication, name: str, stored: DataFrame, rows: D
     """
     months = stored.join(ids, "order_id", "left_semi").select("order_month").union(rows.select("order_month"))
     touched = {r.order_month for r in months.distinct().collect()}
-    kept = publication.spark.table(name).where(in_months(touched)).join(ids, "order_id", "left_anti")
-    laid = kept.unionByName(rows).repartitionByRange("order_month", "order_id")
+    there = publication.spark.table(name).where(in_months(touched))
+    tasks = tasks_for(publication.spark, there.count() + rows.count())
+    laid = there.join(ids, "order_id", "left_anti").unionByName(rows)
+    laid = laid.repartitionByRange(*tasks, "order_month", "order_id")
     laid = laid.sortWithinPartitions("order_month", "order_id")
     publication.replace_partitions(name, laid, "order_month", [str(m) if m else NULL_PARTITION for m in touched])
 
@@ -109,7 +121,10 @@ def update_monthly_tables(
 
     orders = sales_orders.select(*SALES_ORDERS.fieldNames()).where("order_id IS NOT NULL")
     known = stored_orders.join(ids, "order_id", "left_semi").select(*orders.columns)
-    newest = newest_rows(known.unionByName(orders))
+    orders = known.unionByName(orders)
+    if tasks := tasks_for(spark, stored_orders.count() + sales_orders.count()):
+        orders = orders.repartition(*tasks, "order_id")
+    newest = newest_rows(orders)
     newest = store(newest.withColumn("order_month", month_start(order_day("order_date"))))
     stage_orders(publication, orders_table, stored_orders, newest, ids)
 
@@ -117,7 +132,8 @@ def update_monthly_tables(
     known = stored_items.join(ids, "order_id", "left_semi").select(*items.columns)
     months = newest.where("NOT tied").select("order_id", "order_month").distinct()
     # One shuffle by order serves both the removal of repeats and the join.
-    lines = known.unionByName(items).repartition("order_id").distinct()
+    tasks = tasks_for(spark, stored_items.count() + order_items.count())
+    lines = known.unionByName(items).repartition(*tasks, "order_id").distinct()
     lines = store(lines.join(months, "order_id", "left"))
     stage_orders(publication, items_table, stored_items, lines, ids)
 
