@@ -212,3 +212,43 @@ def test_quarantine_load_judges_every_order_once(spark):
 def test_quarantine_load_judges_every_line_once(spark):
     parts = loads.screen_order_items(edge.order_items(spark), edge.sales_orders(spark).where("order_id > 1"))
     assert parts[0].count() > 0 and parts[1].count() > 0 and all(map(read_back, parts))
+
+
+def test_rows_without_repeats_are_judged_where_they_are_read(spark):
+    """Neither orders nor lines are shuffled whole unless another row has their id."""
+    dims = edge.customers(spark), edge.sales_reps(spark), edge.branches(spark)
+    judged = loads.judge_orders(edge.sales_orders(spark), *dims)
+    assert len(judged.collect()) == len(edge.ORDERS)
+    final_plan = judged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Exchange hashpartitioning" not in final_plan
+
+
+def test_few_and_many_repeated_ids_are_judged_alike(spark):
+    dims = edge.customers(spark), edge.sales_reps(spark), edge.branches(spark)
+    # Made up for the test: a copy, an older version, a version without a load time and an undated order.
+    first = edge.sales_orders(spark).where("order_id = 3")
+    older = first.withColumn("created_at", F.col("created_at") - F.expr("INTERVAL 1 DAY"))
+    undated = edge.sales_orders(spark).where("order_id IN (3, 4)").withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
+    orders = bad_orders(spark).where("order_id != 4").unionByName(first).unionByName(older).unionByName(undated)
+    few, many = (loads.judge_orders(orders, *dims, max_broadcast=limit) for limit in (1000, 0))
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+    reasons = sorted((r.order_id, *r.reasons) for r in few.collect() if r.order_id in (3, 4))
+    assert reasons == [(3,), (3, "not_null:created_at"), (3, "superseded"), (4, "not_null:created_at")]
+
+    # A copied line, two differing lines of one id, and a line of an unknown order, made up for the test.
+    extra = [(90, 1, "Pen", 1, Decimal("1.00"), LOADED)] * 2
+    extra += [(91, 1, "Pen", n, Decimal("1.00"), LOADED) for n in (1, 2)] + [(92, 99, "Pen", 1, Decimal("1.00"), LOADED)]
+    lines = edge.order_items(spark, extra)
+    splits = [loads.screen_order_items(lines, edge.sales_orders(spark), max_broadcast=limit) for limit in (1000, 0)]
+    for few, many in zip(*splits):
+        assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+    accepted, rejected = splits[0]
+    assert accepted.where("order_item_id = 90").count() == 1
+    assert sorted((r.order_item_id, *r.reasons) for r in rejected.collect()) == [
+        (91, "conflicting_copies"), (91, "conflicting_copies"), (92, "unknown_order")]
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, workspace):
+    catalog.create_table(spark, workspace.table("orders"), SALES_ORDERS)
+    catalog.append(spark, workspace.table("orders"), edge.sales_orders(spark))
+    assert all(name.endswith(".zstd.parquet") for name in spark.table(workspace.table("orders")).inputFiles())

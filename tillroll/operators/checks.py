@@ -109,6 +109,19 @@ def flag_unknown(rows: DataFrame, references: Sequence[Reference], max_broadcast
     return flagged.select(*rows.columns, names.alias("_unknown"))
 
 
+def flag_repeated(rows: DataFrame, key: str, max_broadcast: int) -> DataFrame:
+    """`rows` with ``_may_repeat``, false only where no other row has the same `key`.
+
+    Only keys are shuffled. The repeated ones are broadcast; with more than `max_broadcast` of them
+    the flag is true for every row.
+    """
+    repeated = materialize(rows.groupBy(F.col(key).alias("_key")).count().where("count > 1").select("_key"))
+    if repeated.limit(max_broadcast + 1).count() > max_broadcast:
+        return rows.withColumn("_may_repeat", F.lit(True))
+    flagged = rows.join(F.broadcast(repeated), F.col(key) == F.col("_key"), "left")
+    return flagged.select(*rows.columns, F.col("_key").isNotNull().alias("_may_repeat"))
+
+
 def broken_rules(
     rows: DataFrame,
     key: str,

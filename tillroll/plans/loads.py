@@ -192,7 +192,17 @@ def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where(F.size("reasons") == 0).drop("reasons"), judged.where(F.size("reasons") > 0)
 
 
-def judge_orders(batch: DataFrame, customers: DataFrame, sales_reps: DataFrame, branches: DataFrame) -> DataFrame:
+# Most repeated ids, or unknown order ids, that are broadcast to the rows of a batch.
+RARE_ID_LIMIT = 2_000_000
+
+
+def judge_orders(
+    batch: DataFrame,
+    customers: DataFrame,
+    sales_reps: DataFrame,
+    branches: DataFrame,
+    max_broadcast: int = RARE_ID_LIMIT,
+) -> DataFrame:
     """The rows of an order batch with the ``reasons`` why they are rejected.
 
     A row is rejected for a null required column or order id, an over-long
@@ -200,26 +210,33 @@ def judge_orders(batch: DataFrame, customers: DataFrame, sales_reps: DataFrame,
     one copy and each order keeps its latest version; older versions are
     'superseded', and differing rows tied on the latest time are all
     'tied_latest_version'.
+
+    Whole rows are shuffled only where their order id is repeated, and all of them only
+    if more than `max_broadcast` ids are.
     """
     cols = SALES_ORDERS.fieldNames()
-    flagged = checks.flag_unknown(batch.select(*cols), order_references(customers, sales_reps, branches))
+    orders = checks.flag_repeated(batch.select(*cols), "order_id", max_broadcast)
+    flagged = checks.flag_unknown(orders, order_references(customers, sales_reps, branches))
     reasons = _reasons(
         (F.col("order_id").isNull(), "not_null:order_id"),
         *[(F.col(c).isNull(), f"not_null:{c}") for c in ORDER_REQUIRED],
         (F.char_length("status") > STATUS_LIMIT, "too_long:status"),
         *[(F.array_contains("_unknown", c), f"foreign_key:{c}") for c, _ in ORDER_REFERENCES],
     )
-    screened = flagged.select(*cols, reasons.alias("reasons"))
-    bad = screened.where(F.size("reasons") > 0)
-    valid = screened.where(F.size("reasons") == 0).select(*cols).distinct()
+    screened = flagged.select(*cols, "_may_repeat", reasons.alias("reasons"))
+    compared = (F.size("reasons") == 0) & F.col("_may_repeat")
+    undated = F.when(F.col("created_at").isNull(), "not_null:created_at")
+    alone = F.when(F.size("reasons") > 0, F.col("reasons")).otherwise(F.array_compact(F.array(undated)))
+    valid = screened.where(compared).select(*cols).distinct()
     # Copies are gone before the rows are dealt by order, so that only the versions of an order meet in one task.
     order = Window.partitionBy("order_id")
     ranked = valid.withColumn("_latest", F.max("created_at").over(order))
     is_latest = F.col("created_at") == F.col("_latest")
     ranked = ranked.withColumn("_at_latest", F.count(F.when(is_latest, True)).over(order))
-    displaced = F.when(F.col("created_at").isNull(), "not_null:created_at").when(~is_latest, "superseded")
-    displaced = displaced.when(F.col("_at_latest") > 1, "tied_latest_version")
-    return bad.unionByName(ranked.select(*cols, F.array_compact(F.array(displaced)).alias("reasons")))
+    displaced = undated.when(~is_latest, "superseded").when(F.col("_at_latest") > 1, "tied_latest_version")
+    return screened.where(~compared).select(*cols, alone.alias("reasons")).unionByName(
+        ranked.select(*cols, F.array_compact(F.array(displaced)).alias("reasons"))
+    )
 
 
 def screen_orders(
@@ -229,7 +246,9 @@ def screen_orders(
     return split_judged(store(judge_orders(batch, customers, sales_reps, branches)))
 
 
-def screen_order_items(batch: DataFrame, accepted_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+def screen_order_items(
+    batch: DataFrame, accepted_orders: DataFrame, max_broadcast: int = RARE_ID_LIMIT
+) -> tuple[DataFrame, DataFrame]:
     """Split an order-line batch into (accepted, rejected), given the accepted orders.
 
     A line is rejected for a null required column or line id, an over-long
@@ -237,22 +256,27 @@ def screen_order_items(batch: DataFrame, accepted_orders: DataFrame) -> tuple[Da
     keep one copy; an order_item_id carried by differing rows is rejected in
     all of them ('conflicting_copies'). Accepted lines carry their line_total.
     Every line is judged once, however often the two parts are read.
+
+    Whole lines are shuffled only where their id is repeated, and all of them only if more
+    than `max_broadcast` line ids are repeated or that many orders are unknown.
     """
     cols = ORDER_ITEMS.fieldNames()
-    orders = accepted_orders.select(F.col("order_id").alias("_order"), F.lit(True).alias("_known")).distinct()
-    flagged = batch.select(*cols).join(orders, F.col("order_id") == F.col("_order"), "left")
+    lines = checks.flag_repeated(batch.select(*cols), "order_item_id", max_broadcast)
+    flagged = checks.flag_unknown(lines, [("order_id", accepted_orders, "order_id")], max_broadcast)
     reasons = _reasons(
         (F.col("order_item_id").isNull(), "not_null:order_item_id"),
         *[(F.col(c).isNull(), f"not_null:{c}") for c in ITEM_REQUIRED],
         (F.char_length("product_name") > PRODUCT_NAME_LIMIT, "too_long:product_name"),
-        (F.col("order_id").isNotNull() & F.col("_known").isNull(), "unknown_order"),
+        (F.array_contains("_unknown", "order_id"), "unknown_order"),
     )
-    screened = flagged.select(*cols, reasons.alias("reasons"))
-    bad = screened.where(F.size("reasons") > 0)
-    valid = screened.where(F.size("reasons") == 0).select(*cols).distinct()
+    screened = flagged.select(*cols, "_may_repeat", reasons.alias("reasons"))
+    compared = (F.size("reasons") == 0) & F.col("_may_repeat")
+    valid = screened.where(compared).select(*cols).distinct()
     copies = valid.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("order_item_id")))
     conflict = F.when(F.col("_versions") > 1, F.lit("conflicting_copies"))
-    judged = bad.unionByName(copies.select(*cols, F.array_compact(F.array(conflict)).alias("reasons")))
+    judged = screened.where(~compared).select(*cols, "reasons").unionByName(
+        copies.select(*cols, F.array_compact(F.array(conflict)).alias("reasons"))
+    )
     accepted, rejected = split_judged(store(judged))
     return accepted.withColumn("line_total", line_total()).select(*STORED_ORDER_ITEMS.fieldNames()), rejected
 

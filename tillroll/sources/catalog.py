@@ -30,11 +30,11 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 def create_table(
     spark: SparkSession, name: str, schema: T.StructType, partition_by: str | None = None, replace: bool = False
 ) -> None:
-    """Create an empty managed Parquet table; with `replace`, drop an existing one first."""
+    """Create an empty managed table of zstd-compressed Parquet; with `replace`, drop an existing one first."""
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     partitioning = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns(schema)}) USING parquet{partitioning}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns(schema)}) USING parquet OPTIONS (compression 'zstd'){partitioning}")
 
 
 def table_columns(spark: SparkSession, name: str) -> list[str]:
