@@ -336,3 +336,19 @@ def test_empty_tables_give_empty_results(spark, docs, tmp_path):
         assert result.count() == 0
     token_files.write_token_files(none, str(tmp_path / "none"), model("byte_bpe_50k.json"))
     assert token_files.token_file_digests(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_a_full_word_table_keeps_the_words_in_use():
+    from tillroll.llm.words import WordCodes
+
+    asked = []
+
+    def encode(words):
+        asked.append(sorted(words))
+        return [word.upper() for word in words]
+
+    codes = WordCodes(encode, limit=3)
+    codes.learn({"a", "b", "c"})
+    codes.learn({"b", "c", "d"})
+    assert asked == [["a", "b", "c"], ["d"]]
+    assert codes == {"b": "B", "c": "C", "d": "D"}

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 
 
 class WordCodes(dict):
-    """What a word is encoded to, kept until `limit` words are held, then started anew.
+    """What a word is encoded to; beyond `limit` words, only those asked for last are kept.
 
     The bound only limits memory: a dropped word is encoded again when it comes back.
     """
@@ -19,6 +19,7 @@ class WordCodes(dict):
         """Encode those of `words` that are not yet known."""
         new = [word for word in words if word not in self]
         if len(self) + len(new) > self.limit:
+            kept = {word: self[word] for word in words if word in self}
             self.clear()
-            new = list(words)
+            self.update(kept)
         self.update(zip(new, self.encode(new)))
