Streaming summary refresh: read each micro-batch four times, not nine

Symptom: summary_refresh_streaming read the rows of every micro-batch nine times, all columns of both feeds each time.
Evidence: Spark's event log shows nine scans of the batch: its order ids were collected twice, from each feed apart, and its rows were counted by two more scans. A micro-batch passes on neither filters nor column choices to the files.
Fix: One pass now finds the days and row counts of a batch and one its order ids; the update of the monthly tables takes these over instead of finding them again. The other two passes load the orders and the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2312 -> 2116 s, shuffle 9.19 -> 8.76 GB, spill 0.00 -> 0.00 GB, read 14.61 -> 8.62 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 10784 -> 8386 s, shuffle 54.99 -> 52.35 GB, spill 17.69 -> 19.22 GB, read 88.39 -> 52.52 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 1007 -> 1141 MB; with hot keys, at 1 GB of input CPU 2102 -> 1996 s, shuffle 8.94 -> 8.53 GB, spill 0.83 -> 0.84 GB, read 14.51 -> 8.58 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 2856 -> 2856 MB.

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,9 +84,31 @@ def stage_orders(publication: Publication, name: str, stored: DataFrame, rows: D
     publication.replace_partitions(name, laid, "order_month", [str(m) if m else NULL_PARTITION for m in touched])
 
 
-def stored_order_rows(spark: SparkSession, orders_table: str, items_table: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows and lines of all months where the orders in `ids` lie, found by the index."""
+@dataclass(frozen=True)
+class BatchOrders:
+    """The orders that a batch is about, the stored months where they lie, and the size of the batch."""
+
+    ids: DataFrame
+    slots: list[int]
+    stored_orders: DataFrame
+    stored_items: DataFrame
+    order_rows: int
+    item_rows: int
+
+
+def find_batch_orders(
+    spark: SparkSession, orders_table: str, items_table: str, ids: DataFrame, order_rows: int, item_rows: int
+) -> BatchOrders:
+    """Look up where the orders in `ids` lie before a batch of so many order rows and lines is loaded."""
     slots = [r.slot for r in ids.select(slot_of(F.col("order_id"))).distinct().collect()]
+    stored = stored_order_rows(spark, orders_table, items_table, ids, slots)
+    return BatchOrders(ids, slots, *stored, order_rows, item_rows)
+
+
+def stored_order_rows(
+    spark: SparkSession, orders_table: str, items_table: str, ids: DataFrame, slots: list[int]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows and lines of all months where the orders in `ids` lie, found by their `slots` of the index."""
     index = spark.table(months_index(orders_table)).where(F.col("slot").isin(slots))
     months = [r.order_month for r in index.join(ids, "order_id", "left_semi").select("order_month").distinct().collect()]
     return tuple(spark.table(name).where(in_months(months)) for name in (orders_table, items_table))
@@ -96,14 +120,19 @@ def create_monthly_tables(spark: SparkSession, orders_table: str, items_table: s
     create_table(spark, months_index(orders_table), ORDER_MONTHS, "slot")
 
 
-def batch_order_ids(sales_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+def batch_order_ids(*rows: DataFrame) -> DataFrame:
     """The orders that a batch of order rows and lines is about."""
-    ids = sales_orders.select("order_id").union(order_items.select("order_id"))
+    ids = reduce(DataFrame.union, [r.select("order_id") for r in rows])
     return materialize(ids.where("order_id IS NOT NULL").distinct())
 
 
 def update_monthly_tables(
-    spark: SparkSession, orders_table: str, items_table: str, sales_orders: DataFrame, order_items: DataFrame
+    spark: SparkSession,
+    orders_table: str,
+    items_table: str,
+    sales_orders: DataFrame,
+    order_items: DataFrame,
+    batch: BatchOrders | None = None,
 ) -> None:
     """Bring both tables up to date with a batch of orders and lines, together.
 
@@ -112,17 +141,20 @@ def update_monthly_tables(
     and get one when the order is known. Rows without an order_id are left out.
     Only the months in which the batch's orders lie are read, and only those that change
     are written. An update that stopped before it was committed has changed nothing; one
-    that stopped after that is finished by the next update.
+    that stopped after that is finished by the next update. A caller that has already
+    found the orders of the batch gives them as `batch`.
     """
     publication = Publication(spark, orders_table)
     create_monthly_tables(spark, orders_table, items_table)
-    ids = batch_order_ids(sales_orders, order_items)
-    stored_orders, stored_items = stored_order_rows(spark, orders_table, items_table, ids)
+    if batch is None:
+        ids = batch_order_ids(sales_orders, order_items)
+        batch = find_batch_orders(spark, orders_table, items_table, ids, sales_orders.count(), order_items.count())
+    ids, stored_orders, stored_items = batch.ids, batch.stored_orders, batch.stored_items
 
     orders = sales_orders.select(*SALES_ORDERS.fieldNames()).where("order_id IS NOT NULL")
     known = stored_orders.join(ids, "order_id", "left_semi").select(*orders.columns)
     orders = known.unionByName(orders)
-    if tasks := tasks_for(spark, stored_orders.count() + sales_orders.count()):
+    if tasks := tasks_for(spark, stored_orders.count() + batch.order_rows):
         orders = orders.repartition(*tasks, "order_id")
     newest = newest_rows(orders)
     newest = store(newest.withColumn("order_month", month_start(order_day("order_date"))))
@@ -132,17 +164,16 @@ def update_monthly_tables(
     known = stored_items.join(ids, "order_id", "left_semi").select(*items.columns)
     months = newest.where("NOT tied").select("order_id", "order_month").distinct()
     # One shuffle by order serves both the removal of repeats and the join.
-    tasks = tasks_for(spark, stored_items.count() + order_items.count())
+    tasks = tasks_for(spark, stored_items.count() + batch.item_rows)
     lines = known.unionByName(items).repartition(*tasks, "order_id").distinct()
     lines = store(lines.join(months, "order_id", "left"))
     stage_orders(publication, items_table, stored_items, lines, ids)
 
     places = newest.select("order_id", "order_month").union(lines.select("order_id", "order_month")).distinct()
-    slots = [r.slot for r in ids.select(slot_of(F.col("order_id"))).distinct().collect()]
     index = spark.table(months_index(orders_table))
-    kept = index.where(F.col("slot").isin(slots)).join(ids, "order_id", "left_anti")
+    kept = index.where(F.col("slot").isin(batch.slots)).join(ids, "order_id", "left_anti")
     places = kept.unionByName(places.withColumn("slot", slot_of(F.col("order_id")))).repartition("slot")
-    publication.replace_partitions(months_index(orders_table), places, "slot", map(str, slots))
+    publication.replace_partitions(months_index(orders_table), places, "slot", map(str, batch.slots))
     publication.commit()
 
 

@@ -30,6 +30,7 @@ from tillroll.plans.summary import SummaryTable, refresh_days
 from tillroll.schemas import ORDER_ITEMS, SALES_ORDERS
 from tillroll.sources.catalog import companion_name
 from tillroll.sources.publication import finish_publication
+from tillroll.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -65,13 +66,18 @@ def process_batch(
     finish_publication(spark, state.orders_table)
     monthly.create_monthly_tables(spark, state.orders_table, state.items_table)
     orders, items = (batch.where(F.col("feed") == feed).select(f"{row}.*") for feed, row in (("order", "o"), ("item", "i")))
-    ids = monthly.batch_order_ids(orders, items)
-    stored, _ = monthly.stored_order_rows(spark, state.orders_table, state.items_table, ids)
+    # Every use of a micro-batch reads all columns of both feeds, so one pass finds its days and sizes, another its orders.
+    days = materialize(batch.groupBy("feed", order_day("o.order_date").alias("day")).count())
+    sizes = dict(days.groupBy("feed").sum("count").collect())
+    ids = monthly.batch_order_ids(batch.select(F.coalesce("o.order_id", "i.order_id").alias("order_id")))
+    found = monthly.find_batch_orders(
+        spark, state.orders_table, state.items_table, ids, sizes.get("order", 0), sizes.get("item", 0)
+    )
     queue = RefreshQueue(spark, companion_name(state.orders_table, "refresh_queue"))
     # Where an order was and where it is now: one that moves to another day changes both days.
-    before = stored.join(ids, "order_id", "left_semi").select(order_day("order_date"))
-    queue.add(orders.select(order_day("order_date")).union(before))
-    monthly.update_monthly_tables(spark, state.orders_table, state.items_table, orders, items)
+    before = found.stored_orders.join(ids, "order_id", "left_semi").select(order_day("order_date"))
+    queue.add(days.select("day").union(before))
+    monthly.update_monthly_tables(spark, state.orders_table, state.items_table, orders, items, found)
 
     days = queue.days()
     months = monthly.in_months({day.replace(day=1) for day in days})
