@@ -120,3 +120,25 @@ def test_lines_are_dealt_by_order_alone(spark, workspace, monkeypatch):
     tables = workspace.table("orders"), workspace.table("items")
     monthly.update_monthly_tables(spark, *tables, edge.sales_orders(spark), edge.order_items(spark))
     assert len(plans) == 2 and "hashpartitioning(order_item_id" not in plans[1]
+
+
+def test_the_index_reads_only_lines_without_a_month(spark, workspace, monkeypatch):
+    plans = {}
+
+    class Watched(monthly.Publication):
+        def replace_partitions(self, name, rows, *args):
+            plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+            super().replace_partitions(name, rows, *args)
+
+    monkeypatch.setattr(monthly, "Publication", Watched)
+    # Made up for the test: an order repeated without a load time, and two lines of an order that is not there.
+    orders = edge.sales_orders(spark)
+    untimed = orders.where("order_id = 1").withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
+    items = edge.order_items(spark, [(n, 999, "Stray", 1, None, edge.LOADED) for n in (98, 99)])
+    tables = workspace.table("orders"), workspace.table("items")
+    monthly.update_monthly_tables(spark, *tables, orders.union(untimed), items)
+    index = monthly.months_index(tables[0])
+    assert "PushedFilters: [IsNull(order_month)]" in plans[index]
+    places = [(r.order_id, r.order_month and r.order_month.month) for r in spark.table(index).collect()]
+    assert len(places) == 13 and {(1, 8), (7, 2), (999, None)} < set(places)
+    assert spark.table(tables[1]).count() == items.count()

@@ -74,10 +74,11 @@ def stage_orders(publication: Publication, name: str, stored: DataFrame, rows: D
 
     `stored` are the rows of `name` in all months where these orders may lie.
     """
-    months = stored.join(ids, "order_id", "left_semi").select("order_month").union(rows.select("order_month"))
-    touched = {r.order_month for r in months.distinct().collect()}
+    lost = stored.join(ids, "order_id", "left_semi").select("order_month", F.lit(0).alias("new"))
+    months = lost.union(rows.select("order_month", F.lit(1))).groupBy("order_month").agg(F.sum("new").alias("new")).collect()
+    touched = {m.order_month for m in months}
     there = publication.spark.table(name).where(in_months(touched))
-    tasks = tasks_for(publication.spark, there.count() + rows.count())
+    tasks = tasks_for(publication.spark, there.count() + sum(m.new for m in months))
     laid = there.join(ids, "order_id", "left_anti").unionByName(rows)
     laid = laid.repartitionByRange(*tasks, "order_month", "order_id")
     laid = laid.sortWithinPartitions("order_month", "order_id")
@@ -169,7 +170,9 @@ def update_monthly_tables(
     lines = store(lines.join(months, "order_id", "left"))
     stage_orders(publication, items_table, stored_items, lines, ids)
 
-    places = newest.select("order_id", "order_month").union(lines.select("order_id", "order_month")).distinct()
+    # A line with a month lies where its order does, so only the others add to the index.
+    elsewhere = lines.where("order_month IS NULL")
+    places = newest.select("order_id", "order_month").union(elsewhere.select("order_id", "order_month")).distinct()
     index = spark.table(months_index(orders_table))
     kept = index.where(F.col("slot").isin(batch.slots)).join(ids, "order_id", "left_anti")
     places = kept.unionByName(places.withColumn("slot", slot_of(F.col("order_id")))).repartition("slot")
